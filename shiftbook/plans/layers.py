@@ -33,11 +33,11 @@ def load_day(spec: TableSpec) -> Column:
 
 
 def bronze(spec: TableSpec) -> TableLayout:
-    return TableLayout("bronze_layer", spec.name, spec.raw_schema, LOAD_DAY, "string", load_day(spec))
+    return TableLayout("bronze_layer", spec.name, spec.raw_schema, LOAD_DAY, "string", lambda: load_day(spec))
 
 
 def reject(spec: TableSpec) -> TableLayout:
-    return TableLayout("reject_layer", spec.name, spec.reject_schema, LOAD_DAY, "string", load_day(spec))
+    return TableLayout("reject_layer", spec.name, spec.reject_schema, LOAD_DAY, "string", lambda: load_day(spec))
 
 
 SILVER_EMPLOYEES = TableLayout("silver_layer", "employees", SILVER_EMPLOYEES_SCHEMA, "employee_join_date", "date")

@@ -1,5 +1,357 @@
-"""DuckDB SQL stating what the queries return, over the raw tables
-registered as views under their names.  Used as an independent check of the
-Spark jobs in the tests."""
+r"""DuckDB SQL stating what the jobs return.
 
-QUERIES: dict[str, str] = {}
+Each statement runs over the raw tables registered as views under their own
+names (``raw_employees``, ``raw_timesheets``, ``ingest_runs``) and is written
+independently of the Spark code, with window functions and plain SQL, so the
+tests can compare the two.  Queries whose result is not a pure function of
+the raw tables (stream progress, restarts) have no statement here.
+"""
+
+# Raw rows with empty strings read as NULL.
+_RAW = r"""
+e_raw AS (
+  SELECT NULLIF(employe_id, '') AS employe_id, NULLIF(branch_id, '') AS branch_id,
+         NULLIF(salary, '') AS salary, NULLIF(join_date, '') AS join_date,
+         NULLIF(resign_date, '') AS resign_date
+  FROM raw_employees),
+t_raw AS (
+  SELECT NULLIF(timesheet_id, '') AS timesheet_id, NULLIF(employee_id, '') AS employee_id,
+         NULLIF("date", '') AS "date", NULLIF(checkin, '') AS checkin, NULLIF(checkout, '') AS checkout
+  FROM raw_timesheets)"""
+
+# Typed values under the cast rules (NULL when the text does not convert).
+_CONV = _RAW + r""",
+e_conv AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(employe_id, '-?[0-9]+') THEN TRY_CAST(employe_id AS INTEGER) END AS c_employe_id,
+    CASE WHEN regexp_full_match(branch_id, '-?[0-9]+') THEN TRY_CAST(branch_id AS INTEGER) END AS c_branch_id,
+    CASE WHEN regexp_full_match(salary, '-?[0-9]+') THEN TRY_CAST(salary AS BIGINT) END AS c_salary,
+    CASE WHEN regexp_full_match(join_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+         THEN CAST(try_strptime(join_date, '%Y-%m-%d') AS DATE) END AS c_join_date,
+    CASE WHEN regexp_full_match(resign_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+         THEN CAST(try_strptime(resign_date, '%Y-%m-%d') AS DATE) END AS c_resign_date,
+    COUNT(*) OVER (PARTITION BY employe_id) AS key_rows
+  FROM e_raw),
+t_parts AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(checkin, '[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}') THEN string_split(checkin, ':') END AS cin_p,
+    CASE WHEN regexp_full_match(checkout, '[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}') THEN string_split(checkout, ':') END AS cout_p
+  FROM t_raw),
+t_conv AS (
+  SELECT timesheet_id, employee_id, "date", checkin, checkout,
+    CASE WHEN regexp_full_match(timesheet_id, '-?[0-9]+') THEN TRY_CAST(timesheet_id AS INTEGER) END AS c_timesheet_id,
+    CASE WHEN regexp_full_match(employee_id, '-?[0-9]+') THEN TRY_CAST(employee_id AS INTEGER) END AS c_employee_id,
+    CASE WHEN regexp_full_match("date", '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+         THEN CAST(try_strptime("date", '%Y-%m-%d') AS DATE) END AS c_date,
+    CASE WHEN CAST(cin_p[1] AS INT) <= 23 AND CAST(cin_p[2] AS INT) <= 59 AND CAST(cin_p[3] AS INT) <= 59
+         THEN CAST(cin_p[1] AS INT) * 3600 + CAST(cin_p[2] AS INT) * 60 + CAST(cin_p[3] AS INT) END AS c_checkin,
+    CASE WHEN CAST(cout_p[1] AS INT) <= 23 AND CAST(cout_p[2] AS INT) <= 59 AND CAST(cout_p[3] AS INT) <= 59
+         THEN CAST(cout_p[1] AS INT) * 3600 + CAST(cout_p[2] AS INT) * 60 + CAST(cout_p[3] AS INT) END AS c_checkout,
+    CASE WHEN (CAST(cin_p[1] AS INT) <= 23 AND CAST(cin_p[2] AS INT) <= 59 AND CAST(cin_p[3] AS INT) <= 59)
+           OR (CAST(cin_p[1] AS INT) = 24 AND CAST(cin_p[2] AS INT) = 0 AND CAST(cin_p[3] AS INT) = 0)
+         THEN CAST(cin_p[1] AS INT) * 3600 + CAST(cin_p[2] AS INT) * 60 + CAST(cin_p[3] AS INT) END AS s_checkin,
+    CASE WHEN (CAST(cout_p[1] AS INT) <= 23 AND CAST(cout_p[2] AS INT) <= 59 AND CAST(cout_p[3] AS INT) <= 59)
+           OR (CAST(cout_p[1] AS INT) = 24 AND CAST(cout_p[2] AS INT) = 0 AND CAST(cout_p[3] AS INT) = 0)
+         THEN CAST(cout_p[1] AS INT) * 3600 + CAST(cout_p[2] AS INT) * 60 + CAST(cout_p[3] AS INT) END AS s_checkout,
+    COUNT(*) OVER (PARTITION BY timesheet_id) AS key_rows
+  FROM t_parts),
+e_fail AS (
+  SELECT *,
+    (employe_id IS NOT NULL AND c_employe_id IS NULL) AS f_employe_id,
+    (branch_id IS NOT NULL AND c_branch_id IS NULL) AS f_branch_id,
+    (salary IS NOT NULL AND c_salary IS NULL) AS f_salary,
+    (join_date IS NOT NULL AND c_join_date IS NULL) AS f_join_date,
+    (resign_date IS NOT NULL AND c_resign_date IS NULL) AS f_resign_date
+  FROM e_conv),
+t_fail AS (
+  SELECT *,
+    (timesheet_id IS NOT NULL AND c_timesheet_id IS NULL) AS f_timesheet_id,
+    (employee_id IS NOT NULL AND c_employee_id IS NULL) AS f_employee_id,
+    ("date" IS NOT NULL AND c_date IS NULL) AS f_date,
+    (checkin IS NOT NULL AND c_checkin IS NULL) AS f_checkin,
+    (checkout IS NOT NULL AND c_checkout IS NULL) AS f_checkout,
+    (checkin IS NOT NULL AND s_checkin IS NULL) AS s_f_checkin,
+    (checkout IS NOT NULL AND s_checkout IS NULL) AS s_f_checkout
+  FROM t_conv),
+e_cls AS (
+  SELECT *, CASE WHEN key_rows > 1 THEN 'DUPLICATE KEY DETECTED'
+                 WHEN f_employe_id OR f_branch_id OR f_salary OR f_join_date OR f_resign_date THEN 'DATA TYPE MISMATCH'
+            END AS rejected_reason
+  FROM e_fail),
+t_cls AS (
+  SELECT *, CASE WHEN key_rows > 1 THEN 'DUPLICATE KEY DETECTED'
+                 WHEN f_timesheet_id OR f_employee_id OR f_date OR f_checkin OR f_checkout THEN 'DATA TYPE MISMATCH'
+            END AS rejected_reason
+  FROM t_fail),
+silver_e AS (
+  SELECT c_employe_id AS employee_id, c_branch_id AS branch_id, c_salary AS employee_monthly_salary_amount,
+         c_join_date AS employee_join_date, c_resign_date AS employee_resignation_date
+  FROM e_cls WHERE rejected_reason IS NULL),
+silver_t AS (
+  SELECT c_timesheet_id AS timesheet_id, c_employee_id AS employee_id, c_date AS timesheet_date,
+    CAST(c_date AS TIMESTAMP) + to_seconds(c_checkin) AS timesheet_checkin_datetime,
+    CAST(c_date AS TIMESTAMP) + to_seconds(c_checkout)
+      + CASE WHEN c_checkin > c_checkout THEN INTERVAL 1 DAY ELSE INTERVAL 0 DAY END AS timesheet_checkout_datetime
+  FROM t_cls WHERE rejected_reason IS NULL)"""
+
+# Pattern rules.
+_DATE_RULE = r"""(regexp_matches({c}, '\d{{4}}[-\\](0?[1-9]|1[0-2])[-\\](0?[1-9]|[12][0-9]|3[01])')
+ OR regexp_matches({c}, '(0?[1-9]|[12][0-9]|3[01])[-\\](0?[1-9]|1[0-2])[-\\]\d{{4}}')
+ OR regexp_matches({c}, '(0?[1-9]|[12][0-9]|3[01])[-\\](Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[-\\]\d{{4}}'))"""
+_TIME_RULE = r"""regexp_matches({c}, '(0?[0-9]|1[0-9]|2[0-4]):(0?[0-9]|[1-5][0-9]):(0?[0-9]|[1-5][0-9])')"""
+
+
+def _bad(rule: str, c: str) -> str:
+    return f"COALESCE(NOT {rule.format(c=c)}, FALSE)"
+
+
+_RULES = _CONV + r""",
+e_flags AS (
+  SELECT employe_id, branch_id, salary, join_date, resign_date,
+    """ + _bad("regexp_matches({c}, '[0-9]+')", "employe_id") + r""" AS bad_employe_id,
+    """ + _bad("regexp_matches({c}, '[0-9]+')", "branch_id") + r""" AS bad_branch_id,
+    """ + _bad("regexp_matches({c}, '[0-9]+')", "salary") + r""" AS bad_salary,
+    """ + _bad(_DATE_RULE, "join_date") + r""" AS bad_join_date,
+    """ + _bad(_DATE_RULE, "resign_date") + r""" AS bad_resign_date,
+    COALESCE(regexp_full_match(trim(salary), '-[0-9]*[1-9][0-9]*'), FALSE) AS negative_salary,
+    (employe_id IS NOT NULL AND key_rows > 1) AS duplicate_key,
+    c_employe_id, c_branch_id, c_salary, c_join_date, c_resign_date, f_employe_id, f_branch_id, f_salary, f_join_date, f_resign_date
+  FROM e_fail),
+e_rules AS (
+  SELECT *, (bad_employe_id OR bad_branch_id OR bad_salary OR bad_join_date OR bad_resign_date
+             OR negative_salary OR duplicate_key) AS rejected,
+    CASE WHEN negative_salary THEN 'INVALID SALARY RANGE' WHEN duplicate_key THEN 'DUPLICATE EMPLOYEE ID'
+         ELSE 'DATA TYPE MISMATCH' END AS reason
+  FROM e_flags),
+t_flags AS (
+  SELECT timesheet_id, employee_id, "date", checkin, checkout,
+    """ + _bad("regexp_matches({c}, '[0-9]+')", "timesheet_id") + r""" AS bad_timesheet_id,
+    """ + _bad("regexp_matches({c}, '[0-9]+')", "employee_id") + r""" AS bad_employee_id,
+    """ + _bad(_DATE_RULE, '"date"') + r""" AS bad_date,
+    """ + _bad(_TIME_RULE, "checkin") + r""" AS bad_checkin,
+    """ + _bad(_TIME_RULE, "checkout") + r""" AS bad_checkout,
+    (timesheet_id IS NOT NULL AND key_rows > 1) AS duplicate_key,
+    c_timesheet_id, c_employee_id, c_date, s_checkin, s_checkout, f_timesheet_id, f_employee_id, f_date, s_f_checkin, s_f_checkout
+  FROM t_fail),
+t_rules AS (
+  SELECT *, (bad_timesheet_id OR bad_employee_id OR bad_date OR bad_checkin OR bad_checkout OR duplicate_key) AS rejected,
+    CASE WHEN duplicate_key THEN 'DUPLICATE EMPLOYEE ID' ELSE 'DATA TYPE MISMATCH' END AS reason
+  FROM t_flags),
+e_strict AS (SELECT * FROM e_rules WHERE NOT rejected OR employe_id IS NULL),
+t_strict AS (SELECT * FROM t_rules WHERE NOT rejected OR timesheet_id IS NULL)"""
+
+_ENRICH = _CONV + r""",
+enriched AS (
+  SELECT t.timesheet_id, t.employee_id, t.timesheet_date, t.timesheet_checkin_datetime, t.timesheet_checkout_datetime,
+    e.branch_id, e.employee_monthly_salary_amount, e.employee_join_date, e.employee_resignation_date,
+    CAST(COALESCE(date_diff('second', t.timesheet_checkin_datetime, t.timesheet_checkout_datetime), 28800) AS BIGINT)
+      AS total_work_duration,
+    CASE WHEN date_trunc('month', e.employee_join_date) = date_trunc('month', t.timesheet_date) THEN t.employee_id END
+      AS recruited_employee_id,
+    CASE WHEN date_trunc('month', e.employee_resignation_date) = date_trunc('month', t.timesheet_date) THEN t.employee_id END
+      AS resigned_employee_id
+  FROM silver_t t JOIN silver_e e ON t.employee_id = e.employee_id)"""
+
+
+def _gold_select(source: str, date_col: str = "timesheet_date") -> str:
+    return f"""
+  SELECT CAST(date_trunc('year', {date_col}) AS DATE) AS year, CAST(date_trunc('month', {date_col}) AS DATE) AS month,
+    CAST(branch_id AS INTEGER) AS branch_id,
+    CAST(floor(SUM(total_work_duration) / 3600) AS BIGINT) AS total_work_duration_hour,
+    CAST(AVG(employee_monthly_salary_amount) AS DOUBLE) AS average_monthly_salary_amount,
+    CAST(SUM(employee_monthly_salary_amount) AS BIGINT) AS total_monthly_salary_amount,
+    CAST(SUM(employee_monthly_salary_amount) AS DOUBLE) / NULLIF(floor(SUM(total_work_duration) / 3600), 0)
+      AS salary_per_hour_amount,
+    CAST(COUNT(DISTINCT employee_id) AS INTEGER) AS total_employee_count,
+    CAST(COUNT(DISTINCT recruited_employee_id) AS INTEGER) AS total_recruited_employee_count,
+    CAST(COUNT(DISTINCT resigned_employee_id) AS INTEGER) AS total_resigned_employee_count
+  FROM {source} GROUP BY 1, 2, 3"""
+
+
+_GOLD = _ENRICH + ",\ngold AS (" + _gold_select("enriched") + ")"
+
+_SIGNED = _RULES + r""",
+s_emp AS (
+  SELECT c_employe_id AS employee_id, c_branch_id AS branch_id, c_salary AS employee_monthly_salary_amount,
+         c_join_date AS employee_join_date, c_resign_date AS employee_resignation_date
+  FROM e_strict WHERE NOT (f_employe_id OR f_branch_id OR f_salary OR f_join_date OR f_resign_date)),
+s_ts AS (
+  SELECT c_timesheet_id AS timesheet_id, c_employee_id AS employee_id, c_date AS timesheet_date,
+         s_checkin AS cin, s_checkout AS cout
+  FROM t_strict WHERE NOT (f_timesheet_id OR f_employee_id OR f_date OR s_f_checkin OR s_f_checkout)),
+s_enriched AS (
+  SELECT t.employee_id, t.timesheet_date, e.branch_id, e.employee_monthly_salary_amount,
+    CAST(COALESCE(t.cout - t.cin, 28800) AS BIGINT) AS total_work_duration,
+    CASE WHEN date_trunc('month', e.employee_join_date) = date_trunc('month', t.timesheet_date) THEN t.employee_id END
+      AS recruited_employee_id,
+    CASE WHEN date_trunc('month', e.employee_resignation_date) = date_trunc('month', t.timesheet_date) THEN t.employee_id END
+      AS resigned_employee_id
+  FROM s_ts t JOIN s_emp e ON t.employee_id = e.employee_id),
+signed_gold AS (""" + _gold_select("s_enriched") + ")"
+
+
+def _month_gold(day: str) -> str:
+    return _CONV + f""",
+m_ts AS (SELECT * FROM silver_t WHERE timesheet_date >= date_trunc('month', DATE '{day}')
+         AND timesheet_date < date_trunc('month', DATE '{day}') + INTERVAL 1 MONTH),
+m_emp AS (SELECT * FROM silver_e WHERE employee_join_date < date_trunc('month', DATE '{day}') + INTERVAL 1 MONTH),
+m_enriched AS (
+  SELECT t.employee_id, t.timesheet_date, e.branch_id, e.employee_monthly_salary_amount,
+    CAST(COALESCE(date_diff('second', t.timesheet_checkin_datetime, t.timesheet_checkout_datetime), 28800) AS BIGINT)
+      AS total_work_duration,
+    CASE WHEN date_trunc('month', e.employee_join_date) = date_trunc('month', t.timesheet_date) THEN t.employee_id END
+      AS recruited_employee_id,
+    CASE WHEN date_trunc('month', e.employee_resignation_date) = date_trunc('month', t.timesheet_date) THEN t.employee_id END
+      AS resigned_employee_id
+  FROM m_ts t JOIN m_emp e ON t.employee_id = e.employee_id),
+month_gold AS (""" + _gold_select("m_enriched") + ")"
+
+
+_E_COLS = "employe_id, branch_id, salary, join_date, resign_date"
+_T_COLS = 'timesheet_id, employee_id, "date", checkin, checkout'
+_DAY = "2020-02-29"
+_MONTH_DAY = "2020-02-15"
+
+
+def _with(ctes: str, body: str) -> str:
+    return "WITH " + ctes.strip() + "\n" + body
+
+
+def _day_reject(cols: str, raw: str, slice_col: str, kind: str) -> str:
+    # Cast rules over one day's slice only: duplicates are counted within the slice.
+    body = _CONV.replace(f"FROM {raw})", f"FROM {raw} WHERE {slice_col} = '{_DAY}')")
+    return _with(body, f"SELECT {cols}, rejected_reason FROM {kind}_cls WHERE rejected_reason IS NOT NULL")
+
+
+def _cast_failures_sql() -> str:
+    e = " UNION ALL ".join(
+        f"SELECT 'employees' AS table_name, employe_id AS row_key, '{c}' AS column_name, {c} AS raw_value FROM e_fail WHERE key_rows = 1 AND f_{c}"
+        for c in ("employe_id", "branch_id", "salary", "join_date", "resign_date")
+    )
+    t = " UNION ALL ".join(
+        f"SELECT 'timesheets', timesheet_id, '{c}', \"{c}\" FROM t_fail WHERE key_rows = 1 AND f_{c}"
+        for c in ("timesheet_id", "employee_id", "date", "checkin", "checkout")
+    )
+    return _with(_CONV, e + " UNION ALL " + t)
+
+
+def _blockers_sql() -> str:
+    e = " UNION ALL ".join(
+        f"SELECT 'employees' AS table_name, employe_id AS row_key, '{c}' AS column_name, {c} AS raw_value FROM e_strict WHERE f_{c}"
+        for c in ("employe_id", "branch_id", "salary", "join_date", "resign_date")
+    )
+    t = " UNION ALL ".join(
+        f"SELECT 'timesheets', timesheet_id, '{c}', \"{c}\" FROM t_strict WHERE {p}f_{c}"
+        for c, p in (("timesheet_id", ""), ("employee_id", ""), ("date", ""), ("checkin", "s_"), ("checkout", "s_"))
+    )
+    return _with(_RULES, e + " UNION ALL " + t)
+
+
+_GOLD_ALL = "SELECT * FROM gold"
+
+QUERIES: dict[str, str] = {
+    "land_employees": _with(_RAW, f"SELECT {_E_COLS} FROM e_raw"),
+    "land_timesheets": _with(_RAW, f"SELECT {_T_COLS} FROM t_raw"),
+    "land_employees_day": _with(_RAW, f"SELECT {_E_COLS} FROM e_raw WHERE join_date = '{_DAY}'"),
+    "land_timesheets_day": _with(_RAW, f"SELECT {_T_COLS} FROM t_raw WHERE \"date\" = '{_DAY}'"),
+    "quarantine_employees": _with(_CONV, f"SELECT {_E_COLS}, rejected_reason FROM e_cls WHERE rejected_reason IS NOT NULL"),
+    "quarantine_timesheets": _with(_CONV, f"SELECT {_T_COLS}, rejected_reason FROM t_cls WHERE rejected_reason IS NOT NULL"),
+    "quarantine_employees_day": _day_reject(_E_COLS, "raw_employees", "join_date", "e"),
+    "quarantine_timesheets_day": _day_reject(_T_COLS, "raw_timesheets", '"date"', "t"),
+    "quarantine_employees_rules": _with(_RULES, f"SELECT {_E_COLS}, reason AS rejected_reason FROM e_rules WHERE rejected"),
+    "quarantine_timesheets_rules": _with(_RULES, f"SELECT {_T_COLS}, reason AS rejected_reason FROM t_rules WHERE rejected"),
+    "rejected_employees_report": _with(_RULES, "SELECT employe_id, reason AS rejected_reason FROM e_rules WHERE rejected"),
+    "conform_employees": _with(_CONV, "SELECT * FROM silver_e"),
+    "conform_timesheets": _with(_CONV, "SELECT * FROM silver_t"),
+    "enrich_shifts": _with(_ENRICH, "SELECT * FROM enriched"),
+    "orphan_shifts": _with(
+        _CONV, "SELECT * FROM silver_t t WHERE NOT EXISTS (SELECT 1 FROM silver_e e WHERE e.employee_id = t.employee_id)"
+    ),
+    "branch_monthly": _with(_GOLD, _GOLD_ALL),
+    "full_refresh": _with(_GOLD, _GOLD_ALL),
+    "publish_serving": _with(_GOLD, _GOLD_ALL),
+    "serving_rate_report": _with(_GOLD, "SELECT year, month, salary_per_hour_amount FROM gold"),
+    "branch_rate_report": _with(
+        _GOLD, "SELECT year, month, branch_id, round(salary_per_hour_amount, 2) AS salary_per_hour_amount "
+        "FROM gold WHERE branch_id = 1 ORDER BY month"
+    ),
+    "branch_monthly_signed": _with(_SIGNED, "SELECT * FROM signed_gold"),
+    "branch_month_refresh": _with(_month_gold(_MONTH_DAY), "SELECT * FROM month_gold"),
+    "strict_cast_blockers": _blockers_sql(),
+    "cast_failures": _cast_failures_sql(),
+    "employee_rule_flags": _with(
+        _RULES,
+        f"SELECT {_E_COLS}, bad_employe_id, bad_branch_id, bad_salary, bad_join_date, bad_resign_date, "
+        "negative_salary, duplicate_key, rejected FROM e_rules",
+    ),
+    "timesheet_rule_flags": _with(
+        _RULES,
+        f"SELECT {_T_COLS}, bad_timesheet_id, bad_employee_id, bad_date, bad_checkin, bad_checkout, "
+        "duplicate_key, rejected FROM t_rules",
+    ),
+    "duplicate_keys": _with(
+        _RAW,
+        "SELECT 'employees' AS table_name, employe_id AS key_text, COUNT(*) AS row_count, "
+        f"COUNT(DISTINCT ({_E_COLS})) AS distinct_rows FROM e_raw GROUP BY employe_id HAVING COUNT(*) > 1 "
+        "UNION ALL SELECT 'timesheets', timesheet_id, COUNT(*), "
+        f"COUNT(DISTINCT ({_T_COLS})) FROM t_raw GROUP BY timesheet_id HAVING COUNT(*) > 1",
+    ),
+    "layer_reconciliation": _with(
+        _CONV,
+        "SELECT 'employees' AS table_name, (SELECT COUNT(*) FROM e_raw) AS bronze_rows, "
+        "(SELECT COUNT(*) FROM e_cls WHERE rejected_reason IS NOT NULL) AS rejected_rows, "
+        "(SELECT COUNT(*) FROM silver_e) AS silver_rows UNION ALL "
+        "SELECT 'timesheets', (SELECT COUNT(*) FROM t_raw), "
+        "(SELECT COUNT(*) FROM t_cls WHERE rejected_reason IS NOT NULL), (SELECT COUNT(*) FROM silver_t)",
+    ),
+    "reject_reason_counts": _with(
+        _RULES,
+        "SELECT 'employees' AS table_name, 'cast' AS variant, rejected_reason, COUNT(*) AS rejected_rows "
+        "FROM e_cls WHERE rejected_reason IS NOT NULL GROUP BY ALL "
+        "UNION ALL SELECT 'timesheets', 'cast', rejected_reason, COUNT(*) FROM t_cls "
+        "WHERE rejected_reason IS NOT NULL GROUP BY ALL "
+        "UNION ALL SELECT 'employees', 'pattern', reason, COUNT(*) FROM e_rules WHERE rejected GROUP BY ALL "
+        "UNION ALL SELECT 'timesheets', 'pattern', reason, COUNT(*) FROM t_rules WHERE rejected GROUP BY ALL",
+    ),
+    "reject_rate_by_day": _with(
+        _CONV,
+        "SELECT 'employees' AS table_name, CASE WHEN regexp_full_match(join_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+        "THEN CAST(try_strptime(join_date, '%Y-%m-%d') AS DATE) END AS slice_date, COUNT(*) AS row_count, "
+        "COUNT(rejected_reason) AS rejected_count FROM e_cls GROUP BY ALL UNION ALL "
+        "SELECT 'timesheets', CASE WHEN regexp_full_match(\"date\", '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+        "THEN CAST(try_strptime(\"date\", '%Y-%m-%d') AS DATE) END, COUNT(*), COUNT(rejected_reason) "
+        "FROM t_cls GROUP BY ALL",
+    ),
+    "late_shift_months": r"""
+WITH r AS (
+  SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landing_date,
+    CAST(date_trunc('month', CASE WHEN regexp_full_match(NULLIF("date", ''), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+      THEN CAST(try_strptime("date", '%Y-%m-%d') AS DATE) END) AS DATE) AS month
+  FROM raw_timesheets)
+SELECT landing_date, month, COUNT(*) AS row_count,
+  month < CAST(date_trunc('month', landing_date) AS DATE) AS late
+FROM r WHERE month IS NOT NULL GROUP BY ALL""",
+    "resolve_run_dates": r"""
+SELECT run_id,
+  CASE WHEN start_time IS NULL THEN DATE '2000-01-01'
+       WHEN regexp_matches(start_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN CAST(try_strptime(substr(start_time, 1, 10), '%Y-%m-%d') AS DATE) END AS run_date,
+  full_refresh AS is_full,
+  COALESCE((layer, model) IN (('bronze_layer', 'employees'), ('bronze_layer', 'timesheets'),
+    ('reject_layer', 'employees'), ('reject_layer', 'timesheets'), ('silver_layer', 'employees'),
+    ('silver_layer', 'timesheets'), ('gold_layer', 'sum_branch_monthly')), FALSE) AS known
+FROM ingest_runs""",
+    "variant_gold_diff": _with(
+        _GOLD + "," + _SIGNED[len(_CONV):].lstrip(",").replace(_RAW, ""),
+        "SELECT COALESCE(g.year, s.year) AS year, COALESCE(g.month, s.month) AS month, "
+        "COALESCE(g.branch_id, s.branch_id) AS branch_id, g.total_work_duration_hour AS hours_rollover, "
+        "s.total_work_duration_hour AS hours_signed, g.salary_per_hour_amount AS rate_rollover, "
+        "s.salary_per_hour_amount AS rate_signed "
+        "FROM (SELECT *, TRUE AS present FROM gold) g FULL OUTER JOIN (SELECT *, TRUE AS present FROM signed_gold) s "
+        "ON g.year IS NOT DISTINCT FROM s.year AND g.month IS NOT DISTINCT FROM s.month "
+        "AND g.branch_id IS NOT DISTINCT FROM s.branch_id "
+        "WHERE g.present IS NULL OR s.present IS NULL "
+        "OR g.total_work_duration_hour IS DISTINCT FROM s.total_work_duration_hour "
+"OR g.salary_per_hour_amount IS DISTINCT FROM s.salary_per_hour_amount",
+    ),
+}

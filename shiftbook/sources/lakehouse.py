@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,9 +44,9 @@ def lake_root(spark: SparkSession) -> str:
 class TableLayout:
     """Name, columns and partitioning of one stored table.
 
-    ``partition`` is the stored partition column.  When ``derive`` is set, the
-    partition column is computed from the row on write and not returned on
-    read (bronze and reject tables keep their raw columns only).
+    ``partition`` is the stored partition column.  When ``derive`` is set, it
+    builds the partition column from the row on write, and the column is not
+    returned on read (bronze and reject tables keep their raw columns only).
     """
 
     layer: str
@@ -53,7 +54,7 @@ class TableLayout:
     schema: StructType
     partition: str
     partition_type: str = "string"
-    derive: Column | None = None
+    derive: Callable[[], Column] | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -122,7 +123,7 @@ class Lakehouse:
     def _with_partition(self, df: DataFrame, t: TableLayout) -> DataFrame:
         df = df.select(t.columns)
         if t.derive is not None:
-            df = df.withColumn(t.partition, t.derive)
+            df = df.withColumn(t.partition, t.derive())
         return df
 
     def _spread(self, df: DataFrame, t: TableLayout) -> DataFrame:
