@@ -65,7 +65,13 @@ def try_iso_date(c: Column | str) -> Column:
 
 
 def _clock_parts(c: Column) -> tuple[Column, Column, Column]:
-    return tuple(F.regexp_extract(c, CLOCK_TEXT, i).try_cast("int") for i in (1, 2, 3))
+    # Only called behind the CLOCK_TEXT shape check, so each part is 1-2 digits;
+    # plain substring cuts are much cheaper than regex group extraction.
+    return (
+        F.substring_index(c, ":", 1).try_cast("int"),
+        F.substring_index(F.substring_index(c, ":", 2), ":", -1).try_cast("int"),
+        F.substring_index(c, ":", -1).try_cast("int"),
+    )
 
 
 def try_clock_seconds(c: Column | str) -> Column:
@@ -73,8 +79,8 @@ def try_clock_seconds(c: Column | str) -> Column:
     as seconds since midnight; else NULL."""
     c = _col(c)
     h, m, s = _clock_parts(c)
-    ok = c.rlike(CLOCK_TEXT) & (h <= 23) & (m <= 59) & (s <= 59)
-    return F.when(ok, h * 3600 + m * 60 + s)
+    in_range = (h <= 23) & (m <= 59) & (s <= 59)
+    return F.when(c.rlike(CLOCK_TEXT), F.when(in_range, h * 3600 + m * 60 + s))
 
 
 def strict_clock_seconds(c: Column | str) -> Column:
@@ -83,8 +89,8 @@ def strict_clock_seconds(c: Column | str) -> Column:
     c = _col(c)
     h, m, s = _clock_parts(c)
     end_of_day = (h == 24) & (m == 0) & (s == 0)
-    ok = c.rlike(CLOCK_TEXT) & (((h <= 23) & (m <= 59) & (s <= 59)) | end_of_day)
-    return F.when(ok, h * 3600 + m * 60 + s)
+    in_range = ((h <= 23) & (m <= 59) & (s <= 59)) | end_of_day
+    return F.when(c.rlike(CLOCK_TEXT), F.when(in_range, h * 3600 + m * 60 + s))
 
 
 def fails(raw: Column | str, parsed: Column) -> Column:

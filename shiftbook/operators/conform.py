@@ -34,15 +34,23 @@ def conform_timesheets(kept: DataFrame) -> DataFrame:
 
     The check-out is placed on the next day when the check-in time is strictly
     later than the check-out time (an overnight shift).  A timestamp is NULL
-    when its time or the date is NULL.
+    when its time or the date is NULL.  Each text is parsed once, in its own
+    projection, and the timestamps are built from the parsed values.
     """
     conv = converted(TIMESHEETS)
-    day, cin, cout = conv["date"], conv["checkin"], conv["checkout"]
-    checkout_day = F.when(cin > cout, F.date_add(day, 1)).otherwise(day)
-    return kept.select(
+    parsed = kept.select(
         conv["timesheet_id"].alias("timesheet_id"),
         conv["employee_id"].alias("employee_id"),
-        day.alias("timesheet_date"),
+        conv["date"].alias("timesheet_date"),
+        conv["checkin"].alias("_cin"),
+        conv["checkout"].alias("_cout"),
+    )
+    day, cin, cout = F.col("timesheet_date"), F.col("_cin"), F.col("_cout")
+    checkout_day = F.when(cin > cout, F.date_add(day, 1)).otherwise(day)
+    return parsed.select(
+        "timesheet_id",
+        "employee_id",
+        "timesheet_date",
         timestamp_at(day, cin).alias("timesheet_checkin_datetime"),
         timestamp_at(checkout_day, cout).alias("timesheet_checkout_datetime"),
     )

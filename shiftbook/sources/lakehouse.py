@@ -114,10 +114,17 @@ class Lakehouse:
         return df.select(t.columns)
 
     def read_partition(self, t: TableLayout, value) -> DataFrame:
-        """Rows of one partition (a partition filter, so only its folder is listed)."""
-        df = self.spark.read.schema(t.stored_schema).option("basePath", self.path(t)).parquet(self.path(t))
-        cond = F.col(t.partition).isNull() if value is None else F.col(t.partition) == F.lit(value)
-        return df.where(cond).select(t.columns)
+        """Rows of one partition, read from its own folder only (no listing of
+        the other partitions).  A missing partition reads as no rows."""
+        data_schema = StructType([f for f in t.stored_schema.fields if f.name != t.partition])
+        try:
+            df = self.spark.read.schema(data_schema).parquet(self.partition_path(t, value))
+        except AnalysisException:
+            df = self.spark.createDataFrame([], data_schema)
+        if t.partition in t.columns:
+            ptype = dict((f.name, f.dataType) for f in t.stored_schema.fields)[t.partition]
+            df = df.withColumn(t.partition, F.lit(value).cast(ptype))
+        return df.select(t.columns)
 
     # -- writes --------------------------------------------------------------
     def _with_partition(self, df: DataFrame, t: TableLayout) -> DataFrame:
