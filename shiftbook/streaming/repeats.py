@@ -1,0 +1,67 @@
+"""Per-key repeat tracking for arriving timesheet rows (runs in Python
+workers, on Arrow batches of one key at a time).
+
+The module is pickled by value with the task, so workers need nothing from
+this package installed.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+# Raw timesheet columns, the key first.
+COLUMNS = ["timesheet_id", "employee_id", "date", "checkin", "checkout"]
+SINGLE = "single"
+REPEATED = "repeated"
+
+
+def _decided(pdf: pd.DataFrame, status: str, retracted: bool = False) -> pd.DataFrame:
+    out = pdf[COLUMNS].copy()
+    out["status"] = status
+    out["retracted"] = retracted
+    return out
+
+
+def track_repeats(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Decide the arriving rows of one key.
+
+    A key's only row is 'single'.  Once the key has two rows, every row of it
+    is 'repeated', and its earlier single row is re-emitted as 'repeated' with
+    ``retracted`` set, exactly once.  State per key is the number of rows seen
+    and, while that is one, the row itself.  Chunks are passed through as they
+    come, so a very common key is never held in memory whole.
+    """
+    if state.exists:
+        seen, first = state.get[0], list(state.get[1:])
+    else:
+        seen, first = 0, None
+    held = None
+    new = 0
+    for pdf in batches:
+        if len(pdf) == 0:
+            continue
+        new += len(pdf)
+        if seen + new == 1:
+            held = pdf
+            continue
+        if seen == 1 and first is not None:
+            yield _decided(pd.DataFrame([[key[0], *first]], columns=COLUMNS), REPEATED, True)
+            first = None
+        if held is not None:
+            yield _decided(held, REPEATED)
+            held = None
+        yield _decided(pdf, REPEATED)
+    if held is not None:
+        yield _decided(held, SINGLE)
+        first = [held.iloc[0][c] for c in COLUMNS[1:]]
+    total = seen + new
+    kept = first if total == 1 and first is not None else [None] * (len(COLUMNS) - 1)
+    state.update((total, *kept))
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
