@@ -61,7 +61,10 @@ def try_iso_date(c: Column | str) -> Column:
     """Year-month-day joined by '-', four-digit year, 1-2 digit month and day,
     a real calendar date and nothing else; else NULL."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_TEXT), F.try_to_date(c, "yyyy-M-d"))
+    # Behind the anchored shape only 'yyyy-m-d' texts remain, for which the
+    # built-in string-to-date cast checks the calendar and is much cheaper
+    # than a formatter.
+    return F.when(c.rlike(ISO_DATE_TEXT), c.try_cast("date"))
 
 
 def _clock_parts(c: Column) -> tuple[Column, Column, Column]:
