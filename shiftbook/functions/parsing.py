@@ -137,3 +137,20 @@ def is_negative_amount(c: Column | str) -> Column:
 def broken(rule_holds: Column) -> Column:
     """A pattern rule is broken when it does not hold; a NULL input breaks nothing."""
     return _never_on_null(~rule_holds)
+
+
+def register_sql_functions(spark) -> None:
+    """Make the pattern rules callable from Spark SQL as temporary functions
+    ``validate_date(text)`` and ``validate_time(text)`` (NULL gives NULL)."""
+
+    def sql_text(pattern: str) -> str:
+        return pattern.replace("\\", "\\\\").replace("'", "\\'")
+
+    date_rule = " OR ".join(f"text RLIKE '{sql_text(p)}'" for p in DATE_PATTERNS)
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION validate_date(text STRING) RETURNS BOOLEAN RETURN {date_rule}"
+    )
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION validate_time(text STRING) RETURNS BOOLEAN "
+        f"RETURN text RLIKE '{sql_text(TIME_PATTERN)}'"
+    )
