@@ -17,9 +17,20 @@ def read_table_file(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the session has
+    cores (one large unsplittable file, say) over all of them, so per-row
+    parsing is not left to a single task.  Inputs that already span the
+    cluster are returned untouched: no extra shuffle at scale."""
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw_table(spark: SparkSession, folder: str, name: str, spec: TableSpec) -> DataFrame:
     """A raw Parquet delivery as the text columns of ``spec`` (blank -> NULL)."""
-    return normalize_raw(read_table_file(spark, folder, name), spec)
+    return normalize_raw(spread(spark, read_table_file(spark, folder, name)), spec)
 
 
 def read_raw_csv(spark: SparkSession, path: str, spec: TableSpec, *, mode: str = "PERMISSIVE") -> DataFrame:
