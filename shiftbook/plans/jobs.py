@@ -97,14 +97,16 @@ def land_timesheets(spark, folder) -> DataFrame:
 
 def land_employees_day(spark, folder, day=DAILY_DAY) -> DataFrame:
     lake = Lakehouse.fresh(spark, "land-day")
-    lake.replace_partition(rf.land_day(raw_employees(spark, folder), EMPLOYEES, day), L.BRONZE_EMPLOYEES, day)
-    return lake.read_partition(L.BRONZE_EMPLOYEES, day)
+    day = rf.as_day(day)
+    lake.replace_slice(rf.land_day(raw_employees(spark, folder), EMPLOYEES, day), L.BRONZE_EMPLOYEES, day)
+    return lake.read_slice(L.BRONZE_EMPLOYEES, day)
 
 
 def land_timesheets_day(spark, folder, day=DAILY_DAY) -> DataFrame:
     lake = Lakehouse.fresh(spark, "land-day")
-    lake.replace_partition(rf.land_day(raw_timesheets(spark, folder), TIMESHEETS, day), L.BRONZE_TIMESHEETS, day)
-    return lake.read_partition(L.BRONZE_TIMESHEETS, day)
+    day = rf.as_day(day)
+    lake.replace_slice(rf.land_day(raw_timesheets(spark, folder), TIMESHEETS, day), L.BRONZE_TIMESHEETS, day)
+    return lake.read_slice(L.BRONZE_TIMESHEETS, day)
 
 
 # -- reject ------------------------------------------------------------------
@@ -133,8 +135,9 @@ def quarantine_timesheets_rules(spark, folder) -> DataFrame:
 
 def _quarantine_day(spark, raw, spec, day) -> DataFrame:
     lake = Lakehouse.fresh(spark, "reject-day")
-    lake.replace_partition(q.quarantine_by_cast(rf.land_day(raw, spec, day), spec), L.reject(spec), day)
-    return lake.read_partition(L.reject(spec), day)
+    day = rf.as_day(day)
+    lake.replace_slice(q.quarantine_by_cast(rf.land_day(raw, spec, day), spec), L.reject(spec), day)
+    return lake.read_slice(L.reject(spec), day)
 
 
 def quarantine_employees_day(spark, folder, day=DAILY_DAY) -> DataFrame:
@@ -164,7 +167,7 @@ def _merge_day(spark, folder, spec, day) -> DataFrame:
     table = L.SILVER_EMPLOYEES if spec is EMPLOYEES else L.SILVER_TIMESHEETS
     lake.replace(silver_employees(spark, folder) if spec is EMPLOYEES else silver_timesheets(spark, folder), table)
     source = rf.silver_from_cast(rf.land_day(raw, spec, day), q.quarantine_by_cast(rf.land_day(raw, spec, day), spec), spec)
-    lake.upsert_partition(source, table, spec.silver_key, rf.as_day(day))
+    lake.upsert_slice(source, table, spec.silver_key, rf.as_day(day))
     return lake.read(table)
 
 

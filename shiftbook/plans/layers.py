@@ -20,6 +20,7 @@ from shiftbook.sources.lakehouse import TableLayout
 # daily load ever selects them, only a full refresh writes them.
 UNSLICED = "unsliced"
 LOAD_DAY = "load_day"
+LOAD_MONTH = "load_month"
 
 
 def canonical_day(c: Column | str) -> Column:
@@ -32,18 +33,41 @@ def load_day(spec: TableSpec) -> Column:
     return F.coalesce(canonical_day(spec.slice_column), F.lit(UNSLICED))
 
 
+def load_month(spec: TableSpec) -> Column:
+    return F.coalesce(F.substring(canonical_day(spec.slice_column), 1, 7), F.lit(UNSLICED))
+
+
+# Employee rows are few and their join dates span many years, so their
+# tables keep a month of daily slices per partition; timesheets, the large
+# table, keep one partition per shift day.
+def _by_month(spec: TableSpec) -> bool:
+    return spec is EMPLOYEES
+
+
+def _layout(layer: str, spec: TableSpec, schema) -> TableLayout:
+    if _by_month(spec):
+        return TableLayout(layer, spec.name, schema, LOAD_MONTH, "string", lambda: load_month(spec),
+                           spec.slice_column, True)
+    return TableLayout(layer, spec.name, schema, LOAD_DAY, "string", lambda: load_day(spec), spec.slice_column)
+
+
 def bronze(spec: TableSpec) -> TableLayout:
-    return TableLayout("bronze_layer", spec.name, spec.raw_schema, LOAD_DAY, "string", lambda: load_day(spec))
+    return _layout("bronze_layer", spec, spec.raw_schema)
 
 
 def reject(spec: TableSpec) -> TableLayout:
-    return TableLayout("reject_layer", spec.name, spec.reject_schema, LOAD_DAY, "string", lambda: load_day(spec))
+    return _layout("reject_layer", spec, spec.reject_schema)
 
 
-SILVER_EMPLOYEES = TableLayout("silver_layer", "employees", SILVER_EMPLOYEES_SCHEMA, "employee_join_date", "date")
-SILVER_TIMESHEETS = TableLayout("silver_layer", "timesheets", SILVER_TIMESHEETS_SCHEMA, "timesheet_date", "date")
+SILVER_EMPLOYEES = TableLayout(
+    "silver_layer", "employees", SILVER_EMPLOYEES_SCHEMA, "join_month", "string",
+    lambda: F.date_format("employee_join_date", "yyyy-MM"), "employee_join_date", True,
+)
+SILVER_TIMESHEETS = TableLayout(
+    "silver_layer", "timesheets", SILVER_TIMESHEETS_SCHEMA, "timesheet_date", "date", None, "timesheet_date"
+)
 STRICT_SILVER_TIMESHEETS = TableLayout(
-    "silver_layer", "timesheets", STRICT_SILVER_TIMESHEETS_SCHEMA, "timesheet_date", "date"
+    "silver_layer", "timesheets", STRICT_SILVER_TIMESHEETS_SCHEMA, "timesheet_date", "date", None, "timesheet_date"
 )
 GOLD = TableLayout("gold_layer", "sum_branch_monthly", GOLD_SCHEMA, "month", "date")
 SERVING = TableLayout("serving", "sum_branch_month", GOLD_SCHEMA, "month", "date")

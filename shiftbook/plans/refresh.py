@@ -151,20 +151,17 @@ def daily_refresh(
     step name after each write, for progress reporting.
     """
     day = as_day(day)
-    text = day.isoformat()
     raws = {EMPLOYEES: raw_employees, TIMESHEETS: raw_timesheets}
     for spec, raw in raws.items():
-        lake.replace_partition(land_day(raw, spec, day), L.bronze(spec), text)
+        lake.replace_slice(land_day(raw, spec, day), L.bronze(spec), day)
         on_step(f"bronze.{spec.name}")
     for spec in raws:
-        bronze_day = lake.read_partition(L.bronze(spec), text)
-        lake.replace_partition(q.quarantine_by_cast(bronze_day, spec), L.reject(spec), text)
+        bronze_day = lake.read_slice(L.bronze(spec), day)
+        lake.replace_slice(q.quarantine_by_cast(bronze_day, spec), L.reject(spec), day)
         on_step(f"reject.{spec.name}")
     for spec, table in ((EMPLOYEES, L.SILVER_EMPLOYEES), (TIMESHEETS, L.SILVER_TIMESHEETS)):
-        source = silver_from_cast(
-            lake.read_partition(L.bronze(spec), text), lake.read_partition(L.reject(spec), text), spec
-        )
-        lake.upsert_partition(source, table, spec.silver_key, day)
+        source = silver_from_cast(lake.read_slice(L.bronze(spec), day), lake.read_slice(L.reject(spec), day), spec)
+        lake.upsert_slice(source, table, spec.silver_key, day)
         on_step(f"silver.{spec.name}")
     refresh_month(lake, day)
     on_step("gold")

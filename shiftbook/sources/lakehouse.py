@@ -47,6 +47,11 @@ class TableLayout:
     ``partition`` is the stored partition column.  When ``derive`` is set, it
     builds the partition column from the row on write, and the column is not
     returned on read (bronze and reject tables keep their raw columns only).
+
+    ``slice_column`` names the column a daily load selects on.  With
+    ``month_grain`` a partition holds a whole month of daily slices (small
+    tables such as employees, whose slice dates span many years); otherwise
+    each slice is one partition.
     """
 
     layer: str
@@ -55,6 +60,8 @@ class TableLayout:
     partition: str
     partition_type: str = "string"
     derive: Callable[[], Column] | None = None
+    slice_column: str | None = None
+    month_grain: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -69,6 +76,21 @@ class TableLayout:
         return StructType(self.schema.fields + [StructField(self.partition, _parse_datatype_string(self.partition_type))])
 
 
+    def _slice_is_text(self) -> bool:
+        return dict((f.name, f.dataType.simpleString()) for f in self.schema.fields)[self.slice_column] == "string"
+
+    def slice_partition(self, day: dt.date):
+        """The partition holding the daily slice of ``day``."""
+        if self.month_grain:
+            return day.strftime("%Y-%m")
+        return day.isoformat() if self.partition_type == "string" else day
+
+    def in_slice(self, day: dt.date) -> Column:
+        """True for rows of the daily slice of ``day`` (never NULL)."""
+        value = day.isoformat() if self._slice_is_text() else day
+        return F.coalesce(F.col(self.slice_column) == F.lit(value), F.lit(False))
+
+
 def partition_text(value) -> str:
     """Folder text of a partition value (dates as YYYY-MM-DD, NULL as Hive's marker)."""
     if value is None:
@@ -188,24 +210,49 @@ class Lakehouse:
         self.replace(self._staged_rows(t, tag), t)
         self._set_marker(t, tag, "applied")
 
-    def upsert_partition(self, source: DataFrame, t: TableLayout, key: str, value) -> None:
-        """Merge ``source`` into partition ``value`` of ``t`` on ``key``.
+    # -- daily slices ----------------------------------------------------------
+    def read_slice(self, t: TableLayout, day: dt.date) -> DataFrame:
+        """Rows of one daily slice, reading only the partition that holds it."""
+        return self.read_partition(t, t.slice_partition(day)).where(t.in_slice(day))
+
+    def replace_slice(self, df: DataFrame, t: TableLayout, day: dt.date) -> None:
+        """Replace the daily slice of ``day`` with ``df``; an empty ``df``
+        clears it and other slices are untouched.
+
+        When a partition holds a month of slices, the month's other rows are
+        carried over through a stage, so a stop at any point can be resumed.
+        """
+        part = t.slice_partition(day)
+        if not t.month_grain:
+            self.replace_partition(df, t, part)
+            return
+        tag = f"replace-{day.isoformat()}"
+        if self._marker(t, tag) != "staged":
+            others = self.read_partition(t, part).where(~t.in_slice(day))
+            self._stage(others.unionByName(df.select(t.columns)), t, tag)
+        self.replace_partition(self._staged_rows(t, tag), t, part)
+        self._set_marker(t, tag, "applied")
+
+    def upsert_slice(self, source: DataFrame, t: TableLayout, key: str, day: dt.date) -> None:
+        """Merge ``source`` into the daily slice of ``day`` on ``key``.
 
-        A target row of that partition whose key equals a source key is
-        replaced by the source row; other source rows are added; nothing is
-        deleted, and other partitions are not read or written.  Keys match
-        NULL-safely, so rerunning the same merge changes nothing.  If two
-        source rows would replace one target row the merge fails before any
-        write.  The merged partition is staged first: a rerun after a stop
-        between staging and rewriting resumes from the stage.
+        A target row of that slice whose key equals a source key is replaced
+        by the source row; other source rows are added; nothing is deleted,
+        and no other partition is read or written.  Keys match NULL-safely,
+        so rerunning the same merge changes nothing.  If two source rows
+        would replace one target row the merge fails before any write.  The
+        merged partition is staged first: a rerun after a stop between
+        staging and rewriting resumes from the stage.
         """
-        tag = f"{t.partition}={partition_text(value)}"
+        part = t.slice_partition(day)
+        tag = f"merge-{day.isoformat()}"
         if self._marker(t, tag) != "staged":
             src = source.select(t.columns)
             if self.exists(t):
-                target = self.read_partition(t, value)
+                rows = self.read_partition(t, part)
             else:
-                target = self.spark.createDataFrame([], StructType([f for f in t.stored_schema.fields if f.name in t.columns]))
+                rows = self.spark.createDataFrame([], StructType([f for f in t.stored_schema.fields if f.name in t.columns]))
+            target, others = rows.where(t.in_slice(day)), rows.where(~t.in_slice(day))
             repeated = src.groupBy(key).count().where(F.col("count") > 1).select(F.col(key).alias("_k"))
             clash = target.join(repeated, target[key].eqNullSafe(repeated["_k"]), "left_semi").limit(1).collect()
             if clash:
@@ -214,6 +261,6 @@ class Lakehouse:
                 )
             src_keys = src.select(F.col(key).alias("_k")).distinct()
             kept = target.join(src_keys, target[key].eqNullSafe(src_keys["_k"]), "left_anti")
-            self._stage(kept.unionByName(src), t, tag)
-        self.replace_partition(self._staged_rows(t, tag), t, value)
+            self._stage(others.unionByName(kept).unionByName(src), t, tag)
+        self.replace_partition(self._staged_rows(t, tag), t, part)
         self._set_marker(t, tag, "applied")

@@ -12,6 +12,7 @@ from shiftbook.plans import refresh as rf
 from shiftbook.sources.lakehouse import Lakehouse
 
 E_SCHEMA = "employe_id string, branch_id string, salary string, join_date string, resign_date string"
+DAY = dt.date(2020, 2, 29)
 T_SCHEMA = "timesheet_id string, employee_id string, date string, checkin string, checkout string"
 
 
@@ -56,18 +57,19 @@ def test_slice_writes(spark):
     emp = employees(spark)
     assert not lk.exists(L.BRONZE_EMPLOYEES)
     # A missing table is created from the slice alone.
-    lk.replace_partition(rf.land_day(emp, EMPLOYEES, "2020-02-29"), L.BRONZE_EMPLOYEES, "2020-02-29")
+    lk.replace_slice(rf.land_day(emp, EMPLOYEES, "2020-02-29"), L.BRONZE_EMPLOYEES, DAY)
     assert rows(lk.read(L.BRONZE_EMPLOYEES).select("employe_id")) == [("1",), ("4",)]
     lk.replace(rf.land(emp, EMPLOYEES), L.BRONZE_EMPLOYEES)
     before = rows(lk.read(L.BRONZE_EMPLOYEES))
     assert len(before) == 5
     # A rerun of a day changes nothing; other days are untouched.
-    lk.replace_partition(rf.land_day(emp, EMPLOYEES, "2020-02-29"), L.BRONZE_EMPLOYEES, "2020-02-29")
+    lk.replace_slice(rf.land_day(emp, EMPLOYEES, "2020-02-29"), L.BRONZE_EMPLOYEES, DAY)
     assert rows(lk.read(L.BRONZE_EMPLOYEES)) == before
     # An empty slice clears its day only.
-    lk.replace_partition(rf.land_day(emp.limit(0), EMPLOYEES, "2020-02-29"), L.BRONZE_EMPLOYEES, "2020-02-29")
+    lk.replace_slice(rf.land_day(emp.limit(0), EMPLOYEES, "2020-02-29"), L.BRONZE_EMPLOYEES, DAY)
     assert rows(lk.read(L.BRONZE_EMPLOYEES).select("employe_id")) == [("2",), ("3",), ("4",)]
-    assert lk.read_partition(L.BRONZE_EMPLOYEES, "2020-02-29").count() == 0
+    assert lk.read_slice(L.BRONZE_EMPLOYEES, DAY).count() == 0
+    assert lk.read_slice(L.BRONZE_EMPLOYEES, dt.date(2020, 2, 28)).count() == 1
 
 
 def test_upsert_replaces_by_key_within_the_day_and_never_deletes(spark):
@@ -79,7 +81,7 @@ def test_upsert_replaces_by_key_within_the_day_and_never_deletes(spark):
     )
     lk.replace(target, L.SILVER_EMPLOYEES)
     source = spark.createDataFrame([(1, 5, 1500, day, None), (3, 1, 3000, day, None)], target.schema)
-    lk.upsert_partition(source, L.SILVER_EMPLOYEES, "employee_id", day)
+    lk.upsert_slice(source, L.SILVER_EMPLOYEES, "employee_id", day)
     after = rows(lk.read(L.SILVER_EMPLOYEES))
     assert after == rows(
         spark.createDataFrame(
@@ -88,11 +90,11 @@ def test_upsert_replaces_by_key_within_the_day_and_never_deletes(spark):
             target.schema,
         )
     )
-    lk.upsert_partition(source, L.SILVER_EMPLOYEES, "employee_id", day)
+    lk.upsert_slice(source, L.SILVER_EMPLOYEES, "employee_id", day)
     assert rows(lk.read(L.SILVER_EMPLOYEES)) == after
     clash = spark.createDataFrame([(2, 1, 1, day, None), (2, 1, 2, day, None)], target.schema)
     with pytest.raises(ValueError, match="several source rows"):
-        lk.upsert_partition(clash, L.SILVER_EMPLOYEES, "employee_id", day)
+        lk.upsert_slice(clash, L.SILVER_EMPLOYEES, "employee_id", day)
     assert rows(lk.read(L.SILVER_EMPLOYEES)) == after
 
 
