@@ -53,26 +53,33 @@ def normalize_raw(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select([blank_to_null(F.col(c).cast("string")).alias(c) for c in spec.columns])
 
 
-def repeated_keys(df: DataFrame, key: str) -> DataFrame:
-    """Keys whose exact text occurs in more than one row (NULL is one value).
+def repeated_keys(df: DataFrame, key: str, within: tuple[str, ...] = ()) -> DataFrame:
+    """Keys whose exact text occurs in more than one row (NULL is one value),
+    counted separately per value of the ``within`` columns (a slice day).
 
     One row per repeated key with its row count.  The count is pre-aggregated
     on each task before the shuffle, so a hot key adds one row per task.
     """
     return (
-        df.groupBy(key)
+        df.groupBy(*within, key)
         .agg(F.count(F.lit(1)).alias("_key_rows"))
         .where(F.col("_key_rows") > 1)
     )
 
 
-def flag_repeated_keys(df: DataFrame, key: str) -> DataFrame:
+def flag_repeated_keys(df: DataFrame, key: str, within: tuple[str, ...] = ()) -> DataFrame:
     """Adds boolean ``_key_repeated``: the key text (NULL equals NULL) occurs
-    more than once in ``df``."""
-    dups = repeated_keys(df, key).select(F.col(key).alias("_dup_key"), F.lit(True).alias(REPEATED))
+    more than once in ``df`` (within the same ``within`` values)."""
+    cols = [*within, key]
+    dups = repeated_keys(df, key, within).select(
+        *[F.col(c).alias(f"_dup_{i}") for i, c in enumerate(cols)], F.lit(True).alias(REPEATED)
+    )
+    cond = df[cols[0]].eqNullSafe(dups["_dup_0"])
+    for i, c in enumerate(cols[1:], start=1):
+        cond = cond & df[c].eqNullSafe(dups[f"_dup_{i}"])
     return (
-        df.join(dups, df[key].eqNullSafe(dups["_dup_key"]), "left")
-        .drop("_dup_key")
+        df.join(dups, cond, "left")
+        .drop(*[f"_dup_{i}" for i in range(len(cols))])
         .withColumn(REPEATED, F.coalesce(F.col(REPEATED), F.lit(False)))
     )
 
@@ -107,9 +114,14 @@ def any_of(cols) -> Column:
     return out
 
 
-def classify_by_cast(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Raw rows plus ``rejected_reason`` under the cast rules (NULL = kept)."""
-    df = flag_repeated_keys(normalize_raw(raw, spec), spec.key)
+def classify_by_cast(raw: DataFrame, spec: TableSpec, *, per_slice: bool = False) -> DataFrame:
+    """Raw rows plus ``rejected_reason`` under the cast rules (NULL = kept).
+
+    With ``per_slice``, keys are repeated only within the same slice day, as
+    a daily load judges them; several days can then be judged in one pass.
+    """
+    within = (spec.slice_column,) if per_slice else ()
+    df = flag_repeated_keys(normalize_raw(raw, spec), spec.key, within)
     mismatch = any_of(cast_failure_flags(spec).values())
     reason = F.when(F.col(REPEATED), F.lit(DUPLICATE_KEY)).when(mismatch, F.lit(TYPE_MISMATCH))
     return df.select(*spec.columns, reason.alias("rejected_reason"))

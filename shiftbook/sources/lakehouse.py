@@ -135,6 +135,12 @@ class Lakehouse:
         df = self.spark.read.schema(t.stored_schema).option("basePath", self.path(t)).parquet(self.path(t))
         return df.select(t.columns)
 
+    def read_partitions(self, t: TableLayout, values: list) -> DataFrame:
+        """Rows of several partitions; the filter on the partition column
+        prunes every other partition folder."""
+        df = self.spark.read.schema(t.stored_schema).option("basePath", self.path(t)).parquet(self.path(t))
+        return df.where(F.col(t.partition).isin(values)).select(t.columns)
+
     def read_partition(self, t: TableLayout, value) -> DataFrame:
         """Rows of one partition, read from its own folder only (no listing of
         the other partitions).  A missing partition reads as no rows."""
@@ -210,6 +216,53 @@ class Lakehouse:
         self.replace(self._staged_rows(t, tag), t)
         self._set_marker(t, tag, "applied")
 
+    def replace_partitions(self, df: DataFrame, t: TableLayout, values: list) -> None:
+        """Replace several partitions at once with the rows of ``df``;
+        partitions in ``values`` that receive no rows are cleared, others
+        are untouched."""
+        out = self._spread(self._with_partition(df, t), t)
+        (
+            out.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(t.partition)
+            .parquet(self.path(t))
+        )
+        if not values:
+            return
+        # At most one row per requested partition comes back to the driver.
+        present = {partition_text(r[0]) for r in out.select(t.partition).distinct().collect()}
+        for v in values:
+            if partition_text(v) not in present:
+                self.replace_partition(df.limit(0), t, v)
+
+    def merge_days(self, source: DataFrame, t: TableLayout, key: str, days: list, tag: str) -> None:
+        """Merge ``source`` into the day partitions ``days`` of a day-grained
+        table, matching on (day, key) NULL-safely: :meth:`upsert_slice` for
+        many days in one pass.  Staged under ``tag`` so a rerun resumes."""
+        part = t.partition
+        if self._marker(t, tag) != "staged":
+            src = source.select(t.columns)
+            if self.exists(t):
+                target = self.read(t).where(F.col(part).isin(days))
+            else:
+                target = self.spark.createDataFrame([], StructType([f for f in t.stored_schema.fields if f.name in t.columns]))
+            repeated = (
+                src.groupBy(part, key).count().where(F.col("count") > 1)
+                .select(F.col(part).alias("_d"), F.col(key).alias("_k"))
+            )
+            cond = target[part].eqNullSafe(repeated["_d"]) & target[key].eqNullSafe(repeated["_k"])
+            clash = target.join(repeated, cond, "left_semi").limit(1).collect()
+            if clash:
+                raise ValueError(
+                    f"merge into {t.layer}.{t.name}: several source rows match the target row with {key}={clash[0][key]}"
+                )
+            src_keys = src.select(F.col(part).alias("_d"), F.col(key).alias("_k")).distinct()
+            cond = target[part].eqNullSafe(src_keys["_d"]) & target[key].eqNullSafe(src_keys["_k"])
+            kept = target.join(src_keys, cond, "left_anti")
+            self._stage(kept.unionByName(src), t, tag)
+        self.replace_partitions(self._staged_rows(t, tag), t, [])
+        self._set_marker(t, tag, "applied")
+
     # -- daily slices ----------------------------------------------------------
     def read_slice(self, t: TableLayout, day: dt.date) -> DataFrame:
         """Rows of one daily slice, reading only the partition that holds it."""
