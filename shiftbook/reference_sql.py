@@ -249,6 +249,22 @@ def _blockers_sql() -> str:
 
 _GOLD_ALL = "SELECT * FROM gold"
 
+
+def _merge_sql(kind: str) -> str:
+    raw, slice_col = ("raw_employees", "join_date") if kind == "e" else ("raw_timesheets", '"date"')
+    silver, key, date_col = ("silver_e", "employee_id", "employee_join_date") if kind == "e" else (
+        "silver_t", "timesheet_id", "timesheet_date")
+    names = ["e_raw", "t_raw", "e_conv", "t_parts", "t_conv", "e_fail", "t_fail", "e_cls", "t_cls", "silver_e", "silver_t"]
+    day = _CONV.replace(f"FROM {raw})", f"FROM {raw} WHERE {slice_col} = '{_DAY}')")
+    for n in names:
+        day = day.replace(f"{n} AS (", f"d_{n} AS (").replace(f"FROM {n} ", f"FROM d_{n} ").replace(f"FROM {n})", f"FROM d_{n})").replace(f"FROM {n}\n", f"FROM d_{n}\n")
+    return _with(
+        _CONV + "," + day,
+        f"SELECT * FROM {silver} s WHERE NOT (s.{date_col} = DATE '{_DAY}' AND EXISTS "
+        f"(SELECT 1 FROM d_{silver} d WHERE d.{key} IS NOT DISTINCT FROM s.{key})) "
+        f"UNION ALL SELECT * FROM d_{silver}",
+    )
+
 QUERIES: dict[str, str] = {
     "land_employees": _with(_RAW, f"SELECT {_E_COLS} FROM e_raw"),
     "land_timesheets": _with(_RAW, f"SELECT {_T_COLS} FROM t_raw"),
@@ -263,6 +279,8 @@ QUERIES: dict[str, str] = {
     "rejected_employees_report": _with(_RULES, "SELECT employe_id, reason AS rejected_reason FROM e_rules WHERE rejected"),
     "conform_employees": _with(_CONV, "SELECT * FROM silver_e"),
     "conform_timesheets": _with(_CONV, "SELECT * FROM silver_t"),
+    "merge_employees_day": _merge_sql("e"),
+    "merge_timesheets_day": _merge_sql("t"),
     "enrich_shifts": _with(_ENRICH, "SELECT * FROM enriched"),
     "orphan_shifts": _with(
         _CONV, "SELECT * FROM silver_t t WHERE NOT EXISTS (SELECT 1 FROM silver_e e WHERE e.employee_id = t.employee_id)"
