@@ -250,20 +250,62 @@ def _blockers_sql() -> str:
 _GOLD_ALL = "SELECT * FROM gold"
 
 
-def _merge_sql(kind: str) -> str:
-    raw, slice_col = ("raw_employees", "join_date") if kind == "e" else ("raw_timesheets", '"date"')
-    silver, key, date_col = ("silver_e", "employee_id", "employee_join_date") if kind == "e" else (
-        "silver_t", "timesheet_id", "timesheet_date")
+def _day_ctes(raw: str, slice_col: str) -> str:
+    # The cast-rule CTEs over one day's slice of ``raw``, every name prefixed d_.
     names = ["e_raw", "t_raw", "e_conv", "t_parts", "t_conv", "e_fail", "t_fail", "e_cls", "t_cls", "silver_e", "silver_t"]
     day = _CONV.replace(f"FROM {raw})", f"FROM {raw} WHERE {slice_col} = '{_DAY}')")
     for n in names:
-        day = day.replace(f"{n} AS (", f"d_{n} AS (").replace(f"FROM {n} ", f"FROM d_{n} ").replace(f"FROM {n})", f"FROM d_{n})").replace(f"FROM {n}\n", f"FROM d_{n}\n")
-    return _with(
-        _CONV + "," + day,
+        for end in (" ", ")", "\n"):
+            day = day.replace(f"FROM {n}{end}", f"FROM d_{n}{end}")
+        day = day.replace(f"{n} AS (", f"d_{n} AS (")
+    return day
+
+
+def _merged(kind: str) -> str:
+    # Full-refresh silver with day D merged in: rows of D whose key a source
+    # row carries are replaced; NULL keys match each other.
+    silver, key, date_col = ("silver_e", "employee_id", "employee_join_date") if kind == "e" else (
+        "silver_t", "timesheet_id", "timesheet_date")
+    return (
         f"SELECT * FROM {silver} s WHERE NOT (s.{date_col} = DATE '{_DAY}' AND EXISTS "
         f"(SELECT 1 FROM d_{silver} d WHERE d.{key} IS NOT DISTINCT FROM s.{key})) "
-        f"UNION ALL SELECT * FROM d_{silver}",
+        f"UNION ALL SELECT * FROM d_{silver}"
+    )
+
+
+def _merge_sql(kind: str) -> str:
+    raw, slice_col = ("raw_employees", "join_date") if kind == "e" else ("raw_timesheets", '"date"')
+    return _with(_CONV + "," + _day_ctes(raw, slice_col), _merged(kind))
+
+
+def _daily_refresh_sql() -> str:
+    # Tables after a full refresh, then day D through every layer and D's
+    # month recomputed as a monthly load over the merged silver tables.
+    e_day = _day_ctes("raw_employees", "join_date").replace("d_", "de_")
+    t_day = _day_ctes("raw_timesheets", '"date"').replace("d_", "dt_")
+    merged = (
+        "me AS (" + _merged("e").replace("d_silver_e", "de_silver_e") + "), "
+        "mt AS (" + _merged("t").replace("d_silver_t", "dt_silver_t") + ")"
+    )
+    month = f"date_trunc('month', DATE '{_DAY}')"
+    body = (
+        f"m_enriched AS (SELECT t.employee_id, t.timesheet_date, e.branch_id, e.employee_monthly_salary_amount, "
+        "CAST(COALESCE(date_diff('second', t.timesheet_checkin_datetime, t.timesheet_checkout_datetime), 28800) AS BIGINT) "
+        "AS total_work_duration, "
+        "CASE WHEN date_trunc('month', e.employee_join_date) = date_trunc('month', t.timesheet_date) THEN t.employee_id END "
+        "AS recruited_employee_id, "
+        "CASE WHEN date_trunc('month', e.employee_resignation_date) = date_trunc('month', t.timesheet_date) "
+        "THEN t.employee_id END AS resigned_employee_id "
+        f"FROM mt t JOIN me e ON t.employee_id = e.employee_id "
+        f"WHERE t.timesheet_date >= {month} AND t.timesheet_date < {month} + INTERVAL 1 MONTH "
+        f"AND e.employee_join_date < {month} + INTERVAL 1 MONTH), "
+        "month_gold AS (" + _gold_select("m_enriched") + ")"
     )
+    return _with(
+        _GOLD + "," + e_day + "," + t_day + "," + merged + "," + body,
+        f"SELECT * FROM gold WHERE month IS DISTINCT FROM CAST({month} AS DATE) UNION ALL SELECT * FROM month_gold",
+    )
+
 
 QUERIES: dict[str, str] = {
     "land_employees": _with(_RAW, f"SELECT {_E_COLS} FROM e_raw"),
@@ -281,6 +323,8 @@ QUERIES: dict[str, str] = {
     "conform_timesheets": _with(_CONV, "SELECT * FROM silver_t"),
     "merge_employees_day": _merge_sql("e"),
     "merge_timesheets_day": _merge_sql("t"),
+    "daily_refresh": _daily_refresh_sql(),
+    "daily_refresh_restart": _daily_refresh_sql(),
     "enrich_shifts": _with(_ENRICH, "SELECT * FROM enriched"),
     "orphan_shifts": _with(
         _CONV, "SELECT * FROM silver_t t WHERE NOT EXISTS (SELECT 1 FROM silver_e e WHERE e.employee_id = t.employee_id)"
