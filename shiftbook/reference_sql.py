@@ -307,6 +307,54 @@ def _daily_refresh_sql() -> str:
     )
 
 
+def _monthly_loads_sql() -> str:
+    # Every month of the full summary as its own monthly load computes it:
+    # shifts of the month, employees who joined before the month ended.
+    ctes = _GOLD + r""",
+ml_enriched AS (
+  SELECT t.employee_id, t.timesheet_date, e.branch_id, e.employee_monthly_salary_amount,
+    CAST(COALESCE(date_diff('second', t.timesheet_checkin_datetime, t.timesheet_checkout_datetime), 28800) AS BIGINT)
+      AS total_work_duration,
+    CASE WHEN date_trunc('month', e.employee_join_date) = date_trunc('month', t.timesheet_date) THEN t.employee_id END
+      AS recruited_employee_id,
+    CASE WHEN date_trunc('month', e.employee_resignation_date) = date_trunc('month', t.timesheet_date) THEN t.employee_id END
+      AS resigned_employee_id
+  FROM silver_t t JOIN silver_e e ON t.employee_id = e.employee_id
+  WHERE t.timesheet_date IS NOT NULL
+    AND e.employee_join_date < date_trunc('month', t.timesheet_date) + INTERVAL 1 MONTH),
+monthly AS (""" + _gold_select("ml_enriched") + ")"
+    return ctes
+
+
+_MEASURES = [
+    "total_work_duration_hour", "average_monthly_salary_amount", "total_monthly_salary_amount",
+    "salary_per_hour_amount", "total_employee_count", "total_recruited_employee_count", "total_resigned_employee_count",
+]
+
+
+def _monthly_vs_full_sql() -> str:
+    differs = " OR ".join(f"f.{m} IS DISTINCT FROM m.{m}" for m in _MEASURES)
+    return _with(
+        _monthly_loads_sql(),
+        "SELECT COALESCE(f.year, m.year) AS year, COALESCE(f.month, m.month) AS month, "
+        "COALESCE(f.branch_id, m.branch_id) AS branch_id, f.total_employee_count AS full_employee_count, "
+        "m.total_employee_count AS month_employee_count, f.total_work_duration_hour AS full_hours, "
+        "m.total_work_duration_hour AS month_hours "
+        "FROM (SELECT *, TRUE AS present FROM gold) f FULL OUTER JOIN (SELECT *, TRUE AS present FROM monthly) m "
+        "ON f.year IS NOT DISTINCT FROM m.year AND f.month IS NOT DISTINCT FROM m.month "
+        "AND f.branch_id IS NOT DISTINCT FROM m.branch_id "
+        f"WHERE f.present IS NULL OR m.present IS NULL OR {differs}",
+    )
+
+
+def _serving_month_sql() -> str:
+    return _with(
+        _GOLD + "," + _month_gold(_MONTH_DAY)[len(_CONV):].lstrip(","),
+        f"SELECT * FROM gold WHERE month IS DISTINCT FROM CAST(date_trunc('month', DATE '{_MONTH_DAY}') AS DATE) "
+        "UNION ALL SELECT * FROM month_gold",
+    )
+
+
 QUERIES: dict[str, str] = {
     "land_employees": _with(_RAW, f"SELECT {_E_COLS} FROM e_raw"),
     "land_timesheets": _with(_RAW, f"SELECT {_T_COLS} FROM t_raw"),
@@ -339,6 +387,8 @@ QUERIES: dict[str, str] = {
     ),
     "branch_monthly_signed": _with(_SIGNED, "SELECT * FROM signed_gold"),
     "branch_month_refresh": _with(_month_gold(_MONTH_DAY), "SELECT * FROM month_gold"),
+    "publish_serving_month": _serving_month_sql(),
+    "monthly_vs_full_diff": _monthly_vs_full_sql(),
     "strict_cast_blockers": _blockers_sql(),
     "cast_failures": _cast_failures_sql(),
     "employee_rule_flags": _with(
