@@ -212,3 +212,17 @@ def test_hot_key_plan_aggregates_before_the_join(spark):
     assert "Window" not in plan
     assert "HashAggregate" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_hot_keys_are_classified_whole(spark):
+    # A pooled badge repeated on a third of the rows and NULL keys on another
+    # third: every copy of each is a duplicate, the rest are kept.
+    rows_in = [("99", "1", "2020-01-01", "08:00:00", "16:00:00")] * 600
+    rows_in += [(None, "2", "2020-01-02", "08:00:00", "16:00:00")] * 600
+    rows_in += [(str(i), "3", "2020-01-03", "08:00:00", "16:00:00") for i in range(1000, 1600)]
+    raw = spark.createDataFrame(rows_in, T_SCHEMA).repartition(8)
+    c = q.classify_by_cast(raw, TIMESHEETS)
+    counts = {tuple(r) for r in c.groupBy("rejected_reason").count().collect()}
+    assert counts == {("DUPLICATE KEY DETECTED", 1200), (None, 600)}
+    daily = q.classify_by_cast(raw, TIMESHEETS, per_slice=True)
+    assert daily.where(F.col("rejected_reason").isNotNull()).count() == 1200
