@@ -180,11 +180,13 @@ class Lakehouse:
         """Replace one partition with ``df``; an empty ``df`` clears it.
 
         Rows must belong to the partition; they are written without the
-        partition column, which the folder name carries.
+        partition column, which the folder name carries.  The slice is
+        shuffled into ``shiftbook.files.per.slice`` writers; a ``coalesce``
+        here would pull the whole upstream scan into that many tasks.
         """
         out = df.select([c for c in t.columns if c != t.partition])
         per_slice = int(self.spark.conf.get(FILES_PER_SLICE_SETTING, "1"))
-        out = out.coalesce(1) if per_slice <= 1 else out.repartition(per_slice)
+        out = out.repartition(max(per_slice, 1))
         out.write.mode("overwrite").parquet(self.partition_path(t, value))
 
     # -- staged writes -------------------------------------------------------

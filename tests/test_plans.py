@@ -42,3 +42,15 @@ def test_slice_read_touches_one_partition_folder(spark):
     lake.replace(jobs.raw_timesheets(spark, data_dir("sf0.001")), L.BRONZE_TIMESHEETS)
     plan = plan_of(lake.read_slice(L.BRONZE_TIMESHEETS, dt.date(2020, 2, 29)))
     assert "load_day=2020-02-29" in plan
+
+
+def test_slice_write_from_a_parallel_scan(spark):
+    # The day's rows are shuffled to the writer, so the scan and filter before
+    # it keep their parallelism; every row of the day arrives.
+    from shiftbook.operators.specs import TIMESHEETS
+    from shiftbook.plans import refresh as rf
+
+    raw = jobs.raw_timesheets(spark, data_dir("sf0.001")).repartition(4)
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    lake.replace_slice(rf.land_day(raw, TIMESHEETS, "2020-02-29"), L.BRONZE_TIMESHEETS, dt.date(2020, 2, 29))
+    assert lake.read_slice(L.BRONZE_TIMESHEETS, dt.date(2020, 2, 29)).count() == rf.land_day(raw, TIMESHEETS, "2020-02-29").count()
