@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbook.llm import packing
-from shiftbook.llm.storage import read_table
+from shiftbook.llm import neighbours, packing, url_rules, warc
+from shiftbook.llm.storage import read_table, scratch_folder
 
 
 def tokenizer_path(name: str) -> str:
@@ -21,3 +21,42 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces, places = packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
     crc = pieces.select("piece_id", "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return crc.join(places, "piece_id").drop("piece_id")
+
+
+#: Host, path and verdict of each rule.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host, path and the rule that allows or blocks it."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, rules).drop("url")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC archives and read back from them."""
+    archives = scratch_folder(spark)
+    warc.write_archives(read_table(spark, folder, "pages"), archives)
+
+    def page(record: str) -> Column:
+        return F.regexp_extract(record, "urn:page:(-?[0-9]+)", 1).try_cast("long")
+
+    return warc.read_archives(spark, archives).where("problem IS NULL").select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours found for every twentieth vector."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -31,3 +31,11 @@ def stored(df: DataFrame) -> DataFrame:
     path = scratch_folder(spark)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def ensure_checkpoints(spark: SparkSession) -> None:
+    """Lets ``checkpoint()`` work where the session names no folder for it."""
+    if spark.conf.get("spark.checkpoint.dir", None) is None:
+        context = spark.sparkContext
+        if context._jsc.sc().getCheckpointDir().isEmpty():
+            context.setCheckpointDir(scratch_folder(spark))
