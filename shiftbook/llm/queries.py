@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbook.llm import neighbours, packing, url_rules, warc
+from shiftbook.llm import language, neighbours, ngram_join, packing, url_rules, warc
 from shiftbook.llm.storage import read_table, scratch_folder
 
 
@@ -60,3 +60,17 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest neighbours found for every twentieth vector."""
     return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language by a model that never saw the held-out third."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language.fit(docs.where(~held_out).select("doc_id", "text", "lang"))
+    found = language.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of similar documents and its number of links."""
+    return ngram_join.join_similar(read_table(spark, folder, "documents"))
