@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbook.llm import language, neighbours, ngram_join, packing, url_rules, warc
+from shiftbook.llm import language, neighbours, ngram_join, packing, repeats, url_rules, warc
 from shiftbook.llm.storage import read_table, scratch_folder
 
 
@@ -74,3 +74,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of similar documents and its number of links."""
     return ngram_join.join_similar(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without repeated strings of 400 bytes."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["begin"])
+    return repeats.remove_repeats(docs, 400).select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
