@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbook.llm import language, neighbours, ngram_join, packing, repeats, url_rules, warc
+from shiftbook.llm import (
+    decontaminate,
+    language,
+    neighbours,
+    ngram_join,
+    packing,
+    repeats,
+    token_counts,
+    url_rules,
+    warc,
+)
 from shiftbook.llm.storage import read_table, scratch_folder
 
 
@@ -87,3 +97,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many unigram pieces each document has."""
+    vocabulary = token_counts.read_vocabulary(tokenizer_path("piece_bpe_32k.model"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(docs, vocabulary).select("doc_id", "n_tokens")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which benchmark items each document holds, whole or nearly."""
+    return decontaminate.find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
