@@ -17,6 +17,10 @@ from shiftbook.llm.text_arrays import BLOCK, BYTE_VALUES, RunHashes, find_words,
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 KEY = ["doc_id", "text_hash"]
+#: A run of windows: the first, how many follow, and how far on its leader is.
+RUNS = "doc_id long, text_hash long, first int, more int, lead int, digit long, whole long"
+#: Unclear runs are split into parts of so many windows, then into single ones.
+PARTS = (12, 1)
 
 
 def tokens_of(texts: pa.Array, words: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -58,7 +62,7 @@ class Anchors:
         self.gram = max(1, min(16, length - self.reach + 1, length // 12))
 
     def find(self, values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Text, first window, further windows, first digit and whole hash of each run."""
+        """Text, first window, further windows, way to the leader, first digit and whole hash of each run."""
         texts = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
         places = np.arange(len(values))
         runs = [RunHashes(values, base) for base in BASES]
@@ -75,7 +79,7 @@ class Anchors:
         digit = runs[0].of(leader, leader + self.length - self.reach)
         whole = runs[1].of(begin, end + self.length) + ((leader - begin) * 65537 + end - begin).astype(np.uint64)
         text = texts[begin]
-        return text, begin - offsets[text], end - begin, digit.view(np.int64), whole.view(np.int64)
+        return text, begin - offsets[text], end - begin, leader - begin, digit.view(np.int64), whole.view(np.int64)
 
 
 def _blocks(batch: pa.RecordBatch, words: bool, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -95,9 +99,12 @@ def _blocks(batch: pa.RecordBatch, words: bool, length: int) -> Iterator[tuple[n
                 yield part, np.array([0, len(part)]), np.array([at + k]), np.array([first - begin])
 
 
-def _rows(batch: pa.RecordBatch, rows: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+def _rows(batch: pa.RecordBatch, rows: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     keys = [batch.column(name).take(pa.array(rows)) for name in KEY]
-    return pa.RecordBatch.from_arrays([*keys, *map(pa.array, columns.values())], [*KEY, *columns])
+    first, more, lead, digit, whole = columns
+    places = [pa.array(column.astype(np.int32)) for column in (first, more, lead)]
+    names = [*KEY, "first", "more", "lead", "digit", "whole"]
+    return pa.RecordBatch.from_arrays([*keys, *places, pa.array(digit), pa.array(whole)], names)
 
 
 def find_anchors(texts: DataFrame, length: int, words: bool) -> DataFrame:
@@ -106,31 +113,41 @@ def find_anchors(texts: DataFrame, length: int, words: bool) -> DataFrame:
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for values, offsets, rows, before in _blocks(batch, words, length):
-                text, first, more, digit, whole = anchors.find(values, offsets)
-                columns = {"first": (first + before[text]).astype(np.int32), "more": more.astype(np.int32), "digit": digit, "whole": whole}
-                yield _rows(batch, rows[text], columns)
+                text, first, *run = anchors.find(values, offsets)
+                yield _rows(batch, rows[text], first + before[text], *run)
 
-    return texts.mapInArrow(find, "doc_id long, text_hash long, first int, more int, digit long, whole long")
+    return texts.mapInArrow(find, RUNS)
 
 
-def list_windows(texts: DataFrame, length: int, words: bool) -> DataFrame:
-    """Each window in the runs that ``firsts`` and ``mores`` name, with its two hashes."""
+def split_runs(texts: DataFrame, length: int, words: bool, size: int) -> DataFrame:
+    """The ``runs`` of each text in parts of up to ``size`` windows.
+
+    Parts are counted from the leader, so that equal windows fall into the
+    same part everywhere. The digit covers what all windows of a full part
+    share, also where a run holds only some of them.
+    """
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pc.is_valid(batch.column("runs")))
             for at, part in slices(batch.column("text")):
                 values, offsets, _, _ = tokens_of(part, words)
                 runs = batch.column("runs").slice(at, len(part))
                 text = np.repeat(np.arange(len(part)), pc.list_value_length(runs).to_numpy())
-                first, more = (f.to_numpy() for f in runs.flatten().flatten())
-                place = np.repeat(first, more + 1) + np.arange((more + 1).sum()) - np.repeat(np.cumsum(more + 1) - more - 1, more + 1)
-                text = np.repeat(text, more + 1)
-                begin = place + offsets[text]
-                hashes = [RunHashes(values, base).of(begin, begin + length).view(np.int64) for base in BASES]
-                yield _rows(batch, at + text, {"first": place.astype(np.int32), "one": hashes[0], "two": hashes[1]})
-
-    return texts.mapInArrow(find, "doc_id long, text_hash long, first int, one long, two long")
+                first, more, lead = (f.to_numpy().astype(np.int64) for f in runs.flatten().flatten())
+                nearest, farthest = (lead - more) // size, lead // size
+                count = farthest - nearest + 1
+                run = np.repeat(np.arange(len(text)), count)
+                number = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count) + nearest[run]
+                text, leader = text[run], (first + lead)[run]
+                last = leader - number * size
+                begin, end = np.maximum(last - size + 1, first[run]), np.minimum(last, (first + more)[run])
+                before = offsets[text]
+                digit = RunHashes(values, BASES[0]).of(before + last, before + last - size + 1 + length)
+                whole = RunHashes(values, BASES[1]).of(before + begin, before + end + length)
+                whole += ((leader - begin) * 65537 + end - begin).astype(np.uint64) * np.uint64(size > 1)
+                yield _rows(batch, at + text, begin, end - begin, leader - begin, digit.view(np.int64), whole.view(np.int64))
+
+    return texts.mapInArrow(find, RUNS)
 
 
 def _cutter(words: bool):
@@ -175,30 +192,37 @@ def remove_repeats(docs: DataFrame, length: int, words: bool = False) -> DataFra
     than ``length`` tokens. The first digit is the hash of two thirds of that;
     suffixes alone in their group leave. Runs of windows whose whole hashes
     agree are repeated throughout. Only where a group holds different runs, at
-    the ends of passages, are single windows hashed to the last token.
+    the ends of passages, are runs split and sorted by a longer digit, until
+    each window is judged by itself.
     """
     kept_columns = [c for c in docs.columns if c not in ("kept", "spans")]
-    keyed = docs.select(*kept_columns, F.xxhash64("text").alias("text_hash"))
-    texts = keyed.select(*KEY, "text")
-    anchors = find_anchors(texts, length, words)
-    crowded = anchors.groupBy("digit").agg(F.count("*").alias("n")).where("n > 1").select("digit")
-    led = stored(anchors.join(crowded, "digit", "left_semi"))
-
-    place = F.struct(*KEY, "first")
-    classes = led.groupBy("digit", "whole").agg(F.count("*").alias("copies"), F.min(place).alias("sample"))
-    classes = stored(classes)
-    mixed_groups = classes.groupBy("digit").agg(F.count("*").alias("kinds")).where("kinds > 1").select("digit")
-    repeated = led.join(classes.where("copies > 1").select("digit", "whole"), ["digit", "whole"], "left_semi")
-    whole_runs = repeated.select(*KEY, "first", (F.col("first") + F.col("more") + length).alias("end"))
-
-    unclear = led.join(classes, ["digit", "whole"]).where((F.col("copies") == 1) | (place == F.col("sample")))
-    unclear = unclear.join(mixed_groups, "digit", "left_semi")
-    runs = unclear.groupBy(*KEY).agg(F.collect_list(F.struct("first", "more")).alias("runs"))
-    windows = list_windows(texts.join(runs, KEY, "left").select(*KEY, "text", "runs"), length, words)
-    twice = windows.groupBy("one", "two").agg(F.count("*").alias("n")).where("n > 1").select("one", "two")
-    single = windows.join(twice, ["one", "two"], "left_semi").select(*KEY, "first", (F.col("first") + length).alias("end"))
-
-    found = whole_runs.unionByName(single).groupBy(*KEY).agg(F.collect_list(F.struct("first", "end")).alias("found"))
+    texts = docs.select(*kept_columns, F.xxhash64("text").alias("text_hash"))
+    repeated, unclear = _sort_out(find_anchors(texts.select(*KEY, "text"), length, words), length)
+    concerned = texts
+    for size in PARTS:
+        runs = unclear.groupBy(*KEY).agg(F.collect_list(F.struct("first", "more", "lead")).alias("runs"))
+        concerned = stored(concerned.select(*KEY, "text").join(runs, KEY))
+        more, unclear = _sort_out(split_runs(concerned, length, words, size), length)
+        repeated = repeated.unionByName(more)
+    found = repeated.groupBy(*KEY).agg(F.collect_list(F.struct("first", "end")).alias("found"))
     cut = _cutter(words)("text", "found")
-    result = keyed.join(found, KEY, "left").select(*kept_columns, cut.alias("cut"))
+    result = texts.join(found, KEY, "left").select(*kept_columns, cut.alias("cut"))
     return result.select(*kept_columns, "cut.kept", "cut.spans")
+
+
+def _sort_out(runs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """The tokens of runs that are repeated throughout, and the runs still to split.
+
+    The latter stand in a group with other runs. One of each kind of repeated
+    runs is among them, as the others may share some of its windows.
+    """
+    crowded = runs.groupBy("digit").agg(F.count("*").alias("n")).where("n > 1").select("digit")
+    runs = stored(runs.join(crowded, "digit", "left_semi"))
+    place = F.struct(*KEY, "first")
+    kinds = runs.groupBy("digit", "whole").agg(F.count("*").alias("copies"), F.min(place).alias("sample"))
+    kinds = stored(kinds)
+    several = kinds.groupBy("digit").agg(F.count("*").alias("kinds")).where("kinds > 1").select("digit")
+    judged = runs.join(kinds, ["digit", "whole"])
+    repeated = judged.where("copies > 1").select(*KEY, "first", (F.col("first") + F.col("more") + length).alias("end"))
+    unclear = judged.where((F.col("copies") == 1) | (place == F.col("sample"))).join(several, "digit", "left_semi")
+    return repeated, unclear.select(*KEY, "first", "more", "lead")
