@@ -18,17 +18,22 @@ SIMILARITY = 0.8
 #: 40 % of a walk, all samples miss with a chance of (1 - 0.6 ** 3) ** 36,
 #: less than 0.001, which leaves room for walks that go apart.
 WALKS, SAMPLES, SAMPLED_WORDS = 6, 6, 3
-#: Bits of the filter of word pairs: its size doesn't grow with the items.
-PAIR_BITS = 24
+#: Bits of the filter of word pairs and triples: its size doesn't grow with the items.
+FILTER_BITS = 24
+GRAMS = (2, 3)
 #: Each window size is so much larger than the one before.
 SIZE_STEP = 1.15
 
 
+def next_size(size: int) -> int:
+    return max(size + 1, int(size * SIZE_STEP))
+
+
 def window_size(words: int) -> int:
     """The largest of the fixed window sizes that an item of ``words`` words fills."""
     size = 1
-    while (larger := max(size + 1, int(size * SIZE_STEP))) <= words:
-        size = larger
+    while next_size(size) <= words:
+        size = next_size(size)
     return size
 
 
@@ -36,9 +41,13 @@ def edits_allowed(words: int, similarity: float) -> int:
     return int(words * (1 - similarity) + 1e-9)
 
 
-def pair_bits(hashes: np.ndarray) -> np.ndarray:
-    """The filter bit of each pair of neighbouring words."""
-    return (mixed(hashes[:-1] * np.uint64(3) + hashes[1:]) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+def filter_bits(hashes: np.ndarray, words: int) -> np.ndarray:
+    """The filter bit of each run of so many neighbouring words."""
+    count = max(0, len(hashes) - words + 1)
+    total = np.full(count, words, np.uint64)
+    for k in range(words):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + count]
+    return (mixed(total) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
 def sample_keys(windows: np.ndarray) -> np.ndarray:
@@ -80,22 +89,22 @@ def describe_items(items: DataFrame) -> DataFrame:
                 if begin < end:
                     own, size = hashes[begin:end], window_size(int(end - begin))
                     keys = sample_keys(own[None, :size])[0]
-                    rows.append((item, own.tobytes(), size, pair_bits(own), keys))
-            yield pd.DataFrame(rows, columns=["item_id", "item", "size", "pairs", "keys"])
+                    rows.append((item, own.tobytes(), size, np.concatenate([filter_bits(own, n) for n in GRAMS]), keys))
+            yield pd.DataFrame(rows, columns=["item_id", "item", "size", "bits", "keys"])
 
-    return items.select("item_id", "text").mapInPandas(describe, "item_id long, item binary, size int, pairs array<long>, keys array<long>")
+    return items.select("item_id", "text").mapInPandas(describe, "item_id long, item binary, size int, bits array<long>, keys array<long>")
 
 
-def promising_windows(docs: DataFrame, sizes: list[int], pairs: np.ndarray, similarity: float) -> DataFrame:
-    """Windows of the given sizes that hold enough word pairs of items, with their keys.
+def promising_windows(docs: DataFrame, sizes: list[int], bits: np.ndarray, similarity: float) -> DataFrame:
+    """Windows of the given sizes that hold enough word pairs and triples of items, with their keys.
 
-    An edit changes two pairs at most, so no window within the allowed edits
-    of an item is left out. ``words`` also has what stands around a window, as
+    An edit changes two pairs and three triples at most, so no window within
+    the allowed edits of an item is left out. ``words`` also has what stands around a window, as
     far as an item may reach.
     """
-    filter_bits = np.zeros(1 << PAIR_BITS, bool)
-    filter_bits[pairs] = True
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(filter_bits))
+    known_bits = np.zeros(1 << FILTER_BITS, bool)
+    known_bits[bits] = True
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(known_bits))
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.unpackbits(shared.value).view(bool)
@@ -105,13 +114,18 @@ def promising_windows(docs: DataFrame, sizes: list[int], pairs: np.ndarray, simi
                 if len(hashes) < 2:
                     continue
                 text = np.repeat(np.arange(len(texts)), np.diff(offsets))
-                met = np.concatenate([[0], np.cumsum(known[pair_bits(hashes)])])
+                met = {n: np.concatenate([[0], np.cumsum(known[filter_bits(hashes, n)])]) for n in GRAMS}
                 for size in sizes:
                     if size > len(hashes):
                         continue
-                    longest = int(size * SIZE_STEP) + 1
+                    longest = next_size(size) - 1
                     edits = edits_allowed(longest, similarity)
-                    begin = np.flatnonzero(met[size - 1 :] - met[: len(met) - size + 1] >= max(0, size - 1 - 2 * edits))
+                    enough = np.ones(len(hashes) - size + 1, bool)
+                    for n in GRAMS:
+                        grams, count = size - n + 1, met[n]
+                        if grams - n * edits > 0:
+                            enough &= count[grams:][: len(enough)] - count[: len(enough)] >= grams - n * edits
+                    begin = np.flatnonzero(enough)
                     begin = begin[begin + size <= offsets[text[begin] + 1]]
                     if not len(begin):
                         continue
@@ -169,9 +183,9 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
     places are then compared exactly.
     """
     described = stored(describe_items(items))
-    pairs = described.select(F.explode("pairs").alias("pair")).distinct().toPandas()["pair"].to_numpy(np.int64)
+    bits = described.select(F.explode("bits").alias("bit")).distinct().toPandas()["bit"].to_numpy(np.int64)
     sizes = sorted(row["size"] for row in described.select("size").distinct().collect())
-    windows = stored(promising_windows(docs, sizes, pairs, similarity))
+    windows = stored(promising_windows(docs, sizes, bits, similarity))
     window = ["doc_id", "begin", "size"]
     window_keys = windows.select(*window, F.explode("keys").alias("key"))
     item_keys = stored(described.select("item_id", F.explode("keys").alias("key")).distinct())

@@ -21,7 +21,7 @@ SEQUENCE_TOKENS = 4096
 #: sequences, so larger groups waste less and smaller ones spread wider.
 PIECES_PER_GROUP = 50_000
 #: Word encodings that a task remembers before it starts afresh.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 PLACES = "piece_id long, sequence_id long, offset long"

@@ -183,7 +183,7 @@ def remove_repeats(docs: DataFrame, length: int, words: bool = False) -> DataFra
 
     A token is removed if a string of ``length`` tokens that covers it also
     starts anywhere else in ``docs``, in the same text or another. Tokens are
-    the UTF-8 bytes or, with ``words``, the words in lower case. ``spans`` are
+    the UTF-8 bytes or, with ``words``, the words with A-Z in lower case. ``spans`` are
     in bytes. Needs ``doc_id`` and ``text``; other columns stay, and columns
     with the new names are replaced. A null text is empty. Equal rows count as
     repeats of each other.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,15 +35,20 @@ def slices(texts: pa.Array, most_bytes: int = BLOCK) -> Iterator[tuple[int, pa.A
         begin = end
 
 
-@functools.lru_cache(maxsize=8)
+#: By base, the powers of it and of its inverse, as many as were needed yet.
+_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The powers of an odd ``base`` and of its inverse, modulo 2 ** 64."""
-    found = []
-    for factor in (base, pow(base, -1, 1 << 64)):
-        steps = np.full(size, factor, np.uint64)
-        steps[0] = 1
-        found.append(np.cumprod(steps, dtype=np.uint64))
-    return found[0], found[1]
+    """At least ``size`` powers of an odd ``base`` and of its inverse, modulo 2 ** 64."""
+    if base not in _POWERS or len(_POWERS[base][0]) < size:
+        found = []
+        for factor in (base, pow(base, -1, 1 << 64)):
+            steps = np.full(1 << max(10, size.bit_length()), factor, np.uint64)
+            steps[0] = 1
+            found.append(np.cumprod(steps, dtype=np.uint64))
+        _POWERS[base] = found[0], found[1]
+    return _POWERS[base]
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -58,8 +62,7 @@ class RunHashes:
     """Hashes of any runs of ``values`` (64-bit), each in constant time."""
 
     def __init__(self, values: np.ndarray, base: int = 0x9E3779B97F4A7C15):
-        size = 1 << max(10, int(len(values)).bit_length())
-        power, self.inverse = _powers(base, size)
+        power, self.inverse = _powers(base, len(values) + 1)
         self.sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * power[: len(values)], out=self.sums[1:])
 
