@@ -66,8 +66,9 @@ SILVER_EMPLOYEES = TableLayout(
 SILVER_TIMESHEETS = TableLayout(
     "silver_layer", "timesheets", SILVER_TIMESHEETS_SCHEMA, "timesheet_date", "date", None, "timesheet_date"
 )
+# The pattern rules keep times as seconds, so their shifts have a table of their own.
 STRICT_SILVER_TIMESHEETS = TableLayout(
-    "silver_layer", "timesheets", STRICT_SILVER_TIMESHEETS_SCHEMA, "timesheet_date", "date", None, "timesheet_date"
+    "silver_layer", "timesheets_strict", STRICT_SILVER_TIMESHEETS_SCHEMA, "timesheet_date", "date", None, "timesheet_date"
 )
 GOLD = TableLayout("gold_layer", "sum_branch_monthly", GOLD_SCHEMA, "month", "date")
 SERVING = TableLayout("serving", "sum_branch_month", GOLD_SCHEMA, "month", "date")

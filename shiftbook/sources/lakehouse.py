@@ -172,7 +172,8 @@ class Lakehouse:
         return df.repartition(F.col(t.partition), salt)
 
     def replace(self, df: DataFrame, t: TableLayout) -> None:
-        """Replace every row (and the schema) of ``t``."""
+        """Replace every row (and the schema) of ``t``, pending rewrites included."""
+        self._discard_stages(t)
         out = self._spread(self._with_partition(df, t), t)
         out.write.mode("overwrite").partitionBy(t.partition).parquet(self.path(t))
 
@@ -202,9 +203,35 @@ class Lakehouse:
             self._stage_path(t, tag) + "/_state"
         )
 
+    def _staged_state(self, t: TableLayout) -> str:
+        """The marker of a stage that is still to be applied: stages from
+        before the last full replace no longer count."""
+        return f"staged {self._marker(t, 'generation') or ''}".rstrip()
+
+    def _is_staged(self, t: TableLayout, tag: str) -> bool:
+        state = self._marker(t, tag)
+        return state is not None and state == self._staged_state(t)
+
     def _stage(self, df: DataFrame, t: TableLayout, tag: str) -> None:
         df.write.mode("overwrite").parquet(self._stage_path(t, tag) + "/rows")
-        self._set_marker(t, tag, "staged")
+        self._set_marker(t, tag, self._staged_state(t))
+
+    def _discard_stages(self, t: TableLayout) -> None:
+        """Makes every pending stage of ``t`` void, if there are stages at all."""
+        if self._marker(t, "*") is not None:
+            self._set_marker(t, "generation", uuid.uuid4().hex)
+
+    def _finish_rewrite(self, t: TableLayout, part) -> None:
+        """Complete the rewrite of a partition that a stopped job left staged."""
+        tag = f"partition-{partition_text(part)}"
+        if self._is_staged(t, tag):
+            self.replace_partition(self._staged_rows(t, tag), t, part)
+            self._set_marker(t, tag, "applied")
+
+    def _rewrite(self, df: DataFrame, t: TableLayout, part) -> None:
+        """Replace a partition by rows that were read from it: stage, then write."""
+        self._stage(df, t, f"partition-{partition_text(part)}")
+        self._finish_rewrite(t, part)
 
     def _staged_rows(self, t: TableLayout, tag: str) -> DataFrame:
         schema = StructType([f for f in t.stored_schema.fields if f.name in t.columns])
@@ -242,7 +269,7 @@ class Lakehouse:
         table, matching on (day, key) NULL-safely: :meth:`upsert_slice` for
         many days in one pass.  Staged under ``tag`` so a rerun resumes."""
         part = t.partition
-        if self._marker(t, tag) != "staged":
+        if not self._is_staged(t, tag):
             src = source.select(t.columns)
             if self.exists(t):
                 target = self.read(t).where(F.col(part).isin(days))
@@ -275,18 +302,16 @@ class Lakehouse:
         clears it and other slices are untouched.
 
         When a partition holds a month of slices, the month's other rows are
-        carried over through a stage, so a stop at any point can be resumed.
+        carried over through a stage. A load that finds a stage left by a
+        stopped one completes it first, and then always writes its own rows.
         """
         part = t.slice_partition(day)
+        self._finish_rewrite(t, part)
         if not t.month_grain:
             self.replace_partition(df, t, part)
             return
-        tag = f"replace-{day.isoformat()}"
-        if self._marker(t, tag) != "staged":
-            others = self.read_partition(t, part).where(~t.in_slice(day))
-            self._stage(others.unionByName(df.select(t.columns)), t, tag)
-        self.replace_partition(self._staged_rows(t, tag), t, part)
-        self._set_marker(t, tag, "applied")
+        others = self.read_partition(t, part).where(~t.in_slice(day))
+        self._rewrite(others.unionByName(df.select(t.columns)), t, part)
 
     def upsert_slice(self, source: DataFrame, t: TableLayout, key: str, day: dt.date) -> None:
         """Merge ``source`` into the daily slice of ``day`` on ``key``.
@@ -296,26 +321,23 @@ class Lakehouse:
         and no other partition is read or written.  Keys match NULL-safely,
         so rerunning the same merge changes nothing.  If two source rows
         would replace one target row the merge fails before any write.  The
-        merged partition is staged first: a rerun after a stop between
-        staging and rewriting resumes from the stage.
+        merged partition is staged first, and the next write to it completes
+        a rewrite that was stopped after staging.
         """
         part = t.slice_partition(day)
-        tag = f"merge-{day.isoformat()}"
-        if self._marker(t, tag) != "staged":
-            src = source.select(t.columns)
-            if self.exists(t):
-                rows = self.read_partition(t, part)
-            else:
-                rows = self.spark.createDataFrame([], StructType([f for f in t.stored_schema.fields if f.name in t.columns]))
-            target, others = rows.where(t.in_slice(day)), rows.where(~t.in_slice(day))
-            repeated = src.groupBy(key).count().where(F.col("count") > 1).select(F.col(key).alias("_k"))
-            clash = target.join(repeated, target[key].eqNullSafe(repeated["_k"]), "left_semi").limit(1).collect()
-            if clash:
-                raise ValueError(
-                    f"merge into {t.layer}.{t.name}: several source rows match the target row with {key}={clash[0][key]}"
-                )
-            src_keys = src.select(F.col(key).alias("_k")).distinct()
-            kept = target.join(src_keys, target[key].eqNullSafe(src_keys["_k"]), "left_anti")
-            self._stage(others.unionByName(kept).unionByName(src), t, tag)
-        self.replace_partition(self._staged_rows(t, tag), t, part)
-        self._set_marker(t, tag, "applied")
+        self._finish_rewrite(t, part)
+        src = source.select(t.columns)
+        if self.exists(t):
+            rows = self.read_partition(t, part)
+        else:
+            rows = self.spark.createDataFrame([], StructType([f for f in t.stored_schema.fields if f.name in t.columns]))
+        target, others = rows.where(t.in_slice(day)), rows.where(~t.in_slice(day))
+        repeated = src.groupBy(key).count().where(F.col("count") > 1).select(F.col(key).alias("_k"))
+        clash = target.join(repeated, target[key].eqNullSafe(repeated["_k"]), "left_semi").limit(1).collect()
+        if clash:
+            raise ValueError(
+                f"merge into {t.layer}.{t.name}: several source rows match the target row with {key}={clash[0][key]}"
+            )
+        src_keys = src.select(F.col(key).alias("_k")).distinct()
+        kept = target.join(src_keys, target[key].eqNullSafe(src_keys["_k"]), "left_anti")
+        self._rewrite(others.unionByName(kept).unionByName(src), t, part)

@@ -36,13 +36,11 @@ def read_raw_table(spark: SparkSession, folder: str, name: str, spec: TableSpec)
 def read_raw_csv(spark: SparkSession, path: str, spec: TableSpec, *, mode: str = "PERMISSIVE") -> DataFrame:
     """A raw CSV delivery with a header row, every column as text.
 
-    The schema is given, so nothing is inferred and the file is read once.
+    Columns are found by their names in the header, in any order, and others
+    are ignored. A missing column is an error.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("mode", mode)
-        .option("inferSchema", False)
-        .schema(spec.raw_schema)
-        .csv(path)
-    )
-    return normalize_raw(df, spec)
+    df = spark.read.option("header", True).option("mode", mode).option("inferSchema", False).csv(path)
+    missing = [name for name in spec.raw_schema.fieldNames() if name not in df.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return normalize_raw(df.select(spec.raw_schema.fieldNames()), spec)

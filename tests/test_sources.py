@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+
 from shiftbook.functions.parsing import register_sql_functions
 from shiftbook.operators.specs import EMPLOYEES
 from shiftbook.sources.raw import read_raw_csv
@@ -31,3 +33,12 @@ def test_sql_rule_functions(spark):
         "validate_date('x 21\\\\08\\\\2019'), validate_time('25:55:47'), validate_time('late'), validate_time(NULL)"
     ).first()
     assert tuple(r) == (True, False, True, True, True, False, None)
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    file = tmp_path / "employees.csv"
+    file.write_text("branch_id,employe_id,extra,salary,join_date,resign_date\n7,1,x,100,2020-01-01,\n")
+    assert read_raw_csv(spark, str(file), EMPLOYEES).collect()[0][:3] == ("1", "7", "100")
+    file.write_text("employe_id,branch_id\n1,7\n")
+    with pytest.raises(ValueError, match="salary"):
+        read_raw_csv(spark, str(file), EMPLOYEES)

@@ -150,3 +150,44 @@ def test_strict_refresh_failure_leaves_silver_unchanged(spark):
     with pytest.raises(Exception, match="2019-02-31"):
         rf.full_refresh_rules(lk, bad, timesheets(spark))
     assert rows(lk.read(L.SILVER_EMPLOYEES)) == before
+
+
+@pytest.mark.parametrize("stop", ["replace_partition", "_finish_rewrite"])
+def test_a_stopped_day_load_neither_loses_nor_keeps_stale_rows(spark, monkeypatch, stop):
+    lk, table = lake(spark), L.BRONZE_EMPLOYEES
+    row = ("1", "1", "1000", "2020-02-10", None)
+
+    def load(values, day):
+        lk.replace_slice(spark.createDataFrame(values, E_SCHEMA), table, dt.date(2020, 2, day))
+
+    load([row], 10)
+    real, calls = getattr(Lakehouse, stop), []
+
+    def stopped(self, *args):
+        calls.append(args)
+        if stop == "replace_partition" or len(calls) > 1:  # the first call looks for older stages
+            raise RuntimeError("stopped")
+        return real(self, *args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Lakehouse, stop, stopped)
+        with pytest.raises(RuntimeError):
+            load([("2", "1", "1000", "2020-02-10", None)], 10)
+    other = ("3", "1", "1000", "2020-02-20", None)
+    load([other], 20)
+    new = ("4", "1", "1000", "2020-02-10", None)
+    load([new], 10)
+    assert rows(lk.read(table)) == sorted([other, new], key=repr)
+
+
+def test_a_full_replace_discards_a_stopped_day_load(spark, monkeypatch):
+    lk, table = lake(spark), L.BRONZE_EMPLOYEES
+    day = spark.createDataFrame([("1", "1", "1000", "2020-02-10", None)], E_SCHEMA)
+    with monkeypatch.context() as patch:
+        patch.setattr(Lakehouse, "replace_partition", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            lk.replace_slice(day, table, dt.date(2020, 2, 10))
+    whole = [("5", "1", "1000", "2020-02-11", None)]
+    lk.replace(spark.createDataFrame(whole, E_SCHEMA), table)
+    lk.replace_slice(day.limit(0), table, dt.date(2020, 2, 12))
+    assert rows(lk.read(table)) == whole
