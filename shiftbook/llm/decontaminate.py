@@ -18,8 +18,10 @@ SIMILARITY = 0.8
 #: 40 % of a walk, all samples miss with a chance of (1 - 0.6 ** 3) ** 36,
 #: less than 0.001, which leaves room for walks that go apart.
 WALKS, SAMPLES, SAMPLED_WORDS = 6, 6, 3
-#: Bits of the filter of word pairs and triples: its size doesn't grow with the items.
-FILTER_BITS = 24
+#: Bits of a place in the filter of word pairs and triples, whose size doesn't
+#: grow with the items. Each place has one bit for each group of items that has
+#: the pair; items of one window size make up four groups.
+FILTER_BITS, GROUPS = 22, 4
 GRAMS = (2, 3)
 #: Each window size is so much larger than the one before.
 SIZE_STEP = 1.15
@@ -41,8 +43,8 @@ def edits_allowed(words: int, similarity: float) -> int:
     return int(words * (1 - similarity) + 1e-9)
 
 
-def filter_bits(hashes: np.ndarray, words: int) -> np.ndarray:
-    """The filter bit of each run of so many neighbouring words."""
+def filter_places(hashes: np.ndarray, words: int) -> np.ndarray:
+    """The place in the filter of each run of so many neighbouring words."""
     count = max(0, len(hashes) - words + 1)
     total = np.full(count, words, np.uint64)
     for k in range(words):
@@ -50,6 +52,23 @@ def filter_bits(hashes: np.ndarray, words: int) -> np.ndarray:
     return (mixed(total) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
+def first_group(size: int) -> int:
+    """The first group bit of items with this window size; sizes far apart may share theirs."""
+    smaller = 0
+    while size > 1:
+        size, smaller = window_size(size - 1), smaller + 1
+    return smaller * GROUPS % 64
+
+
+def share_group(groups: np.ndarray, begin: np.ndarray, size: int, grams: int, least: int) -> np.ndarray:
+    """Whether ``least`` of the ``grams`` places from each ``begin`` on are of one group of this size."""
+    own = (groups[begin[:, None] + np.arange(grams)] >> np.uint64(first_group(size))).astype(np.uint8)
+    found = np.zeros(len(begin), bool)
+    for group in range(GROUPS):
+        found |= np.count_nonzero(own & (1 << group), axis=1) >= least
+    return found
+
+
 def sample_keys(windows: np.ndarray) -> np.ndarray:
     """Keys of word sequences of one length, alike for many near ones.
 
@@ -61,25 +80,21 @@ def sample_keys(windows: np.ndarray) -> np.ndarray:
     """
     count, size = windows.shape
     random = np.random.default_rng(size)
-    rows, keys = np.arange(count), []
-    for walk in range(WALKS):
-        place = np.zeros(count, np.int64)
-        seen = np.empty((2 * size, count), np.uint64)
-        for step, salt in enumerate(random.integers(1, 1 << 63, 2 * size, dtype=np.uint64)):
-            word = np.where(place < size, windows[rows, np.minimum(place, size - 1)], np.uint64(0))
-            seen[step] = word
-            place += (mixed(word + salt) & np.uint64(1)).astype(np.int64)
-        for sample in range(SAMPLES):
-            steps = random.integers(0, 2 * size, SAMPLED_WORDS)
-            key = np.full(count, (size * WALKS + walk) * SAMPLES + sample, np.uint64)
-            for step in steps:
-                key = mixed(key * np.uint64(31) + seen[step])
-            keys.append(key.view(np.int64))
-    return np.stack(keys, axis=1)
+    rows, walks = np.arange(count), np.arange(WALKS)[:, None]
+    place = np.zeros((WALKS, count), np.int64)
+    seen = np.empty((2 * size, WALKS, count), np.uint64)
+    for step, salts in enumerate(random.integers(1, 1 << 63, (2 * size, WALKS, 1), dtype=np.uint64)):
+        seen[step] = np.where(place < size, windows[rows, np.minimum(place, size - 1)], np.uint64(0))
+        place += (mixed(seen[step] + salts) & np.uint64(1)).astype(np.int64)
+    names = np.arange(WALKS * SAMPLES, dtype=np.uint64).reshape(WALKS, SAMPLES, 1) + np.uint64(size * WALKS * SAMPLES)
+    keys = np.repeat(names, count, axis=2)
+    for steps in random.integers(0, 2 * size, (SAMPLED_WORDS, WALKS, SAMPLES)):
+        keys = mixed(keys * np.uint64(31) + seen[steps, walks])
+    return keys.reshape(WALKS * SAMPLES, count).T.view(np.int64)
 
 
 def describe_items(items: DataFrame) -> DataFrame:
-    """Words, window size, filter bits and keys of each item that has words."""
+    """Words, window size, filter places, group and keys of each item that has words."""
 
     def describe(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
@@ -89,44 +104,54 @@ def describe_items(items: DataFrame) -> DataFrame:
                 if begin < end:
                     own, size = hashes[begin:end], window_size(int(end - begin))
                     keys = sample_keys(own[None, :size])[0]
-                    rows.append((item, own.tobytes(), size, np.concatenate([filter_bits(own, n) for n in GRAMS]), keys))
-            yield pd.DataFrame(rows, columns=["item_id", "item", "size", "bits", "keys"])
+                    places = np.concatenate([filter_places(own, n) for n in GRAMS])
+                    group = np.uint64(1 << (first_group(size) + int(own.sum(dtype=np.uint64)) % GROUPS)).view(np.int64)
+                    rows.append((item, own.tobytes(), size, places, group, keys))
+            yield pd.DataFrame(rows, columns=["item_id", "item", "size", "places", "group", "keys"])
 
-    return items.select("item_id", "text").mapInPandas(describe, "item_id long, item binary, size int, bits array<long>, keys array<long>")
+    schema = "item_id long, item binary, size int, places array<long>, `group` long, keys array<long>"
+    return items.select("item_id", "text").mapInPandas(describe, schema)
 
 
-def promising_windows(docs: DataFrame, sizes: list[int], bits: np.ndarray, similarity: float) -> DataFrame:
-    """Windows of the given sizes that hold enough word pairs and triples of items, with their keys.
+def promising_windows(docs: DataFrame, sizes: list[int], filled: pd.DataFrame, similarity: float) -> DataFrame:
+    """Windows of the given sizes that hold enough word pairs and triples of a group of items, with their keys.
 
-    An edit changes two pairs and three triples at most, so no window within
-    the allowed edits of an item is left out. ``words`` also has what stands around a window, as
-    far as an item may reach.
+    ``filled`` has the ``groups`` at each ``place`` of the filter that isn't
+    empty. An edit changes two pairs and three triples at most, so no window
+    within the allowed edits of an item is left out. ``words`` also has what
+    stands around a window, as far as an item may reach. Windows may reach
+    beyond a text's end by as many words as may be missing there.
     """
-    known_bits = np.zeros(1 << FILTER_BITS, bool)
-    known_bits[bits] = True
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(known_bits))
+    table = np.zeros(1 << FILTER_BITS, np.uint64)
+    table[filled["place"].to_numpy(np.int64)] = filled["groups"].to_numpy(np.int64).view(np.uint64)
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+
+    beyond = np.zeros(edits_allowed(next_size(max(sizes, default=0)) - 1, similarity), np.uint64)
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unpackbits(shared.value).view(bool)
         for batch in batches:
             for at, texts in slices(batch.column("text")):
                 hashes, offsets = lower_words(texts)
                 if len(hashes) < 2:
                     continue
                 text = np.repeat(np.arange(len(texts)), np.diff(offsets))
-                met = {n: np.concatenate([[0], np.cumsum(known[filter_bits(hashes, n)])]) for n in GRAMS}
+                hashes = np.concatenate([hashes, beyond])
+                groups = {n: shared.value[filter_places(hashes, n)] for n in GRAMS}
+                met = {n: np.concatenate([[0], np.cumsum(groups[n] != 0)]) for n in GRAMS}
                 for size in sizes:
                     if size > len(hashes):
                         continue
                     longest = next_size(size) - 1
                     edits = edits_allowed(longest, similarity)
+                    least = {n: size - n + 1 - n * edits for n in GRAMS if size - n + 1 > n * edits}
                     enough = np.ones(len(hashes) - size + 1, bool)
-                    for n in GRAMS:
+                    for n in least:
                         grams, count = size - n + 1, met[n]
-                        if grams - n * edits > 0:
-                            enough &= count[grams:][: len(enough)] - count[: len(enough)] >= grams - n * edits
-                    begin = np.flatnonzero(enough)
-                    begin = begin[begin + size <= offsets[text[begin] + 1]]
+                        enough &= count[grams:][: len(enough)] - count[: len(enough)] >= least[n]
+                    begin = np.flatnonzero(enough[: len(text)])
+                    begin = begin[begin + size <= offsets[text[begin] + 1] + edits]
+                    for n in reversed(least):
+                        begin = begin[share_group(groups[n], begin, size, size - n + 1, least[n])]
                     if not len(begin):
                         continue
                     keys = sample_keys(hashes[begin[:, None] + np.arange(size)])
@@ -183,9 +208,10 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
     places are then compared exactly.
     """
     described = stored(describe_items(items))
-    bits = described.select(F.explode("bits").alias("bit")).distinct().toPandas()["bit"].to_numpy(np.int64)
+    places = described.select(F.explode("places").alias("place"), "group")
+    filled = places.groupBy("place").agg(F.bit_or("group").alias("groups")).toPandas()
     sizes = sorted(row["size"] for row in described.select("size").distinct().collect())
-    windows = stored(promising_windows(docs, sizes, bits, similarity))
+    windows = stored(promising_windows(docs, sizes, filled, similarity))
     window = ["doc_id", "begin", "size"]
     window_keys = windows.select(*window, F.explode("keys").alias("key"))
     item_keys = stored(described.select("item_id", F.explode("keys").alias("key")).distinct())

@@ -150,9 +150,10 @@ def test_edited_items_are_found_and_others_are_not(spark):
         for k in range(len(words) // 10):
             words[5 * k] = "changed"
         texts.append(f"{sentence(40)} {' '.join(words)} {sentence(40)}")
+    texts.append(" ".join(items[1].split()[:-2]))
     table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = decontaminate.find_items(documents(spark, texts), table).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(4, 0), (5, 1), (6, 2), (7, 3)}
+    assert {(r.doc_id, r.item_id) for r in found} == {(4, 0), (5, 1), (6, 2), (7, 3), (8, 1)}
     assert all(r.similarity >= 0.8 for r in found)
 
 
