@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftbook.llm.text_arrays import slices
+
 #: Bytes of a subword; one that begins or ends a word holds a blank there.
 LENGTHS = (3, 4)
 BUCKET_BITS = 18
@@ -24,7 +26,7 @@ SUBWORDS_PER_DOCUMENT = 1024
 EPOCHS, RATE = 4, 0.05
 #: Share of right answers on texts kept out of training that may be rejected.
 LOST_SHARE = 0.002
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 UNKNOWN = "und"
 
 #: A-Z never occur after lower-casing; other ASCII characters part words.
@@ -192,7 +194,8 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
         @F.arrow_udf("struct<lang_pred: string, score: double>")
         def predict(texts: pa.Array) -> pa.Array:
             known = shared.value
-            chances = known.probabilities(subword_sums(*padded(texts), known.table))
+            sums = [subword_sums(*padded(part), known.table) for _, part in slices(texts)]
+            chances = known.probabilities(np.concatenate([np.empty((0, known.table.shape[1])), *sums]))
             names = pa.array(known.languages).take(pa.array(chances.argmax(axis=1)))
             return pa.StructArray.from_arrays([names, pa.array(chances.max(axis=1))], ["lang_pred", "score"])
 

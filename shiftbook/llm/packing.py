@@ -71,6 +71,9 @@ class WordEncoder:
         vocabulary = self.whole.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.forget()
+
+    def forget(self) -> None:
         self.runs: dict[str, bytes] = {"": b""}  # by run of non-blank characters
         self.known: dict[str, bytes] = {}  # by word
 
@@ -110,7 +113,7 @@ class WordEncoder:
 
 @functools.lru_cache(maxsize=1)
 def word_encoder(definition: str) -> WordEncoder:
-    """One encoder for all tasks of a Python worker, so that they share what it knows."""
+    """One encoder for all tasks of a Python worker, as it takes long to make."""
     return WordEncoder(definition)
 
 
@@ -142,6 +145,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1, size:
                 kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
                 arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "piece", "start", "length", "ids"])
+        encoder.forget()  # the worker goes on to other work
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
 

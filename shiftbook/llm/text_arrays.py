@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK = 1 << 20
+BLOCK = 1 << 19
 #: ASCII letters in lower case and digits make words, and so does every byte
 #: of a character beyond ASCII.
 IN_WORD = np.array([b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 for b in range(256)])
