@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -170,5 +169,3 @@ GOLD_SCHEMA = StructType(
 )
 
 GOLD_COLUMNS = [f.name for f in GOLD_SCHEMA.fields]
-
-FLAG_TYPE = BooleanType()

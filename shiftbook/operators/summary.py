@@ -6,7 +6,7 @@ Measures per (year, month, branch_id), over shifts joined to employees:
 * ``average_monthly_salary_amount`` and ``total_monthly_salary_amount``: the
   mean and sum of the employee's monthly salary over the joined *shift rows*,
   so a salary counts once per shift (this is a row-weighted figure, not an
-  hourly wage);
+  hourly wage); a total beyond 64 bits is NULL, and the mean stays right;
 * ``salary_per_hour_amount``: total salary / hours, NULL at zero hours;
 * distinct employees, distinct employees in their joining month and distinct
   employees in their resignation month.
@@ -84,7 +84,7 @@ def _measure_rows(joined: DataFrame) -> DataFrame:
         "branch_id",
         "employee_id",
         "seconds",
-        (salary * F.col("shifts")).alias("salary_total"),
+        (salary.cast("decimal(19,0)") * F.col("shifts").cast("decimal(12,0)")).alias("salary_total"),
         F.when(salary.isNotNull(), F.col("shifts")).alias("salaried_shifts"),
         id_if_same_month("employee_id", "employee_join_date", "month").alias("recruited"),
         id_if_same_month("employee_id", "employee_resignation_date", "month").alias("resigned"),
@@ -200,7 +200,7 @@ def _finish(grouped: DataFrame) -> DataFrame:
         F.try_divide(F.col("salary_total").cast("double"), F.col("salaried_shifts")).alias(
             "average_monthly_salary_amount"
         ),
-        F.col("salary_total").cast("long").alias("total_monthly_salary_amount"),
+        F.col("salary_total").try_cast("long").alias("total_monthly_salary_amount"),
         F.try_divide(F.col("salary_total").cast("double"), F.nullif(hours, F.lit(0))).alias("salary_per_hour_amount"),
         F.col("employees").cast("int").alias("total_employee_count"),
         F.coalesce(F.col("recruited"), F.lit(0)).cast("int").alias("total_recruited_employee_count"),

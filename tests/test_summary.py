@@ -96,3 +96,12 @@ def test_monthly_load_leaves_out_shifts_before_joining(spark):
     assert set(full) == {dt.date(2020, 1, 1), dt.date(2020, 2, 1)}
     assert set(monthly) == {dt.date(2020, 2, 1)}
     assert sm.branch_month(shifts, emp, jan).count() == 0
+
+
+def test_salary_totals_beyond_64_bits_leave_the_average_right(spark):
+    d = dt.date(2020, 1, 6)
+    shifts = spark.createDataFrame([(k, 1, d, *ts(d, 8, 0, 16, 0)) for k in (1, 2)], TS)
+    emp = spark.createDataFrame([(1, 1, 5 * 10**18, dt.date(2019, 1, 1), None)], EMP)
+    row = sm.branch_monthly(shifts, emp).first()
+    assert (row.average_monthly_salary_amount, row.total_monthly_salary_amount) == (5e18, None)
+    assert row.salary_per_hour_amount == 1e19 / 16
