@@ -43,11 +43,11 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cuts out repeated passages, and drops documents of which nothing is left."""
+    """Cuts out repeated passages, and drops documents of which no letter or digit is left."""
     others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
     cut = repeats.remove_repeats(docs.select(own_id().alias("doc_id"), "text", others), REPEATED_WORDS, words=True)
     text = F.when(F.size("spans") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
-    cut = cut.select("others.*", text.alias("text"), "spans").where((F.size("spans") == 0) | F.col("text").rlike(r"\w"))
+    cut = cut.select("others.*", text.alias("text"), "spans").where((F.size("spans") == 0) | F.col("text").rlike(r"[\p{L}\p{N}]"))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

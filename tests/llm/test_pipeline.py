@@ -25,3 +25,11 @@ def test_only_the_document_with_the_item_is_dropped(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.without_benchmark(spark, docs, str(tmp_path)).collect()
     assert {(r.doc_id, r.text) for r in kept} == {rows[1], rows[3]}
+
+
+def test_the_rest_of_a_text_in_any_script_stays(spark):
+    shared = words("x", 60)
+    texts = [f"Начало {shared} конец", f"Αρχή {shared}", f"({shared})"]
+    docs = spark.createDataFrame([(k, t, len(t)) for k, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.without_repeats(spark, docs, "").orderBy("doc_id").collect()
+    assert [(r.doc_id, r.text, r.n_chars) for r in kept] == [(0, "Начало  конец", 13), (1, "Αρχή ", 5)]
