@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shiftbook.llm.storage import stored
 from shiftbook.llm.text_arrays import lower_words, mixed, slices
@@ -18,6 +19,10 @@ SIMILARITY = 0.8
 #: 40 % of a walk, all samples miss with a chance of (1 - 0.6 ** 3) ** 36,
 #: less than 0.001, which leaves room for walks that go apart.
 WALKS, SAMPLES, SAMPLED_WORDS = 6, 6, 3
+#: Walks go apart the more, the longer they are. So items of more words are
+#: looked for by parts of equal length, one of which has no more than its share
+#: of the edits.
+PART_WORDS = 60
 #: Bits of a place in the filter of word pairs and triples, whose size doesn't
 #: grow with the items. Each place has one bit for each group of items that has
 #: the pair; items of one window size make up four groups.
@@ -94,22 +99,31 @@ def sample_keys(windows: np.ndarray) -> np.ndarray:
 
 
 def describe_items(items: DataFrame) -> DataFrame:
-    """Words, window size, filter places, group and keys of each item that has words."""
+    """Each part of each item that has words: its words, window size, filter places, group and keys.
+
+    ``at`` is where the part begins in the item, ``total`` the item's number
+    of words. The first part of several also has the ``whole`` item.
+    """
 
     def describe(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
             rows = []
             hashes, offsets = lower_words(pa.array(frame["text"], pa.string()))
             for item, begin, end in zip(frame["item_id"], offsets[:-1], offsets[1:], strict=True):
-                if begin < end:
-                    own, size = hashes[begin:end], window_size(int(end - begin))
+                total = int(end - begin)
+                parts = -(-total // PART_WORDS)
+                for part in range(parts):
+                    at = total * part // parts
+                    own = hashes[begin + at : begin + total * (part + 1) // parts]
+                    size = window_size(len(own))
                     keys = sample_keys(own[None, :size])[0]
                     places = np.concatenate([filter_places(own, n) for n in GRAMS])
                     group = np.uint64(1 << (first_group(size) + int(own.sum(dtype=np.uint64)) % GROUPS)).view(np.int64)
-                    rows.append((item, own.tobytes(), size, places, group, keys))
-            yield pd.DataFrame(rows, columns=["item_id", "item", "size", "places", "group", "keys"])
+                    whole = hashes[begin:end].tobytes() if parts > 1 and not part else None
+                    rows.append((item, at, total, own.tobytes(), whole, size, places, group, keys))
+            yield pd.DataFrame(rows, columns=["item_id", "at", "total", "item", "whole", "size", "places", "group", "keys"])
 
-    schema = "item_id long, item binary, size int, places array<long>, `group` long, keys array<long>"
+    schema = "item_id long, at int, total int, item binary, whole binary, size int, places array<long>, `group` long, keys array<long>"
     return items.select("item_id", "text").mapInPandas(describe, schema)
 
 
@@ -192,6 +206,48 @@ def fewest_edits(items: list[np.ndarray], texts: list[np.ndarray]) -> np.ndarray
     return best
 
 
+def nearly_held(candidates: DataFrame, similarity: float) -> DataFrame:
+    """The rows whose ``words`` hold their ``item`` within the allowed edits; these columns become the edits."""
+    others = [name for name in candidates.columns if name not in ("item", "words")]
+    schema = StructType([candidates.schema[name] for name in others])
+
+    def verify(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            step = max(1, min(2000, 3_200_000 // int(batch["words"].map(len).max()))) if len(batch) else 1
+            for at in range(0, len(batch), step):
+                frame = batch.iloc[at : at + step]
+                own = [np.frombuffer(raw, np.uint64) for raw in frame["item"]]
+                edits = fewest_edits(own, [np.frombuffer(raw, np.uint64) for raw in frame["words"]])
+                lengths = np.array([len(item) for item in own])
+                near = edits <= lengths * (1 - similarity) + 1e-9
+                found = frame[others].assign(edits=edits, similarity=1 - edits / lengths)
+                yield found[near]
+
+    return candidates.mapInPandas(verify, schema.add("edits", "long").add("similarity", "double"))
+
+
+def surroundings(docs: DataFrame, parts: DataFrame, similarity: float) -> DataFrame:
+    """The ``words`` of each document in which an item may lie that has a part there.
+
+    ``parts`` found in about the same place of an item and a document share
+    one row. The item begins within the allowed edits of where the part says,
+    and the part within PART_WORDS and the allowed edits of its window.
+    """
+    edits = F.floor(F.col("total") * (1 - similarity) + 1e-9)
+    first = F.floor((F.col("begin") - F.col("at")) / (edits + 1)) * (edits + 1) - 2 * edits - PART_WORDS
+    spots = parts.select("doc_id", "item_id", first.alias("first"), (first + F.col("total") + 5 * edits + 1 + 2 * PART_WORDS).alias("last"))
+    spots = spots.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "first", "last")).alias("spots"))
+
+    def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in batches:
+            for doc_id, text, own in frame.itertuples(index=False):
+                hashes, _ = lower_words(pa.array([text], pa.string()))
+                rows = [(doc_id, s["item_id"], hashes[max(0, s["first"]) : max(0, s["last"])].tobytes()) for s in own]
+                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "words"])
+
+    return docs.select("doc_id", "text").join(spots, "doc_id").mapInPandas(cut, "doc_id long, item_id long, words binary")
+
+
 def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Pairs of a document and an item that it holds, whole or nearly.
 
@@ -205,29 +261,25 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
 
     Windows of about an item's size are embedded by random walks that turn
     edits into differing places. Windows and items that agree on a sample of
-    places are then compared exactly.
+    places are then compared exactly. Long items are looked for by their
+    parts, and compared as a whole where one of these is found.
     """
     described = stored(describe_items(items))
     places = described.select(F.explode("places").alias("place"), "group")
     filled = places.groupBy("place").agg(F.bit_or("group").alias("groups")).toPandas()
-    sizes = sorted(row["size"] for row in described.select("size").distinct().collect())
-    windows = stored(promising_windows(docs, sizes, filled, similarity))
-    window = ["doc_id", "begin", "size"]
+    longest = {row["size"]: row["total"] for row in described.groupBy("size").agg(F.max("total").alias("total")).collect()}
+    windows = stored(promising_windows(docs, sorted(longest), filled, similarity))
+    window, part = ["doc_id", "begin", "size"], ["item_id", "at"]
     window_keys = windows.select(*window, F.explode("keys").alias("key"))
-    item_keys = stored(described.select("item_id", F.explode("keys").alias("key")).distinct())
-    met = window_keys.join(item_keys, "key").select(*window, "item_id").distinct()
-    candidates = met.join(windows.select(*window, "words"), window).join(described.select("item_id", "item"), "item_id")
-
-    def verify(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 2000):
-                frame = batch.iloc[at : at + 2000]
-                own = [np.frombuffer(raw, np.uint64) for raw in frame["item"]]
-                edits = fewest_edits(own, [np.frombuffer(raw, np.uint64) for raw in frame["words"]])
-                lengths = np.array([len(item) for item in own])
-                near = edits <= lengths * (1 - similarity) + 1e-9
-                found = frame[["doc_id", "item_id"]].assign(edits=edits, similarity=1 - edits / lengths)
-                yield found[near]
-
-    found = candidates.mapInPandas(verify, "doc_id long, item_id long, edits long, similarity double")
+    item_keys = stored(described.select(*part, F.explode("keys").alias("key")).distinct())
+    met = window_keys.join(item_keys, "key").select(*window, *part).distinct()
+    candidates = met.join(windows.select(*window, "words"), window).join(described.select(*part, "total", "item"), part)
+    found = nearly_held(candidates, similarity)
+    pair = ["doc_id", "item_id", "edits", "similarity"]
+    if max(longest.values(), default=0) > PART_WORDS:
+        found = stored(found)
+        around = surroundings(docs, found.where(F.col("total") > PART_WORDS), similarity)
+        wholes = described.where("whole IS NOT NULL").select("item_id", F.col("whole").alias("item"))
+        whole = nearly_held(around.join(wholes, "item_id"), similarity)
+        found = found.where(F.col("total") <= PART_WORDS).select(pair).unionByName(whole.select(pair))
     return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"), F.max("similarity").alias("similarity"))

@@ -157,6 +157,22 @@ def test_edited_items_are_found_and_others_are_not(spark):
     assert all(r.similarity >= 0.8 for r in found)
 
 
+def test_long_items_are_found_with_a_fifth_of_their_words_edited(spark):
+    items = [sentence(n) for n in (61, 150, 300, 600)]
+    texts, expected = [], set()
+    for k in range(60):
+        words = items[k % 4].split()
+        for spot in sorted(RANDOM.choice(len(words), len(words) // 5, replace=False), reverse=True):
+            words[spot : spot + 1] = [[], ["changed"], [words[spot], "added"]][RANDOM.integers(3)]
+        texts.append(f"{sentence(k)} {' '.join(words)} {sentence(k)}")
+        expected.add((k, k % 4))
+    texts += [" ".join(item.split()[: len(item.split()) * 3 // 4]) for item in items]  # too little of each
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontaminate.find_items(documents(spark, texts), table).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected
+    assert all(0.8 <= r.similarity < 1 for r in found)
+
+
 def test_archives_survive_damage(spark, tmp_path):
     import gzip
 
