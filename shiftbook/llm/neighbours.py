@@ -11,9 +11,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftbook.llm.storage import stored
+
 TREES = 8
 #: Vectors in a leaf, as far as the sample allows.
 LEAF_ROWS = 3000
+#: Queries that are compared with a leaf at once.
+LEAF_QUERIES = 4000
 #: Numbers in the sample that the trees are fitted on; a leaf has at least
 #: SAMPLE_LEAF rows of it.
 SAMPLE_VALUES = 6_400_000
@@ -42,7 +46,7 @@ class Tree:
 
 
 def fit_tree(sample: np.ndarray, leaf_rows: int, random: np.random.Generator) -> Tree:
-    """Halves ``sample`` again and again, across the line between two of its rows."""
+    """Halves ``sample``, whose rows differ, again and again, across the line between two of them."""
     normals, offsets, children, leaves = [], [], [], 0
     waiting = [(np.arange(len(sample)), None)]
     while waiting:
@@ -55,13 +59,15 @@ def fit_tree(sample: np.ndarray, leaf_rows: int, random: np.random.Generator) ->
             normal /= np.linalg.norm(normal) or 1.0
             along = sample[rows] @ normal
             own, middle = len(offsets), np.median(along)
+            if middle == along.max():  # half of the rows lie there, and the others below
+                middle = along[along < middle].max(initial=-np.inf)
             normals.append(normal)
             offsets.append(middle)
             children.append([0, 0])
             over = along > middle
-            if over.any():
+            if not over.all():
                 waiting += [(rows[~over], (own, 0)), (rows[over], (own, 1))]
-            else:  # equal rows can't be told apart
+            else:  # rounding leaves no difference
                 children[own] = [-1 - leaves, -1 - leaves]
                 leaves += 1
         if parent:
@@ -136,11 +142,10 @@ def _best_in_leaf(k: int, width: int):
         for at in range(0, len(q) if len(x) else 0, step):
             part, part_ids = q[at : at + step], own[at : at + step]
             rough = part @ x.T
-            rough[part_ids[:, None] == ids[None, :]] = -np.inf
             keep = min(k, len(x))
             least = np.partition(rough, len(x) - keep, axis=1)[:, len(x) - keep]
-            slack = 1e-9 * np.abs(rough[np.isfinite(rough)]).max(initial=1)
-            row, col = np.nonzero((rough >= least[:, None] - slack) & np.isfinite(rough))
+            slack = 1e-9 * np.abs(rough).max(initial=1)
+            row, col = np.nonzero(rough >= least[:, None] - slack)
             exact = np.einsum("nd,nd->n", part[row], x[col])  # alike for equal vectors, unlike a matrix product
             order = np.lexsort((ids[col], -exact, row))
             row, col, exact = row[order], col[order], exact[order]
@@ -165,20 +170,24 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, target: float = T
     put into a leaf of each. How many leaves a query visits is measured on the
     sample, so that it meets ``target`` of the true neighbours there. Of equal
     vectors, only the ``k + 1`` smallest ids can be among a query's nearest, so
-    the leaves hold no more of them.
+    the leaves hold no more of them, and the trees are fitted on one of each.
+    Equal queries are searched for once, and leaves that many queries visit
+    are compared with them in blocks.
     """
     spark = vectors.sparkSession
     good = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector")).where(usable(F.col("vector")))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     sizes = good.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("n"), F.max(norm).alias("norm"))
     most = sizes.orderBy(F.desc("n"), "width").first()
-    width, count, longest = (most["width"], most["n"], most["norm"]) if most else (1, 1, 1.0)
+    width, longest = (most["width"], most["norm"]) if most else (1, 1.0)
     good = good.where(F.size("vector") == width)
     equal = Window.partitionBy("vector").orderBy("vec_id")
-    rows = good.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k + 1).drop("copy")
+    rows = stored(good.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k + 1))
+    different = rows.where("copy = 1").select("vec_id", "vector")
+    count = max(1, different.count())
 
     size = SAMPLE_VALUES // width
-    taken = good.where(F.pmod(F.xxhash64("vec_id"), F.lit(count)) < size).toPandas().sort_values("vec_id")
+    taken = different.where(F.pmod(F.xxhash64("vec_id"), F.lit(count)) < size).toPandas().sort_values("vec_id")
     plain = _matrix(taken["vector"], width)
     sample = _lifted(plain, longest)
     random = np.random.default_rng(0)
@@ -199,15 +208,26 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, target: float = T
         for frame in batches:
             if len(frame):
                 lifted = np.column_stack([_matrix(frame["vector"], width), np.zeros(len(frame))])
-                visited = frame.assign(visited=list(search_all(shared.value, lifted, visits))).explode("visited")
+                visited = frame[["query_id"]].assign(visited=list(search_all(shared.value, lifted, visits))).explode("visited")
                 visited["tree"], visited["leaf"] = zip(*visited.pop("visited"), strict=True)
                 yield visited
 
-    placed = rows.mapInPandas(place, "vec_id long, vector array<double>, tree int, leaf int")
-    queries = good.where(is_query).withColumnRenamed("vec_id", "query_id")
-    routed = queries.mapInPandas(route, "query_id long, vector array<double>, tree int, leaf int")
-    found = routed.groupBy("tree", "leaf").cogroup(placed.groupBy("tree", "leaf"))
-    found = found.applyInPandas(_best_in_leaf(k, width), "query_id long, vec_id long, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(best))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    asking = good.where(is_query).withColumnRenamed("vec_id", "own_id")
+    queries = stored(asking.groupBy("vector").agg(F.min("own_id").alias("query_id")))
+    routed = stored(queries.mapInPandas(route, "query_id long, tree int, leaf int"))
+    leaf, block = ["tree", "leaf"], ["tree", "leaf", "block"]
+    visited = routed.groupBy(leaf).agg(F.ceil(F.count("*") / LEAF_QUERIES).cast("int").alias("blocks"))
+    routed = routed.join(visited, leaf).withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks").cast("int"))
+    routed = routed.join(queries, "query_id").select("query_id", "vector", *block)
+    placed = rows.select("vec_id", "vector").mapInPandas(place, "vec_id long, vector array<double>, tree int, leaf int")
+    placed = placed.join(visited, leaf).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    found = routed.groupBy(block).cogroup(placed.groupBy(block))
+    found = found.applyInPandas(_best_in_leaf(k + 1, width), "query_id long, vec_id long, score double")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    order = F.struct((-F.col("score")).alias("far"), "vec_id", "score")
+    best = found.groupBy("query_id").agg(F.slice(F.sort_array(F.collect_list(order)), 1, k + 1).alias("best"))
+
+    each = asking.join(queries, "vector").select("own_id", "query_id").join(best, "query_id")
+    others = F.slice(F.filter("best", lambda x: x["vec_id"] != F.col("own_id")), 1, k)
+    ranked = each.select(F.col("own_id").alias("query_id"), F.posexplode(others).alias("place", "other"))
+    return ranked.select("query_id", (F.col("place") + 1).alias("rank"), "other.vec_id", "other.score")

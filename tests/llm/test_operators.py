@@ -74,6 +74,32 @@ def test_neighbours_reach_high_recall_and_skip_unusable_vectors(spark):
     assert neighbours.nearest(rows.limit(0), F.lit(True)).count() == 0
 
 
+def test_equal_vectors_are_spread_and_all_find_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF_ROWS", 100)
+    monkeypatch.setattr(neighbours, "LEAF_QUERIES", 7)
+    most, fit = [], neighbours.fit_tree
+
+    def fit_and_count(sample, leaf_rows, random):
+        tree = fit(sample, leaf_rows, random)
+        most.append(np.bincount(tree.leaf_of(sample)).max() / len(sample))
+        return tree
+
+    monkeypatch.setattr(neighbours, "fit_tree", fit_and_count)
+    vectors = RANDOM.normal(size=(900, 8)).astype(np.float32)
+    vectors[300:700] = vectors[300]
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(rows, F.col("vec_id") % 5 == 0, k=4, target=1.0).collect()
+    assert len(most) == neighbours.TREES and max(most) < 0.3
+    assert len(found) == 180 * 4 and len({(r.query_id, r["rank"]) for r in found}) == 180 * 4
+    exact, hits = vectors.astype(float), 0
+    for query in range(0, 900, 5):
+        scores = np.einsum("nd,d->n", exact, exact[query]).round(9)
+        true = sorted((k for k in range(900) if k != query), key=lambda k: (-scores[k], k))[:4]
+        own = [r.vec_id for r in sorted((r for r in found if r.query_id == query), key=lambda r: r["rank"])]
+        hits += len(set(own) & set(true))
+    assert hits >= 0.95 * 180 * 4
+
+
 def test_language_of_unseen_texts(spark):
     syllables = {"aa": ["ban", "dor", "kil"], "bb": ["sche", "pfu", "grö"]}
     made = [(k, " ".join("".join(RANDOM.choice(syllables[lang], 3)) for _ in range(30)), lang) for k in range(200) for lang in ("aa", "bb")]
