@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,9 +10,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK = 1 << 19
-#: ASCII letters in lower case and digits make words, and so does every byte
-#: of a character beyond ASCII.
-IN_WORD = np.array([b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 for b in range(256)])
+#: What a character is to words: between them, a part of one, or one of its own.
+BETWEEN, PART, ALONE = 0, 1, 2
+#: How the names of characters begin in scripts that put no spaces between words.
+UNSPACED = ("CJK ", "IDEOGRAPHIC ", "HIRAGANA ", "KATAKANA", "HALFWIDTH KATAKANA", "BOPOMOFO ", "YI ")
+UNSPACED += ("THAI ", "LAO ", "KHMER ", "MYANMAR ", "TAI ", "NEW TAI ", "AHOM ")
+
+
+def _kinds_of_characters() -> np.ndarray:
+    """The kind of each character: letters, marks, digits and the joiners inside words make words."""
+    kinds = np.full(0x110000, PART, np.uint8)
+    kinds[0x20000:0x40000] = ALONE  # nothing but ideographs
+    for code, character in enumerate(map(chr, range(0x20000))):
+        if unicodedata.category(character)[0] in "ZPS" or unicodedata.category(character) in ("Cc", "Cf"):
+            kinds[code] = BETWEEN
+        elif unicodedata.name(character, "").startswith(UNSPACED):
+            kinds[code] = ALONE
+    kinds[[0x200C, 0x200D]] = PART
+    return kinds
+
+
+KINDS = _kinds_of_characters()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,12 +93,35 @@ class RunHashes:
 BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
-def find_words(flat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Begin, end and hash of each word in lower-cased bytes with blanks between texts."""
-    inside = np.zeros(len(flat) + 2, np.int8)
-    inside[1:-1] = IN_WORD[flat]
-    edges = np.diff(inside)
+def word_edges(flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words begin and end in whole UTF-8 characters."""
+    kinds = np.zeros(len(flat) + 2, np.uint8)
+    kinds[1:-1] = KINDS[flat]
+    lead = np.flatnonzero(flat >= 0xC0)
+    size = 2 + (flat[lead] >= 0xE0) + (flat[lead] >= 0xF0)
+    code = flat[lead] & (0x7F >> size)
+    for k in range(1, 4):
+        more = size > k
+        code[more] = code[more] << 6 | flat[lead[more] + k] & 0x3F
+    own = KINDS[code]
+    for k in range(4):
+        kinds[1 + lead[size > k] + k] = own[size > k]
+    edges = np.diff((kinds > 0).view(np.int8))
     begin, end = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    if (alone := own == ALONE).any():
+        cuts = np.unique(np.concatenate([lead[alone], (lead + size)[alone]]))
+        cuts = cuts[(kinds[cuts] > 0) & (kinds[cuts + 1] > 0)]
+        begin, end = np.sort(np.concatenate([begin, cuts])), np.sort(np.concatenate([end, cuts]))
+    return begin, end
+
+
+def find_words(flat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin, end and hash of each word in lower-cased bytes with blanks between texts.
+
+    Words end at spaces, punctuation and symbols. In scripts without spaces,
+    each character is a word.
+    """
+    begin, end = word_edges(flat)
     hashes = np.empty(len(begin), np.uint64)
     first = 0
     while first < len(begin):  # a block at a time, as its powers are kept

@@ -7,10 +7,11 @@ import unicodedata
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shiftbook.llm import chat, decontaminate, language, neighbours, ngram_join, packing, repeats, token_counts, url_rules, warc
+from shiftbook.llm import chat, decontaminate, language, neighbours, ngram_join, packing, repeats, text_arrays, token_counts, url_rules, warc
 
 RANDOM = np.random.default_rng(3)
 WORDS = ["".join(RANDOM.choice(list("abcdefgé"), 4)) for _ in range(400)]
@@ -237,6 +238,25 @@ def test_similar_documents_and_links_equal_brute_force(spark):
     assert {found[k].class_id for k in range(3 + len(near))} == {0} and found[len(texts) - 1].class_id == len(texts) - 1
 
 
+def test_words_of_texts_in_any_script():
+    def words(text):
+        return text_arrays.lower_words(pa.array([text]))[0].tolist()
+
+    assert words("don’t — “stop”\u00a0now…") == words("don't - 'stop' now.")
+    assert words("中文,日本語です。x1 한국어") == words("中 文 日 本 語 で す x1 한국어")
+    assert len(words("می\u200cخواهم हिन्दी école")) == 3
+
+
+def test_texts_without_spaces_are_compared_by_characters(spark):
+    base = "".join(map(chr, RANDOM.integers(0x4E00, 0x9FFF, 200)))
+    other = "".join(map(chr, RANDOM.integers(0x4E00, 0x9FFF, 200)))
+    docs = documents(spark, [base, f"{base[:150]}新{base[151:]}", other])
+    found = {r.doc_id: r.class_id for r in ngram_join.join_similar(docs).collect()}
+    assert found == {0: 0, 1: 0, 2: 2}
+    item = spark.createDataFrame([(5, base[40:70])], "item_id long, text string")
+    assert {r.doc_id for r in decontaminate.find_items(docs, item).collect()} == {0, 1}
+
+
 def test_url_rules_equal_a_plain_search(spark):
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block"), ("b.example.org", "", "block")]
     hosts = ["example.org", "m.example.org", "b.example.org", "xexample.org", "a.com", "com", "net", "ORG"]
