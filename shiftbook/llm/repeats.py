@@ -53,7 +53,7 @@ class Anchors:
 
     A window of ``length`` tokens is led by the suffix with the smallest hash
     among its first ``length // 3``. Equal windows are led from the same
-    place, wherever they stand, so only leading suffixes need sorting.
+    place, wherever they stand, so only leading suffixes need comparing.
     """
 
     def __init__(self, length: int):
@@ -188,11 +188,11 @@ def remove_repeats(docs: DataFrame, length: int, words: bool = False) -> DataFra
     with the new names are replaced. A null text is empty. Equal rows count as
     repeats of each other.
 
-    Suffixes are sorted from their most significant digit on, and no further
-    than ``length`` tokens. The first digit is the hash of two thirds of that;
-    suffixes alone in their group leave. Runs of windows whose whole hashes
-    agree are repeated throughout. Only where a group holds different runs, at
-    the ends of passages, are runs split and sorted by a longer digit, until
+    Suffixes are grouped by hashes, not sorted, as only equal ones matter. The
+    first hash, the digit, covers two thirds of ``length`` tokens; suffixes
+    alone in their group leave. Runs of windows whose whole hashes agree are
+    repeated throughout. Only where a group holds different runs, at the ends
+    of passages, are runs split and grouped by the hash of more tokens, until
     each window is judged by itself.
     """
     kept_columns = [c for c in docs.columns if c not in ("kept", "spans")]
