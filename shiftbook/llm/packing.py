@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-import os
-import re
-import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -15,108 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.llm.storage import stored
+from shiftbook.llm.word_tokens import encoded_documents
 
 SEQUENCE_TOKENS = 4096
 #: Pieces that one task packs. The space lost at the end of a task is a few
 #: sequences, so larger groups waste less and smaller ones spread wider.
 PIECES_PER_GROUP = 50_000
-#: Word encodings that a task remembers before it starts afresh.
-CACHED_WORDS = 400_000
-
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 PLACES = "piece_id long, sequence_id long, offset long"
 
 
-def _characters(kind: str) -> str:
-    """Characters of one general category that the quick way may meet."""
-    return "".join(re.escape(c) for c in map(chr, QUICK) if unicodedata.category(c)[0] == kind)
-
-
-#: Latin letters, punctuation and currency signs. Each of them stays as it is
-#: when composed (NFC) and has one lower-case character, so a text of these
-#: alone can be cut into words before the tokenizer sees it.
-QUICK = [*range(0x130), *range(0x131, 0x300), *range(0x2010, 0x2028), *range(0x2030, 0x205F), *range(0x20A0, 0x20C0)]
-BEYOND = re.compile("[^" + "".join(re.escape(chr(c)) for c in QUICK) + "]")
-LETTERS, NUMBERS = _characters("L"), _characters("N")
-BLANK = "\t-\r \x85\xa0"
-#: The words of a lower-cased text as the tokenizer's own pattern cuts them.
-WORD = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^{BLANK}{LETTERS}{NUMBERS}]+")
-
-
-def is_quick(text: str) -> bool:
-    if "<|" in text:  # may spell a special token
-        return False
-    try:
-        text.encode("latin-1")
-        return True
-    except UnicodeEncodeError:
-        return not BEYOND.search(text)
-
-
-class WordEncoder:
-    """Token ids of whole texts by a byte-pair tokenizer that marks word ends.
-
-    Such a tokenizer encodes each word by itself, so words are remembered.
-    Texts with characters outside ``QUICK`` go through the tokenizer whole.
-    """
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer, pre_tokenizers
-
-        self.whole = Tokenizer.from_str(definition)
-        self.words = Tokenizer(self.whole.model)
-        self.words.pre_tokenizer = pre_tokenizers.Sequence(
-            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
-        )
-        vocabulary = self.whole.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.forget()
-
-    def forget(self) -> None:
-        self.runs: dict[str, bytes] = {"": b""}  # by run of non-blank characters
-        self.known: dict[str, bytes] = {}  # by word
-
-    def _learn_words(self, words: list[str]) -> None:
-        for at in range(0, len(words), 1000):
-            ids = np.array(self.words.encode(" ".join(words[at : at + 1000])).ids, "<u4")
-            ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
-            raw, begin = ids.tobytes(), 0
-            for word, end in zip(words[at : at + 1000], ends.tolist(), strict=True):
-                self.known[word] = raw[begin:end]
-                begin = end
-
-    def _learn_runs(self, runs: set[str]) -> None:
-        cut = [WORD.findall(run) for run in runs]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        self._learn_words(sorted(set().union(*cut).difference(self.known)))
-        for run, words in zip(runs, cut, strict=True):
-            self.runs[run] = b"".join(map(self.known.__getitem__, words))
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text; a null text has none."""
-        texts = [text or "" for text in texts]
-        cut = [t.lower().replace("\n", " ").split(" ") if is_quick(t) else None for t in texts]
-        runs = set().union(*(c for c in cut if c))
-        if len(self.runs) > CACHED_WORDS:
-            self.runs = {"": b""}
-        if new := runs.difference(self.runs):
-            self._learn_runs(new)
-        return [
-            np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-            if own is None
-            else b"".join(map(self.runs.__getitem__, own))
-            for text, own in zip(texts, cut, strict=True)
-        ]
-
-
-@functools.lru_cache(maxsize=1)
-def word_encoder(definition: str) -> WordEncoder:
-    """One encoder for all tasks of a Python worker, as it takes long to make."""
-    return WordEncoder(definition)
-
-
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Each document's token ids and ``end_id``, cut where longer than ``size``.
 
@@ -126,26 +30,18 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1, size:
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = word_encoder(definition.value)
-        for batch in batches:
-            doc_ids = batch.column("doc_id").to_pylist()
-            for at in range(0, len(doc_ids), 512):
-                rows = []
-                texts = batch.column("text").slice(at, 512).to_pylist()
-                for doc_id, ids in zip(doc_ids[at : at + 512], encoder.encode(texts), strict=True):
-                    ids += end
-                    for piece, begin in enumerate(range(0, len(ids), 4 * size)):
-                        part = ids[begin : begin + 4 * size]
-                        rows.append((doc_id, piece, begin // 4, len(part) // 4, part))
-                columns = zip(*rows, strict=True)
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-                arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "piece", "start", "length", "ids"])
-        encoder.forget()  # the worker goes on to other work
+        for documents in encoded_documents(batches, definition.value, end_id):
+            rows = []
+            for doc_id, ids in documents:
+                for piece, begin in enumerate(range(0, len(ids), 4 * size)):
+                    part = ids[begin : begin + 4 * size]
+                    rows.append((doc_id, piece, begin // 4, len(part) // 4, part))
+            columns = zip(*rows, strict=True)
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+            arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
 

@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook.llm import (
+    concatenation,
     decontaminate,
     language,
+    lexical_search,
     neighbours,
     ngram_join,
     packing,
     repeats,
+    resampling,
     token_counts,
     url_rules,
     warc,
@@ -109,3 +112,21 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which benchmark items each document holds, whole or nearly."""
     return decontaminate.find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item's words best."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def concatenated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies when all are one stream of tokens."""
+    docs = read_table(spark, folder, "documents")
+    pieces = concatenation.concatenate_documents(docs, tokenizer_path("word_bpe_49k.json"))
+    columns = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"]
+    return pieces.select(*columns)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weights of all documents by likeness to the benchmark, and the tenth drawn by them."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
