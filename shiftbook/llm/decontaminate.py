@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shiftbook.llm.storage import stored
+from shiftbook.llm.storage import keeps_only_result, stored
 from shiftbook.llm.text_arrays import lower_words, mixed, slices
 
 SIMILARITY = 0.8
@@ -248,6 +248,7 @@ def surroundings(docs: DataFrame, parts: DataFrame, similarity: float) -> DataFr
     return docs.select("doc_id", "text").join(spots, "doc_id").mapInPandas(cut, "doc_id long, item_id long, words binary")
 
 
+@keeps_only_result
 def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Pairs of a document and an item that it holds, whole or nearly.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.llm.components import connected
-from shiftbook.llm.storage import stored
+from shiftbook.llm.storage import keeps_only_result, stored
 from shiftbook.llm.text_arrays import RunHashes, lower_words, slices
 
 WORDS, SIMILARITY = 5, 0.8
@@ -138,6 +138,7 @@ def _links_in_cell(rows: list[tuple], similarity: float) -> list[tuple[int, int,
     return [(int(ids[k]), int(copies[linked[k]].sum()), int(root[k])) for k in np.flatnonzero(linked.any(axis=1))]
 
 
+@keeps_only_result
 def join_similar(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """Each document's class and number of links to similar documents.
 

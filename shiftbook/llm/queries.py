@@ -99,6 +99,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        # Cuts may fall inside a character; what is left of it is replaced.
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftbook.llm.storage import stored
+from shiftbook.llm.storage import keeps_only_result, stored
 from shiftbook.llm.text_arrays import BLOCK, BYTE_VALUES, RunHashes, find_words, flat_bytes, slices
 
 #: Two hashes together tell passages apart.
@@ -197,17 +197,23 @@ def remove_repeats(docs: DataFrame, length: int, words: bool = False) -> DataFra
     """
     kept_columns = [c for c in docs.columns if c not in ("kept", "spans")]
     texts = docs.select(*kept_columns, F.xxhash64("text").alias("text_hash"))
-    repeated, unclear = _sort_out(find_anchors(texts.select(*KEY, "text"), length, words), length)
+    found = repeated_runs(texts.select(*KEY, "text"), length, words)
+    cut = _cutter(words)("text", "found")
+    result = texts.join(found, KEY, "left").select(*kept_columns, cut.alias("cut"))
+    return result.select(*kept_columns, "cut.kept", "cut.spans")
+
+
+@keeps_only_result
+def repeated_runs(texts: DataFrame, length: int, words: bool) -> DataFrame:
+    """The runs of tokens to cut out of each text, where there are any."""
+    repeated, unclear = _sort_out(find_anchors(texts, length, words), length)
     concerned = texts
     for size in PARTS:
         runs = unclear.groupBy(*KEY).agg(F.collect_list(F.struct("first", "more", "lead")).alias("runs"))
         concerned = stored(concerned.select(*KEY, "text").join(runs, KEY))
         more, unclear = _sort_out(split_runs(concerned, length, words, size), length)
         repeated = repeated.unionByName(more)
-    found = repeated.groupBy(*KEY).agg(F.collect_list(F.struct("first", "end")).alias("found"))
-    cut = _cutter(words)("text", "found")
-    result = texts.join(found, KEY, "left").select(*kept_columns, cut.alias("cut"))
-    return result.select(*kept_columns, "cut.kept", "cut.spans")
+    return repeated.groupBy(*KEY).agg(F.collect_list(F.struct("first", "end")).alias("found"))
 
 
 def _sort_out(runs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import unicodedata
+import uuid
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shiftbook.llm import chat, decontaminate, language, neighbours, ngram_join, packing, repeats, text_arrays, token_counts, url_rules, warc
+from shiftbook.llm import chat, decontaminate, language, neighbours, ngram_join, packing, repeats, storage, text_arrays, token_counts, url_rules, warc
 
 RANDOM = np.random.default_rng(3)
 WORDS = ["".join(RANDOM.choice(list("abcdefgé"), 4)) for _ in range(400)]
@@ -270,3 +271,28 @@ def test_url_rules_equal_a_plain_search(spark):
         fitting = [r for r in rules if (host == r[0] or host.endswith("." + r[0])) and path.startswith(r[1])]
         best = max(fitting, key=lambda r: (len(r[0] + r[1]), len(r[0])), default=(None, None, "allow"))
         assert (row.host, row.path, row.rule, row.verdict) == (host, path, best[0] and best[0] + best[1], best[2])
+
+
+def test_only_the_result_of_a_step_stays_stored(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "scratch_folder", lambda _: f"{tmp_path}/{uuid.uuid4().hex}")
+
+    @storage.keeps_only_result
+    def inner(df):
+        return storage.stored(df).where("id > 1")
+
+    @storage.keeps_only_result
+    def outer(df):
+        return inner(df).unionByName(storage.stored(df))
+
+    found = outer(spark.range(4))
+    assert sorted(r.id for r in found.collect()) == [0, 1, 2, 2, 3, 3]
+    assert len(os.listdir(tmp_path)) == 1
+
+    @storage.keeps_only_result
+    def failing(df):
+        storage.stored(df)
+        raise ValueError
+
+    with pytest.raises(ValueError):
+        failing(spark.range(1))
+    assert len(os.listdir(tmp_path)) == 1
