@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftbook.llm.storage import keeps_only_result, stored
-from shiftbook.llm.text_arrays import lower_words, mixed, slices
+from shiftbook.llm.text_arrays import RunHashes, lower_words, mixed, slices
 
 SIMILARITY = 0.8
 #: Walks, samples from each, and words in a sample. Where two texts differ in
@@ -102,7 +102,8 @@ def describe_items(items: DataFrame) -> DataFrame:
     """Each part of each item that has words: its words, window size, filter places, group and keys.
 
     ``at`` is where the part begins in the item, ``total`` the item's number
-    of words. The first part of several also has the ``whole`` item.
+    of words and ``hash`` that of them all. The first part of several also has
+    the ``whole`` item.
     """
 
     def describe(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,10 +121,11 @@ def describe_items(items: DataFrame) -> DataFrame:
                     places = np.concatenate([filter_places(own, n) for n in GRAMS])
                     group = np.uint64(1 << (first_group(size) + int(own.sum(dtype=np.uint64)) % GROUPS)).view(np.int64)
                     whole = hashes[begin:end].tobytes() if parts > 1 and not part else None
-                    rows.append((item, at, total, own.tobytes(), whole, size, places, group, keys))
-            yield pd.DataFrame(rows, columns=["item_id", "at", "total", "item", "whole", "size", "places", "group", "keys"])
+                    full = RunHashes(hashes[begin:end]).of(np.array([0]), np.array([total])).view(np.int64)[0]
+                    rows.append((item, at, total, own.tobytes(), whole, full, size, places, group, keys))
+            yield pd.DataFrame(rows, columns=["item_id", "at", "total", "item", "whole", "hash", "size", "places", "group", "keys"])
 
-    schema = "item_id long, at int, total int, item binary, whole binary, size int, places array<long>, `group` long, keys array<long>"
+    schema = "item_id long, at int, total int, item binary, whole binary, hash long, size int, places array<long>, `group` long, keys array<long>"
     return items.select("item_id", "text").mapInPandas(describe, schema)
 
 
@@ -140,13 +142,14 @@ def promising_windows(docs: DataFrame, sizes: list[int], filled: pd.DataFrame, s
     table[filled["place"].to_numpy(np.int64)] = filled["groups"].to_numpy(np.int64).view(np.uint64)
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
-    beyond = np.zeros(edits_allowed(next_size(max(sizes, default=0)) - 1, similarity), np.uint64)
+    longest_end = edits_allowed(next_size(max(sizes, default=0)) - 1, similarity)
+    beyond = np.zeros(max(longest_end, *GRAMS), np.uint64)
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in slices(batch.column("text")):
                 hashes, offsets = lower_words(texts)
-                if len(hashes) < 2:
+                if not len(hashes):
                     continue
                 text = np.repeat(np.arange(len(texts)), np.diff(offsets))
                 hashes = np.concatenate([hashes, beyond])
@@ -185,6 +188,36 @@ def promising_windows(docs: DataFrame, sizes: list[int], filled: pd.DataFrame, s
     return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, begin int, size int, words binary, keys array<long>")
 
 
+def exact_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs of a document and an item whose ``words`` it holds unchanged.
+
+    Runs of words that can't be an item's are left out by a filter of fixed
+    size; the others are joined by their hash.
+    """
+    place = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
+    filled = np.zeros(1 << FILTER_BITS, bool)
+    filled[items.select(place.alias("place")).distinct().toPandas()["place"].to_numpy(np.int64)] = True
+    lengths = [row["total"] for row in items.select("total").distinct().collect()]
+    shared = docs.sparkSession.sparkContext.broadcast(filled)
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, texts in slices(batch.column("text")):
+                words, offsets = lower_words(texts)
+                text, runs = np.repeat(np.arange(len(texts)), np.diff(offsets)), RunHashes(words)
+                for total in lengths:
+                    begin = np.arange(len(words))
+                    begin = begin[begin + total <= offsets[text + 1]]
+                    found = runs.of(begin, begin + total)
+                    kept = shared.value[(found >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
+                    ids = batch.column("doc_id").take(pa.array(at + text[begin[kept]]))
+                    columns = [ids, pa.array(np.full(len(ids), total, np.int32)), pa.array(found[kept].view(np.int64))]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "total", "hash"])
+
+    runs = docs.select("doc_id", "text").mapInArrow(find, "doc_id long, total int, hash long").distinct()
+    return runs.join(items.select("item_id", "total", "hash").distinct(), ["total", "hash"]).select("doc_id", "item_id")
+
+
 def fewest_edits(items: list[np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
     """For each pair, the word edits between an item and the closest part of a text."""
     width = max(map(len, texts), default=0)
@@ -256,16 +289,19 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
     A document holds an item of n words if some part of it differs from the
     item in at most n * (1 - ``similarity``) inserted, missing or changed
     words, in lower case. Returns ``doc_id``, ``item_id``, ``edits`` and the
-    ``similarity``, one row for each pair. Texts that are null or have fewer
-    than two words hold nothing, items without words are in no document, and
-    items that occur several times are found each time.
+    ``similarity``, one row for each pair. Texts that are null or have no
+    words hold nothing, items without words are in no document, and items
+    that occur several times are found each time.
 
-    Windows of about an item's size are embedded by random walks that turn
+    Items too short for any edit are found by an exact join. For the
+    others, windows of about an item's size are embedded by random walks that turn
     edits into differing places. Windows and items that agree on a sample of
     places are then compared exactly. Long items are looked for by their
     parts, and compared as a whole where one of these is found.
     """
-    described = stored(describe_items(items))
+    everything = stored(describe_items(items))
+    unedited = F.floor(F.col("total") * (1 - similarity) + 1e-9) == 0
+    short, described = everything.where(unedited & (F.col("at") == 0)), everything.where(~unedited)
     places = described.select(F.explode("places").alias("place"), "group")
     filled = places.groupBy("place").agg(F.bit_or("group").alias("groups")).toPandas()
     longest = {row["size"]: row["total"] for row in described.groupBy("size").agg(F.max("total").alias("total")).collect()}
@@ -283,4 +319,7 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
         wholes = described.where("whole IS NOT NULL").select("item_id", F.col("whole").alias("item"))
         whole = nearly_held(around.join(wholes, "item_id"), similarity)
         found = found.where(F.col("total") <= PART_WORDS).select(pair).unionByName(whole.select(pair))
+    if not short.isEmpty():
+        same = exact_items(docs, short).select("doc_id", "item_id", F.lit(0).cast("long").alias("edits"), F.lit(1.0).alias("similarity"))
+        found = found.select(pair).unionByName(same)
     return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"), F.max("similarity").alias("similarity"))

@@ -19,11 +19,10 @@ LENGTHS = (3, 4)
 BUCKET_BITS = 18
 NOWHERE = 1 << BUCKET_BITS  # for byte runs that are no subword
 DIMENSIONS = 16
-#: Training takes about so many documents of each language, and so many
-#: subwords of each, spread evenly over the whole text.
-DOCUMENTS_PER_LANGUAGE = 1500
-SUBWORDS_PER_DOCUMENT = 1024
-EPOCHS, RATE = 4, 0.05
+#: Training takes about so many whole documents of each language.
+DOCUMENTS_PER_LANGUAGE = 600
+#: Few documents are gone through more often, until so many steps are done.
+EPOCHS, LEAST_STEPS, RATE = 4, 12_000, 0.05
 #: Share of right answers on texts kept out of training that may be rejected.
 LOST_SHARE = 0.002
 BLOCK = 1 << 18
@@ -71,16 +70,18 @@ def subword_sums(flat: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> np
     return sums
 
 
-def spread_subwords(text: bytes) -> np.ndarray:
-    """Buckets of SUBWORDS_PER_DOCUMENT subwords, evenly spread over ``text``."""
+def subword_counts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of all subwords of ``text``, and how often each occurs."""
     flat = np.frombuffer(text, np.uint8)
     parts = PARTS_WORDS[flat]
-    found = []
+    counts = np.zeros(NOWHERE + 1, np.int32)
     for length in LENGTHS:
-        at = np.linspace(0, max(0, len(flat) - length), SUBWORDS_PER_DOCUMENT // len(LENGTHS)).astype(int)
-        places = [np.minimum(at + k, len(flat) - 1) for k in range(length)]
-        found.append(buckets([flat[p] for p in places], [parts[p] for p in places]))
-    return np.concatenate(found).astype(np.int32)
+        for begin in range(0, len(flat) - length + 1, BLOCK):
+            end = min(begin + BLOCK, len(flat) - length + 1)
+            views = [slice(begin + k, end + k) for k in range(length)]
+            counts += np.bincount(buckets([flat[v] for v in views], [parts[v] for v in views]), minlength=NOWHERE + 1).astype(np.int32)
+    found = np.flatnonzero(counts[:NOWHERE])
+    return found.astype(np.int32), counts[found]
 
 
 @dataclass
@@ -103,16 +104,17 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=-1, keepdims=True)
 
 
-def _descend(subwords: list[np.ndarray], labels: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _descend(subwords: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Embeddings, weights and bias after stochastic gradient descent."""
     random = np.random.default_rng(0)
     embeddings = random.uniform(-1, 1, (NOWHERE, DIMENSIONS)) / DIMENSIONS
     weights, bias = random.normal(0, 0.1, (DIMENSIONS, classes)), np.zeros(classes)
-    steps = EPOCHS * len(labels)
-    for step, k in enumerate(np.concatenate([random.permutation(len(labels)) for _ in range(EPOCHS)])):
+    epochs = max(EPOCHS, -(-LEAST_STEPS // max(1, len(labels))))
+    steps = epochs * len(labels)
+    for step, k in enumerate(np.concatenate([random.permutation(len(labels)) for _ in range(epochs)])):
         rate = RATE * (1 - step / steps)
         own = embeddings[subwords[k]]
-        mean = own.mean(axis=0)
+        mean = shares[k] @ own
         wrong = softmax(mean @ weights + bias)
         wrong[labels[k]] -= 1
         embeddings[subwords[k]] = own - rate * (weights @ wrong)
@@ -125,8 +127,8 @@ def fit(labelled: DataFrame) -> LanguageModel | None:
     """A model of the languages in ``labelled``; None if no row has text and ``lang``.
 
     Needs ``doc_id``, ``text`` and ``lang``. A bounded random part of the rows
-    is used, see DOCUMENTS_PER_LANGUAGE and SUBWORDS_PER_DOCUMENT. A fifth of
-    it is kept out of training, to set how sure the model may call itself and
+    is used, see DOCUMENTS_PER_LANGUAGE, and their texts whole. A fifth of it
+    is kept out of training, to set how sure the model may call itself and
     below which probability an answer is rejected.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -135,34 +137,34 @@ def fit(labelled: DataFrame) -> LanguageModel | None:
 
     def features(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
-            texts = (f" {text.lower()} ".encode() for text in frame["text"])
-            yield frame[["doc_id", "lang"]].assign(subwords=[spread_subwords(text).tobytes() for text in texts])
+            counts = [subword_counts(f" {text.lower()} ".encode()) for text in frame["text"]]
+            yield frame[["doc_id", "lang"]].assign(subwords=[b.tobytes() for b, _ in counts], times=[n.tobytes() for _, n in counts])
 
-    found = drawn.select("doc_id", "lang", "text").mapInPandas(features, "doc_id long, lang string, subwords binary")
+    found = drawn.select("doc_id", "lang", "text").mapInPandas(features, "doc_id long, lang string, subwords binary, times binary")
     found = found.toPandas().sort_values(["doc_id", "lang"])
+    found = found[found["subwords"].map(len) > 0]
     if not len(found):
         return None
     languages = sorted(found["lang"].unique())
     labels = found["lang"].map({name: k for k, name in enumerate(languages)}).to_numpy()
     subwords = [np.frombuffer(raw, np.int32) for raw in found["subwords"]]
-    subwords = [own[own < NOWHERE] for own in subwords]
-    usable = np.array([len(own) > 0 for own in subwords])
+    times = [np.frombuffer(raw, np.int32) for raw in found["times"]]
     tested = np.arange(len(labels)) % 5 == 4
-    trained = np.flatnonzero(usable & ~tested)
-    embeddings, weights, bias = _descend([subwords[k] for k in trained], labels[trained], len(languages))
+    trained = np.flatnonzero(~tested)
+    shares = [times[k] / times[k].sum() for k in trained]
+    embeddings, weights, bias = _descend([subwords[k] for k in trained], shares, labels[trained], len(languages))
     table = np.ones((NOWHERE + 1, len(languages) + 1), np.float32)
     table[:-1, :-1] = embeddings @ weights
     table[-1] = 0
     model = LanguageModel(languages, table, bias, 1.0, 0.0)
-    _calibrate(model, [subwords[k] for k in np.flatnonzero(usable & tested)], labels[usable & tested])
+    sums = [times[k] @ table[subwords[k]].astype(float) for k in np.flatnonzero(tested)]
+    if sums:
+        _calibrate(model, np.array(sums), labels[tested])
     return model
 
 
-def _calibrate(model: LanguageModel, subwords: list[np.ndarray], labels: np.ndarray) -> None:
+def _calibrate(model: LanguageModel, sums: np.ndarray, labels: np.ndarray) -> None:
     """Sets temperature and threshold by texts that the model hasn't seen."""
-    if not len(labels):
-        return
-    sums = np.array([model.table[own].sum(axis=0, dtype=float) for own in subwords])
     rows = np.arange(len(labels))
 
     def surprise(temperature: float) -> float:

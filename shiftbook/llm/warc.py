@@ -119,10 +119,14 @@ def _plain_record(data: bytes, at: int) -> Record:
     return Record(end + 4, headers, payload, payload_bytes)
 
 
-def _record(data: bytes, at: int) -> Record:
-    """The plain record or gzip member of one record at ``at``."""
+def _records(data: bytes, at: int) -> tuple[int, list[tuple[str | None, Record | None]]]:
+    """The end of the plain record or gzip member at ``at``, and what it holds.
+
+    A member may hold several records, and gaps between them.
+    """
     if data[at : at + 3] != b"\x1f\x8b\x08":
-        return _plain_record(data, at)
+        record = _plain_record(data, at)
+        return record.end, [(None, record)]
     member, parts = zlib.decompressobj(31), []
     while not member.eof:
         if at >= len(data):
@@ -132,8 +136,10 @@ def _record(data: bytes, at: int) -> Record:
         except zlib.error as error:
             raise ValueError("damaged member") from error
         at += GZIP_STEP
-    end = min(at, len(data)) - len(member.unused_data)
-    return _plain_record(b"".join(parts), 0)._replace(end=end)
+    found = [(problem, record) for _, _, problem, record in salvage(b"".join(parts))]
+    if not any(record for _, record in found):
+        raise ValueError(found[0][0] if found else "empty member")
+    return min(at, len(data)) - len(member.unused_data), found
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, Record | None]]:
@@ -141,23 +147,25 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, Record | None]]
 
     After a failed check, the next version line or gzip member that starts a
     valid record is searched for. The bytes up to it are given as a gap, with
-    the check that failed and no record.
+    the check that failed and no record. What a gzip member holds has the
+    member's own offset and length.
     """
     at = PADDING.match(data).end()
     while at < len(data):
-        start, problem, record = at, None, None
-        while record is None and at < len(data):
+        start, problem, found = at, None, []
+        while not found and at < len(data):
             try:
-                record = _record(data, at)
+                end, found = _records(data, at)
             except ValueError as error:
                 problem = problem or str(error)
                 following = START.search(data, at + 1)
                 at = following.start() if following else len(data)
         if problem:
             yield start, at - start, problem, None
-        if record:
-            yield at, record.end - at, None, record
-            at = PADDING.match(data, record.end).end()
+        for inner, record in found:
+            yield at, end - at, inner, record
+        if found:
+            at = PADDING.match(data, end).end()
 
 
 def _row(file: str, offset: int, length: int, problem: str | None, record: Record | None) -> tuple:
