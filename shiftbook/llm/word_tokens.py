@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 import unicodedata
@@ -14,13 +15,13 @@ import pyarrow.compute as pc
 
 from shiftbook.llm.text_arrays import slices
 
-#: Word encodings that a Python worker remembers before it starts afresh,
-#: about 100 MB of them.
-CACHED_WORDS = 500_000
+#: Word encodings that a task remembers, about 60 MB, and how many of them the
+#: worker keeps for its next task.
+CACHED_WORDS, KEPT_WORDS = 300_000, 80_000
 #: Longer texts are encoded in parts of about so many characters.
 PART = 1 << 21
 #: Bytes of text encoded at once.
-TEXT_BLOCK = 1 << 22
+TEXT_BLOCK = 1 << 21
 
 
 def _characters(kind: str) -> str:
@@ -87,13 +88,17 @@ class WordEncoder:
             self.known[word] = raw[begin:end]
             begin = end
 
+    def forget_most(self) -> None:
+        """Keeps the words that were met first, which are the common ones."""
+        self.known = dict(itertools.islice(self.known.items(), KEPT_WORDS))
+
     def _encode_quick(self, texts: list[str]) -> list[bytes]:
         lower = pc.replace_substring_regex(pc.utf8_lower(pa.array(texts, pa.string())), r"[\t-\r\x85\xa0]", " ")
         cut = pc.split_pattern(pc.replace_substring_regex(lower, APART, r" \1 "), " ")
         met = cut.values.dictionary_encode()
         words = met.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_WORDS:
-            self.known = {word: self.known[word] for word in words if word in self.known} | {"": b""}
+            self.forget_most()
         found = list(map(self.known.get, words))
         if new := [word for word, ids in zip(words, found, strict=True) if ids is None]:
             self._learn(new)
@@ -138,3 +143,5 @@ def encoded_documents(batches: Iterable[pa.RecordBatch], definition: str, end_id
         for begin, texts in slices(batch.column("text"), TEXT_BLOCK):
             doc_ids = batch.column("doc_id").slice(begin, len(texts)).to_pylist()
             yield ((doc_id, ids + end) for doc_id, ids in zip(doc_ids, encoder.encode(texts.to_pylist()), strict=True))
+    encoder.forget_most()
+    pa.default_memory_pool().release_unused()
