@@ -71,9 +71,13 @@ def flag_repeated_keys(df: DataFrame, key: str, within: tuple[str, ...] = ()) ->
     """Adds boolean ``_key_repeated``: the key text (NULL equals NULL) occurs
     more than once in ``df`` (within the same ``within`` values)."""
     cols = [*within, key]
-    dups = repeated_keys(df, key, within).select(
-        *[F.col(c).alias(f"_dup_{i}") for i, c in enumerate(cols)], F.lit(True).alias(REPEATED)
-    )
+    return flag_keys(df, repeated_keys(df, key, within), cols)
+
+
+def flag_keys(df: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
+    """Adds boolean ``_key_repeated``: the values of ``cols`` are among the
+    (distinct) rows of ``keys``, NULL equal to NULL."""
+    dups = keys.select(*[F.col(c).alias(f"_dup_{i}") for i, c in enumerate(cols)], F.lit(True).alias(REPEATED))
     cond = df[cols[0]].eqNullSafe(dups["_dup_0"])
     for i, c in enumerate(cols[1:], start=1):
         cond = cond & df[c].eqNullSafe(dups[f"_dup_{i}"])
@@ -114,17 +118,16 @@ def any_of(cols) -> Column:
     return out
 
 
-def classify_by_cast(raw: DataFrame, spec: TableSpec, *, per_slice: bool = False) -> DataFrame:
-    """Raw rows plus ``rejected_reason`` under the cast rules (NULL = kept).
+def classify_by_cast(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """Raw rows plus ``rejected_reason`` under the cast rules (NULL = kept)."""
+    return with_reason(flag_repeated_keys(normalize_raw(raw, spec), spec.key), spec)
 
-    With ``per_slice``, keys are repeated only within the same slice day, as
-    a daily load judges them; several days can then be judged in one pass.
-    """
-    within = (spec.slice_column,) if per_slice else ()
-    df = flag_repeated_keys(normalize_raw(raw, spec), spec.key, within)
+
+def with_reason(flagged: DataFrame, spec: TableSpec) -> DataFrame:
+    """Raw rows with ``rejected_reason``, once it is known whose key is repeated."""
     mismatch = any_of(cast_failure_flags(spec).values())
     reason = F.when(F.col(REPEATED), F.lit(DUPLICATE_KEY)).when(mismatch, F.lit(TYPE_MISMATCH))
-    return df.select(*spec.columns, reason.alias("rejected_reason"))
+    return flagged.select(*spec.columns, reason.alias("rejected_reason"))
 
 
 def quarantine_by_cast(raw: DataFrame, spec: TableSpec) -> DataFrame:

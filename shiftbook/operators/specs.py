@@ -168,4 +168,19 @@ GOLD_SCHEMA = StructType(
     ]
 )
 
+# Branch-months of the summary that differ between two states of it.
+CHANGES_SCHEMA = StructType(
+    [
+        StructField("year", DateType()),
+        StructField("month", DateType()),
+        StructField("branch_id", IntegerType()),
+        StructField("hours_before", LongType()),
+        StructField("hours_after", LongType()),
+        StructField("salary_before", LongType()),
+        StructField("salary_after", LongType()),
+        StructField("employees_before", IntegerType()),
+        StructField("employees_after", IntegerType()),
+    ]
+)
+
 GOLD_COLUMNS = [f.name for f in GOLD_SCHEMA.fields]

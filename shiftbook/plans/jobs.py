@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook.operators import conform as cf
+from shiftbook.operators import payroll
 from shiftbook.operators import quarantine as q
 from shiftbook.operators import reports as rp
 from shiftbook.operators import summary as sm
 from shiftbook.operators.specs import EMPLOYEES, TIMESHEETS
+from shiftbook.plans import deliveries
 from shiftbook.plans import layers as L
 from shiftbook.plans import refresh as rf
 from shiftbook.plans import runs
@@ -29,6 +31,7 @@ from shiftbook.sources.raw import read_raw_table, read_table_file
 DAILY_DAY = "2020-02-29"
 MONTH_DAY = "2020-02-15"
 REPORT_BRANCH = 1
+MISSED_SINCE = "2020-10-01"
 
 
 # -- inputs ------------------------------------------------------------------
@@ -283,6 +286,16 @@ def daily_refresh(spark, folder, day=DAILY_DAY) -> DataFrame:
     return rf.daily_refresh(lake, emp, ts, day)
 
 
+def catch_up_deliveries(spark, folder, since=MISSED_SINCE) -> DataFrame:
+    """The tables as they stood before ``since`` (UTC), then everything that
+    landed later as one delivery: which branch-months it changed."""
+    lake = Lakehouse.fresh(spark, "catch-up")
+    rows = read_table_file(spark, folder, "raw_timesheets")
+    late = F.col("landed_at") >= F.lit(f"{since}T00:00:00Z").cast("timestamp")
+    rf.full_refresh(lake, raw_employees(spark, folder), rows.where(~late))
+    return deliveries.append_timesheets(lake, rows.where(late), f"since-{since}")
+
+
 class StopRun(Exception):
     """Raised by a progress hook to stop a run part-way."""
 
@@ -306,6 +319,19 @@ def daily_refresh_restart(spark, folder, day=DAILY_DAY) -> DataFrame:
     return rf.daily_refresh(lake, emp, ts, day)
 
 
+# -- payroll -------------------------------------------------------------------
+def payroll_exceptions(spark, folder) -> DataFrame:
+    return payroll.payroll_exceptions(silver_timesheets(spark, folder), silver_employees(spark, folder))
+
+
+def employee_monthly_pay(spark, folder) -> DataFrame:
+    return payroll.employee_monthly_pay(silver_timesheets(spark, folder), silver_employees(spark, folder))
+
+
+def branch_turnover(spark, folder) -> DataFrame:
+    return payroll.branch_turnover(silver_employees(spark, folder))
+
+
 # -- quality views -----------------------------------------------------------
 def duplicate_keys(spark, folder) -> DataFrame:
     return q.duplicate_key_summary(raw_employees(spark, folder), EMPLOYEES).unionByName(
@@ -368,3 +394,7 @@ def layer_reconciliation(spark, folder) -> DataFrame:
 
 def resolve_run_dates(spark, folder) -> DataFrame:
     return runs.resolve_run_dates(read_table_file(spark, folder, "ingest_runs"))
+
+
+def missed_loads(spark, folder) -> DataFrame:
+    return runs.missed_loads(read_table_file(spark, folder, "ingest_runs"))

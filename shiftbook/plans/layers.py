@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shiftbook.operators.specs import (
+    CHANGES_SCHEMA,
     EMPLOYEES,
     GOLD_SCHEMA,
     SILVER_EMPLOYEES_SCHEMA,
@@ -44,15 +45,17 @@ def _by_month(spec: TableSpec) -> bool:
     return spec is EMPLOYEES
 
 
-def _layout(layer: str, spec: TableSpec, schema) -> TableLayout:
+def _layout(layer: str, spec: TableSpec, schema, appendable: bool = False) -> TableLayout:
     if _by_month(spec):
         return TableLayout(layer, spec.name, schema, LOAD_MONTH, "string", lambda: load_month(spec),
                            spec.slice_column, True)
-    return TableLayout(layer, spec.name, schema, LOAD_DAY, "string", lambda: load_day(spec), spec.slice_column)
+    return TableLayout(layer, spec.name, schema, LOAD_DAY, "string", lambda: load_day(spec), spec.slice_column,
+                       appendable=appendable)
 
 
 def bronze(spec: TableSpec) -> TableLayout:
-    return _layout("bronze_layer", spec, spec.raw_schema)
+    """Raw rows. Timesheets also arrive in deliveries, which are appended."""
+    return _layout("bronze_layer", spec, spec.raw_schema, appendable=spec is TIMESHEETS)
 
 
 def reject(spec: TableSpec) -> TableLayout:
@@ -73,6 +76,9 @@ STRICT_SILVER_TIMESHEETS = TableLayout(
 GOLD = TableLayout("gold_layer", "sum_branch_monthly", GOLD_SCHEMA, "month", "date")
 SERVING = TableLayout("serving", "sum_branch_month", GOLD_SCHEMA, "month", "date")
 
+# What each delivery changed in gold, kept as a log.
+CHANGES = TableLayout("gold_layer", "branch_month_changes", CHANGES_SCHEMA, "delivery", "string")
+
 BRONZE_EMPLOYEES = bronze(EMPLOYEES)
 BRONZE_TIMESHEETS = bronze(TIMESHEETS)
 REJECT_EMPLOYEES = reject(EMPLOYEES)

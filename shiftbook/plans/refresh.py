@@ -27,6 +27,7 @@ from shiftbook.operators import summary as sm
 from shiftbook.operators.specs import EMPLOYEES, TIMESHEETS
 from shiftbook.plans import layers as L
 from shiftbook.sources.lakehouse import Lakehouse
+from shiftbook.sources.raw import read_raw_csv
 
 Step = Callable[[str], None]
 
@@ -51,8 +52,8 @@ def land(raw: DataFrame, spec) -> DataFrame:
 
 def land_day(raw: DataFrame, spec, day) -> DataFrame:
     """The bronze slice of one day: rows whose slice text is exactly that
-    day written YYYY-MM-DD."""
-    return land(raw, spec).where(F.col(spec.slice_column) == F.lit(as_day(day).isoformat()))
+    day written YYYY-MM-DD.  The filter comes first, so it reaches the scan."""
+    return land(raw.where(F.col(spec.slice_column) == F.lit(as_day(day).isoformat())), spec)
 
 
 def silver_from_cast(bronze: DataFrame, rejects: DataFrame, spec) -> DataFrame:
@@ -85,6 +86,14 @@ def full_refresh(lake: Lakehouse, raw_employees: DataFrame, raw_timesheets: Data
     return lake.read(L.GOLD)
 
 
+def full_refresh_from_csv(lake: Lakehouse, employees_path: str, timesheets_path: str) -> DataFrame:
+    """:func:`full_refresh` from CSV deliveries.  The headers of all files are
+    checked first, so a missing column stops the run before any table changes."""
+    spark = lake.spark
+    employees, timesheets = read_raw_csv(spark, employees_path, EMPLOYEES), read_raw_csv(spark, timesheets_path, TIMESHEETS)
+    return full_refresh(lake, employees, timesheets)
+
+
 def full_refresh_rules(lake: Lakehouse, raw_employees: DataFrame, raw_timesheets: DataFrame) -> DataFrame:
     """Rebuild every table with the pattern rules and strict conversion.
 
@@ -133,34 +142,6 @@ def refresh_month(lake: Lakehouse, day, *, gold: bool = True, serving: bool = Tr
         lake.replace_partition(rows, L.SERVING, start)
 
 
-def refresh_timesheet_days(lake: Lakehouse, raw_timesheets: DataFrame, days: list, *, tag: str) -> None:
-    """The daily refresh of timesheets for several shift days in one pass.
-
-    Replaces the days' bronze and reject slices (duplicates judged within
-    each day), merges each day into silver by key, and recomputes the months
-    of those days in gold and the serving copy as monthly loads.  Each step
-    is a handful of jobs however many days there are.  The merge is staged
-    under ``tag``, so rerunning with the same tag after a stop resumes.
-    Employee tables are read as they are.
-    """
-    days = sorted({as_day(d) for d in days})
-    texts = [d.isoformat() for d in days]
-    slices = land(raw_timesheets, TIMESHEETS).where(F.col("date").isin(texts))
-    lake.replace_partitions(slices, L.BRONZE_TIMESHEETS, texts)
-    classified = q.classify_by_cast(lake.read_partitions(L.BRONZE_TIMESHEETS, texts), TIMESHEETS, per_slice=True)
-    rejected = classified.where(F.col("rejected_reason").isNotNull())
-    lake.replace_partitions(rejected, L.REJECT_TIMESHEETS, texts)
-    # A key repeated within its day rejects every copy there, so the rows
-    # kept are exactly the rows whose (day, key) was not rejected.
-    kept = classified.where(F.col("rejected_reason").isNull()).select(TIMESHEETS.columns)
-    lake.merge_days(cf.conform_timesheets(kept), L.SILVER_TIMESHEETS, TIMESHEETS.silver_key, days, tag)
-    months = sorted({d.replace(day=1) for d in days})
-    shifts = lake.read(L.SILVER_TIMESHEETS).where(F.trunc("timesheet_date", "month").isin(months))
-    rows = sm.branch_months_as_monthly_loads(shifts, lake.read(L.SILVER_EMPLOYEES))
-    lake.replace_partitions(rows, L.GOLD, months)
-    lake.replace_partitions(lake.read_partitions(L.GOLD, months), L.SERVING, months)
-
-
 def load_employee_layers(lake: Lakehouse, raw_employees: DataFrame) -> None:
     """Bronze, reject and silver employees rebuilt whole from the raw file."""
     lake.replace(land(raw_employees, EMPLOYEES), L.BRONZE_EMPLOYEES)

@@ -355,6 +355,18 @@ def _serving_month_sql() -> str:
     )
 
 
+# Each logged run with the date it would load and whether its target exists.
+_RUN_DATES = r"""
+SELECT run_id,
+  CASE WHEN start_time IS NULL THEN DATE '2000-01-01'
+       WHEN regexp_matches(start_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN CAST(try_strptime(substr(start_time, 1, 10), '%Y-%m-%d') AS DATE) END AS run_date,
+  full_refresh AS is_full,
+  COALESCE((layer, model) IN (('bronze_layer', 'employees'), ('bronze_layer', 'timesheets'),
+    ('reject_layer', 'employees'), ('reject_layer', 'timesheets'), ('silver_layer', 'employees'),
+    ('silver_layer', 'timesheets'), ('gold_layer', 'sum_branch_monthly')), FALSE) AS known
+FROM ingest_runs"""
+
 QUERIES: dict[str, str] = {
     "land_employees": _with(_RAW, f"SELECT {_E_COLS} FROM e_raw"),
     "land_timesheets": _with(_RAW, f"SELECT {_T_COLS} FROM t_raw"),
@@ -443,16 +455,21 @@ WITH r AS (
 SELECT landing_date, month, COUNT(*) AS row_count,
   month < CAST(date_trunc('month', landing_date) AS DATE) AS late
 FROM r WHERE month IS NOT NULL GROUP BY ALL""",
-    "resolve_run_dates": r"""
-SELECT run_id,
-  CASE WHEN start_time IS NULL THEN DATE '2000-01-01'
-       WHEN regexp_matches(start_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
-       THEN CAST(try_strptime(substr(start_time, 1, 10), '%Y-%m-%d') AS DATE) END AS run_date,
-  full_refresh AS is_full,
-  COALESCE((layer, model) IN (('bronze_layer', 'employees'), ('bronze_layer', 'timesheets'),
+    "resolve_run_dates": _RUN_DATES,
+    "missed_loads": f"""
+WITH runs AS (SELECT l.*, r.run_date, r.known FROM ingest_runs l JOIN ({_RUN_DATES}) r ON r.run_id = l.run_id),
+daily AS (SELECT * FROM runs WHERE NOT full_refresh AND start_time IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(MIN(run_date), MAX(run_date), INTERVAL 1 DAY)) AS DATE) AS run_date FROM daily WHERE known),
+expected AS (
+  SELECT layer, model, run_date FROM days, (VALUES ('bronze_layer', 'employees'), ('bronze_layer', 'timesheets'),
     ('reject_layer', 'employees'), ('reject_layer', 'timesheets'), ('silver_layer', 'employees'),
-    ('silver_layer', 'timesheets'), ('gold_layer', 'sum_branch_monthly')), FALSE) AS known
-FROM ingest_runs""",
+    ('silver_layer', 'timesheets'), ('gold_layer', 'sum_branch_monthly')) t(layer, model))
+SELECT layer, model, run_date,
+  (SELECT COUNT(*) FROM daily d WHERE NOT d.known AND d.run_date = x.run_date AND lower(d.layer) = x.layer AND lower(d.model) = x.model) AS failed_runs,
+  EXISTS (SELECT 1 FROM runs f WHERE f.full_refresh AND f.known AND f.layer = x.layer AND f.model = x.model
+    AND CAST(timezone('UTC', f.requested_at) AS DATE) > x.run_date) AS covered_later
+FROM expected x WHERE NOT EXISTS (
+  SELECT 1 FROM daily d WHERE d.known AND d.layer = x.layer AND d.model = x.model AND d.run_date = x.run_date)""",
     "variant_gold_diff": _with(
         _GOLD + "," + _SIGNED[len(_CONV):].lstrip(",").replace(_RAW, ""),
         "SELECT COALESCE(g.year, s.year) AS year, COALESCE(g.month, s.month) AS month, "
@@ -466,4 +483,68 @@ FROM ingest_runs""",
         "OR g.total_work_duration_hour IS DISTINCT FROM s.total_work_duration_hour "
 "OR g.salary_per_hour_amount IS DISTINCT FROM s.salary_per_hour_amount",
     ),
+    "catch_up_deliveries": f"""
+WITH earlier AS ({_with(_GOLD, _GOLD_ALL).replace("FROM raw_timesheets", "FROM raw_timesheets WHERE landed_at < TIMESTAMPTZ '2020-10-01 00:00:00+00'")}),
+later AS ({_with(_GOLD, _GOLD_ALL)})
+SELECT COALESCE(b.year, a.year) AS year, COALESCE(b.month, a.month) AS month, COALESCE(b.branch_id, a.branch_id) AS branch_id,
+  b.total_work_duration_hour AS hours_before, a.total_work_duration_hour AS hours_after,
+  b.total_monthly_salary_amount AS salary_before, a.total_monthly_salary_amount AS salary_after,
+  b.total_employee_count AS employees_before, a.total_employee_count AS employees_after
+FROM (SELECT *, TRUE AS present FROM earlier) b FULL OUTER JOIN (SELECT *, TRUE AS present FROM later) a
+  ON b.month IS NOT DISTINCT FROM a.month AND b.branch_id IS NOT DISTINCT FROM a.branch_id
+WHERE b.present IS NULL OR a.present IS NULL
+  OR b.total_work_duration_hour IS DISTINCT FROM a.total_work_duration_hour
+  OR b.total_monthly_salary_amount IS DISTINCT FROM a.total_monthly_salary_amount
+  OR b.total_employee_count IS DISTINCT FROM a.total_employee_count
+  OR b.total_recruited_employee_count IS DISTINCT FROM a.total_recruited_employee_count
+  OR b.total_resigned_employee_count IS DISTINCT FROM a.total_resigned_employee_count""",
+    "payroll_exceptions": _with(_CONV + """,
+numbered AS (SELECT *, row_number() OVER () AS n FROM silver_t),
+overlapping AS (
+  SELECT a.n, COUNT(*) AS c FROM numbered a JOIN numbered b ON a.employee_id = b.employee_id AND a.n <> b.n
+    AND a.timesheet_date BETWEEN b.timesheet_date - 1 AND b.timesheet_date + 1
+    AND a.timesheet_checkin_datetime < b.timesheet_checkout_datetime AND b.timesheet_checkin_datetime < a.timesheet_checkout_datetime
+    AND a.timesheet_checkout_datetime IS NOT NULL AND b.timesheet_checkin_datetime IS NOT NULL
+  GROUP BY a.n),
+judged AS (
+  SELECT s.* EXCLUDE (n), (timesheet_checkin_datetime IS NULL OR timesheet_checkout_datetime IS NULL) AS missing_time,
+    EXISTS (SELECT 1 FROM silver_e e WHERE e.employee_id = s.employee_id)
+      AND NOT EXISTS (SELECT 1 FROM silver_e e WHERE e.employee_id = s.employee_id
+        AND COALESCE(s.timesheet_date >= e.employee_join_date, TRUE) AND COALESCE(s.timesheet_date <= e.employee_resignation_date, TRUE))
+      AS outside_employment,
+    COALESCE(c, 0) AS overlap_count
+  FROM numbered s LEFT JOIN overlapping o ON o.n = s.n)""",
+        "SELECT * FROM judged WHERE missing_time OR outside_employment OR overlap_count > 0",
+    ),
+    "employee_monthly_pay": _with(
+        _CONV + """,
+shifts AS (
+  SELECT t.*, e.branch_id, e.employee_monthly_salary_amount,
+    COALESCE(date_diff('second', timesheet_checkin_datetime, timesheet_checkout_datetime), 28800) AS seconds
+  FROM silver_t t JOIN silver_e e ON e.employee_id = t.employee_id),
+months AS (
+  SELECT CAST(date_trunc('month', timesheet_date) AS DATE) AS month, employee_id, branch_id, employee_monthly_salary_amount,
+    COUNT(*) AS shift_count,
+    COUNT(*) FILTER (timesheet_checkin_datetime IS NULL OR timesheet_checkout_datetime IS NULL) AS assumed_shift_count,
+    CAST(floor(SUM(seconds) / 3600) AS BIGINT) AS total_work_duration_hour
+  FROM shifts GROUP BY ALL)""",
+        "SELECT *, CAST(employee_monthly_salary_amount AS DOUBLE) / NULLIF(total_work_duration_hour, 0) AS salary_per_hour_amount FROM months",
+    ),
+    "branch_turnover": _with(_CONV + """,
+people AS (
+  SELECT * FROM silver_e WHERE employee_join_date IS NOT NULL
+    AND (employee_resignation_date IS NULL OR employee_resignation_date >= employee_join_date)),
+spans AS (
+  SELECT branch_id, date_trunc('month', MIN(employee_join_date)) AS first,
+    date_trunc('month', GREATEST(MAX(employee_join_date), COALESCE(MAX(employee_resignation_date), MAX(employee_join_date)))) AS last
+  FROM people GROUP BY branch_id),
+months AS (SELECT branch_id, CAST(unnest(generate_series(first, last, INTERVAL 1 MONTH)) AS DATE) AS month FROM spans),
+counted AS (
+  SELECT m.branch_id, m.month,
+    COUNT(*) FILTER (employee_join_date < m.month AND (employee_resignation_date IS NULL OR employee_resignation_date >= m.month)) AS opening_count,
+    COUNT(*) FILTER (date_trunc('month', employee_join_date) = m.month) AS hired_count,
+    COUNT(*) FILTER (date_trunc('month', employee_resignation_date) = m.month) AS resigned_count
+  FROM months m JOIN people p ON p.branch_id IS NOT DISTINCT FROM m.branch_id GROUP BY m.branch_id, m.month)""",
+        "SELECT *, opening_count + hired_count - resigned_count AS closing_count FROM counted",
+    ),
 }

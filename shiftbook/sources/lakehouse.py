@@ -6,12 +6,12 @@ tables by their typed slice date, the gold summary and its serving copy by
 month.  Daily and monthly loads therefore rewrite one partition folder and
 never touch the rest, and readers of one day or month only list its files.
 
-Writes are plain Spark writes.  A partition is replaced by overwriting its
-folder, which also clears it when the new slice is empty.  Writes whose input
-would be lost if they stopped half-way (a merge that reads its own target,
-or a strict conversion that may fail) are staged first under
-``<root>/_staging`` with a small state marker, so a rerun after any stop
-point resumes from the stage instead of from a half-written target.
+Writes are plain Spark writes.  A write whose input would be lost if it
+stopped half-way (a merge that reads its own target, or a strict conversion
+that may fail) is first written aside, under ``<root>/_staging``, and noted
+there as pending.  Every writer of a table begins by applying what is pending,
+so a stopped job neither loses rows nor brings old ones back.  A table has one
+writer at a time.
 """
 
 from __future__ import annotations
@@ -23,12 +23,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 ROOT_SETTING = "shiftbook.lake.root"
-FILES_PER_SLICE_SETTING = "shiftbook.files.per.slice"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+#: Stands for all partitions in the note of a pending rewrite.
+WHOLE = "*"
+#: Which delivery brought a row of an appendable table, and when it landed.
+DELIVERY, LANDED_AT = "delivery", "landed_at"
+#: The delivery of rows that a full or daily load wrote.
+LOADED = "loaded"
 
 
 def lake_root(spark: SparkSession) -> str:
@@ -52,6 +57,9 @@ class TableLayout:
     ``month_grain`` a partition holds a whole month of daily slices (small
     tables such as employees, whose slice dates span many years); otherwise
     each slice is one partition.
+
+    An ``appendable`` table keeps the rows of each delivery in a folder of
+    their own within the partition, so a repeated append replaces itself.
     """
 
     layer: str
@@ -62,6 +70,7 @@ class TableLayout:
     derive: Callable[[], Column] | None = None
     slice_column: str | None = None
     month_grain: bool = False
+    appendable: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -69,15 +78,15 @@ class TableLayout:
 
     @property
     def stored_schema(self) -> StructType:
-        if self.partition in self.columns:
-            return self.schema
-        from pyspark.sql.types import _parse_datatype_string
-
-        return StructType(self.schema.fields + [StructField(self.partition, _parse_datatype_string(self.partition_type))])
-
+        schema = StructType(list(self.schema.fields))
+        if self.appendable:
+            schema = schema.add(LANDED_AT, "timestamp")
+        if self.partition not in self.columns:
+            schema = schema.add(self.partition, self.partition_type)
+        return schema.add(DELIVERY, "string") if self.appendable else schema
 
     def _slice_is_text(self) -> bool:
-        return dict((f.name, f.dataType.simpleString()) for f in self.schema.fields)[self.slice_column] == "string"
+        return self.schema[self.slice_column].dataType.simpleString() == "string"
 
     def slice_partition(self, day: dt.date):
         """The partition holding the daily slice of ``day``."""
@@ -85,10 +94,17 @@ class TableLayout:
             return day.strftime("%Y-%m")
         return day.isoformat() if self.partition_type == "string" else day
 
-    def in_slice(self, day: dt.date) -> Column:
-        """True for rows of the daily slice of ``day`` (never NULL)."""
-        value = day.isoformat() if self._slice_is_text() else day
-        return F.coalesce(F.col(self.slice_column) == F.lit(value), F.lit(False))
+    def in_slice(self, *days: dt.date) -> Column:
+        """True for rows of the daily slices of ``days`` (never NULL)."""
+        values = [day.isoformat() if self._slice_is_text() else day for day in days]
+        return F.coalesce(F.col(self.slice_column).isin(values), F.lit(False))
+
+
+def one_of(column: Column | str, values: list) -> Column:
+    """True where the column equals one of ``values``; None stands for NULL."""
+    column = F.col(column) if isinstance(column, str) else column
+    found = F.coalesce(column.isin([v for v in values if v is not None]), F.lit(False))
+    return found | column.isNull() if None in values else found
 
 
 def partition_text(value) -> str:
@@ -119,8 +135,8 @@ class Lakehouse:
     def partition_path(self, t: TableLayout, value) -> str:
         return f"{self.path(t)}/{t.partition}={partition_text(value)}"
 
-    def _stage_path(self, t: TableLayout, tag: str) -> str:
-        return f"{self.root}/_staging/{t.layer}.{t.name}/{tag}"
+    def _staging(self, t: TableLayout) -> str:
+        return f"{self.root}/_staging/{t.layer}.{t.name}"
 
     # -- reads ---------------------------------------------------------------
     def exists(self, t: TableLayout) -> bool:
@@ -130,16 +146,25 @@ class Lakehouse:
         except AnalysisException:
             return False
 
+    def _stored(self, t: TableLayout) -> DataFrame:
+        return self.spark.read.schema(t.stored_schema).option("basePath", self.path(t)).parquet(self.path(t))
+
+    def _no_rows(self, t: TableLayout) -> DataFrame:
+        return self.spark.createDataFrame([], t.stored_schema)
+
     def read(self, t: TableLayout) -> DataFrame:
         """The current rows of ``t``, columns in their declared order."""
-        df = self.spark.read.schema(t.stored_schema).option("basePath", self.path(t)).parquet(self.path(t))
-        return df.select(t.columns)
+        return self._stored(t).select(t.columns)
+
+    def read_deliveries(self, t: TableLayout) -> DataFrame:
+        """The rows of an appendable table with their delivery and landing time."""
+        return self._stored(t).select(*t.columns, LANDED_AT, DELIVERY)
 
-    def read_partitions(self, t: TableLayout, values: list) -> DataFrame:
+    def read_partitions(self, t: TableLayout, values: list, *, landed: bool = False) -> DataFrame:
         """Rows of several partitions; the filter on the partition column
-        prunes every other partition folder."""
-        df = self.spark.read.schema(t.stored_schema).option("basePath", self.path(t)).parquet(self.path(t))
-        return df.where(F.col(t.partition).isin(values)).select(t.columns)
+        prunes every other partition folder.  A missing table has no rows."""
+        df = self._stored(t) if self.exists(t) else self._no_rows(t)
+        return df.where(one_of(t.partition, values)).select(*t.columns, *([LANDED_AT] if landed else []))
 
     def read_partition(self, t: TableLayout, value) -> DataFrame:
         """Rows of one partition, read from its own folder only (no listing of
@@ -150,194 +175,182 @@ class Lakehouse:
         except AnalysisException:
             df = self.spark.createDataFrame([], data_schema)
         if t.partition in t.columns:
-            ptype = dict((f.name, f.dataType) for f in t.stored_schema.fields)[t.partition]
-            df = df.withColumn(t.partition, F.lit(value).cast(ptype))
+            df = df.withColumn(t.partition, F.lit(value).cast(t.stored_schema[t.partition].dataType))
         return df.select(t.columns)
 
     # -- writes --------------------------------------------------------------
-    def _with_partition(self, df: DataFrame, t: TableLayout) -> DataFrame:
-        df = df.select(t.columns)
-        if t.derive is not None:
-            df = df.withColumn(t.partition, t.derive())
-        return df
-
-    def _spread(self, df: DataFrame, t: TableLayout) -> DataFrame:
-        """Group rows by partition before writing so each partition gets a few
-        files, not one per task; a deterministic hash salt spreads a large
-        partition over ``shiftbook.files.per.slice`` writers."""
-        per_slice = int(self.spark.conf.get(FILES_PER_SLICE_SETTING, "1"))
-        if per_slice <= 1:
-            return df.repartition(F.col(t.partition))
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in t.columns]), F.lit(per_slice))
-        return df.repartition(F.col(t.partition), salt)
+    def _complete(self, df: DataFrame, t: TableLayout, delivery: str = LOADED) -> DataFrame:
+        """``df`` with all stored columns, after a check of their types."""
+        for field in t.schema.fields:
+            found = df.schema[field.name].dataType
+            if found != field.dataType:
+                raise TypeError(f"{t.layer}.{t.name}: column {field.name} is {found.simpleString()}, not {field.dataType.simpleString()}")
+        if t.appendable:
+            landed = F.col(LANDED_AT) if LANDED_AT in df.columns else F.lit(None).cast("timestamp")
+            df = df.select(*t.columns, landed.alias(LANDED_AT), F.lit(delivery).alias(DELIVERY))
+        else:
+            df = df.select(t.columns)
+        return df if t.derive is None else df.withColumn(t.partition, t.derive())
+
+    def _write(self, df: DataFrame, t: TableLayout, overwrite: str) -> None:
+        """Write complete rows, replacing the whole table (``static``) or the
+        folders that receive rows (``dynamic``).
+
+        Rebalancing brings a partition's rows together, so that it gets few
+        files, and deals a partition beyond the advisory size to several tasks.
+        """
+        folders = [t.partition, DELIVERY] if t.appendable else [t.partition]
+        (
+            df.hint("rebalance", t.partition)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", overwrite)
+            .partitionBy(*folders)
+            .parquet(self.path(t))
+        )
 
     def replace(self, df: DataFrame, t: TableLayout) -> None:
         """Replace every row (and the schema) of ``t``, pending rewrites included."""
-        self._discard_stages(t)
-        out = self._spread(self._with_partition(df, t), t)
-        out.write.mode("overwrite").partitionBy(t.partition).parquet(self.path(t))
+        if self._noted(self._staging(t)):
+            self._note(self._staging(t), [])
+        self._write(self._complete(df, t), t, "static")
+
+    def append(self, df: DataFrame, t: TableLayout, delivery: str) -> None:
+        """Add a delivery's rows; stored rows stay as they are.
+
+        Appending the same delivery again replaces what it wrote before, so
+        a job that stopped may simply run again.
+        """
+        self.settle(t)
+        self._write(self._complete(df, t, delivery), t, "dynamic")
 
     def replace_partition(self, df: DataFrame, t: TableLayout, value) -> None:
         """Replace one partition with ``df``; an empty ``df`` clears it.
 
         Rows must belong to the partition; they are written without the
-        partition column, which the folder name carries.  The slice is
-        shuffled into ``shiftbook.files.per.slice`` writers; a ``coalesce``
-        here would pull the whole upstream scan into that many tasks.
+        partition column, which the folder name carries.
         """
-        out = df.select([c for c in t.columns if c != t.partition])
-        per_slice = int(self.spark.conf.get(FILES_PER_SLICE_SETTING, "1"))
-        out = out.repartition(max(per_slice, 1))
-        out.write.mode("overwrite").parquet(self.partition_path(t, value))
-
-    # -- staged writes -------------------------------------------------------
-    def _marker(self, t: TableLayout, tag: str) -> str | None:
-        try:
-            rows = self.spark.read.text(self._stage_path(t, tag) + "/_state").collect()
-        except AnalysisException:
-            return None
-        return rows[0][0] if rows else None
-
-    def _set_marker(self, t: TableLayout, tag: str, state: str) -> None:
-        self.spark.createDataFrame([(state,)], "value string").coalesce(1).write.mode("overwrite").text(
-            self._stage_path(t, tag) + "/_state"
-        )
-
-    def _staged_state(self, t: TableLayout) -> str:
-        """The marker of a stage that is still to be applied: stages from
-        before the last full replace no longer count."""
-        return f"staged {self._marker(t, 'generation') or ''}".rstrip()
-
-    def _is_staged(self, t: TableLayout, tag: str) -> bool:
-        state = self._marker(t, tag)
-        return state is not None and state == self._staged_state(t)
-
-    def _stage(self, df: DataFrame, t: TableLayout, tag: str) -> None:
-        df.write.mode("overwrite").parquet(self._stage_path(t, tag) + "/rows")
-        self._set_marker(t, tag, self._staged_state(t))
+        self.settle(t)
+        self._overwrite_partition(df, t, value)
 
-    def _discard_stages(self, t: TableLayout) -> None:
-        """Makes every pending stage of ``t`` void, if there are stages at all."""
-        if self._marker(t, "*") is not None:
-            self._set_marker(t, "generation", uuid.uuid4().hex)
+    def _overwrite_partition(self, df: DataFrame, t: TableLayout, value) -> None:
+        out = self._complete(df, t).drop(t.partition).hint("rebalance").write.mode("overwrite")
+        out = out.option("partitionOverwriteMode", "static")
+        (out.partitionBy(DELIVERY) if t.appendable else out).parquet(self.partition_path(t, value))
 
-    def _finish_rewrite(self, t: TableLayout, part) -> None:
-        """Complete the rewrite of a partition that a stopped job left staged."""
-        tag = f"partition-{partition_text(part)}"
-        if self._is_staged(t, tag):
-            self.replace_partition(self._staged_rows(t, tag), t, part)
-            self._set_marker(t, tag, "applied")
-
-    def _rewrite(self, df: DataFrame, t: TableLayout, part) -> None:
-        """Replace a partition by rows that were read from it: stage, then write."""
-        self._stage(df, t, f"partition-{partition_text(part)}")
-        self._finish_rewrite(t, part)
+    def replace_partitions(self, df: DataFrame, t: TableLayout, values: list) -> None:
+        """Replace several partitions at once with the rows of ``df``;
+        partitions in ``values`` that receive no rows are cleared, others
+        are untouched.  ``df`` must not read ``t`` itself."""
+        self.settle(t)
+        self._overwrite_partitions(df, t, values)
+
+    def _overwrite_partitions(self, df: DataFrame, t: TableLayout, values: list) -> None:
+        rows = self._complete(df, t)
+        if t.appendable:  # older deliveries of a partition have to go, too
+            for value in values:
+                self._overwrite_partition(df.where(rows[t.partition].eqNullSafe(value)), t, value)
+            return
+        self._write(rows, t, "dynamic")
+        # At most one row per requested partition comes back to the driver.
+        filled = {partition_text(r[0]) for r in rows.select(t.partition).distinct().collect()}
+        for value in values:
+            if partition_text(value) not in filled:
+                self._overwrite_partition(df.limit(0), t, value)
 
-    def _staged_rows(self, t: TableLayout, tag: str) -> DataFrame:
-        schema = StructType([f for f in t.stored_schema.fields if f.name in t.columns])
-        return self.spark.read.schema(schema).parquet(self._stage_path(t, tag) + "/rows").select(t.columns)
+    # -- pending rewrites ------------------------------------------------------
+    def _noted(self, folder: str) -> list[str]:
+        try:
+            return [r[0] for r in self.spark.read.text(f"{folder}/_state").collect()]
+        except AnalysisException:
+            return []
+
+    def _note(self, folder: str, lines: list[str]) -> None:
+        rows = self.spark.createDataFrame([(line,) for line in lines], "value string")
+        rows.coalesce(1).write.mode("overwrite").text(f"{folder}/_state")
+
+    def _rewrite(self, df: DataFrame, t: TableLayout, partitions: list) -> None:
+        """Replace partitions by rows that may come from them: write these
+        aside, note that they are pending, then apply them."""
+        df.select(t.columns).write.mode("overwrite").parquet(f"{self._staging(t)}/rows")
+        self._note(self._staging(t), [partition_text(p) for p in partitions])
+        self.settle(t)
+
+    def settle(self, t: TableLayout) -> None:
+        """Apply the rewrite that a stopped job left pending, if there is one."""
+        partitions = self._noted(self._staging(t))
+        if not partitions:
+            return
+        rows = self.spark.read.schema(t.schema).parquet(f"{self._staging(t)}/rows")
+        if partitions == [WHOLE]:
+            self._write(self._complete(rows, t), t, "static")
+        else:
+            self._overwrite_partitions(rows, t, partitions)
+        self._note(self._staging(t), [])
 
     def replace_staged(self, df: DataFrame, t: TableLayout) -> None:
         """Replace ``t`` only after ``df`` was fully computed and written aside,
         so a job that fails (a strict conversion) leaves ``t`` unchanged."""
-        tag = "full"
-        self._stage(df, t, tag)
-        self.replace(self._staged_rows(t, tag), t)
-        self._set_marker(t, tag, "applied")
+        self.settle(t)
+        self._rewrite(df, t, [WHOLE])
 
-    def replace_partitions(self, df: DataFrame, t: TableLayout, values: list) -> None:
-        """Replace several partitions at once with the rows of ``df``;
-        partitions in ``values`` that receive no rows are cleared, others
-        are untouched."""
-        out = self._spread(self._with_partition(df, t), t)
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(t.partition)
-            .parquet(self.path(t))
-        )
-        if not values:
-            return
-        # At most one row per requested partition comes back to the driver.
-        present = {partition_text(r[0]) for r in out.select(t.partition).distinct().collect()}
-        for v in values:
-            if partition_text(v) not in present:
-                self.replace_partition(df.limit(0), t, v)
-
-    def merge_days(self, source: DataFrame, t: TableLayout, key: str, days: list, tag: str) -> None:
-        """Merge ``source`` into the day partitions ``days`` of a day-grained
-        table, matching on (day, key) NULL-safely: :meth:`upsert_slice` for
-        many days in one pass.  Staged under ``tag`` so a rerun resumes."""
-        part = t.partition
-        if not self._is_staged(t, tag):
-            src = source.select(t.columns)
-            if self.exists(t):
-                target = self.read(t).where(F.col(part).isin(days))
-            else:
-                target = self.spark.createDataFrame([], StructType([f for f in t.stored_schema.fields if f.name in t.columns]))
-            repeated = (
-                src.groupBy(part, key).count().where(F.col("count") > 1)
-                .select(F.col(part).alias("_d"), F.col(key).alias("_k"))
-            )
-            cond = target[part].eqNullSafe(repeated["_d"]) & target[key].eqNullSafe(repeated["_k"])
-            clash = target.join(repeated, cond, "left_semi").limit(1).collect()
-            if clash:
-                raise ValueError(
-                    f"merge into {t.layer}.{t.name}: several source rows match the target row with {key}={clash[0][key]}"
-                )
-            src_keys = src.select(F.col(part).alias("_d"), F.col(key).alias("_k")).distinct()
-            cond = target[part].eqNullSafe(src_keys["_d"]) & target[key].eqNullSafe(src_keys["_k"])
-            kept = target.join(src_keys, cond, "left_anti")
-            self._stage(kept.unionByName(src), t, tag)
-        self.replace_partitions(self._staged_rows(t, tag), t, [])
-        self._set_marker(t, tag, "applied")
+    def once(self, df: DataFrame, step: str, run: str) -> DataFrame:
+        """``df`` as it was when ``run`` first completed this step.
+
+        A run that stops later finds the rows again, though the tables they
+        came from may have changed since.  The next run's rows replace them.
+        """
+        folder = f"{self.root}/_steps/{step}"
+        if self._noted(folder) != [run]:
+            self._note(folder, [])
+            df.write.mode("overwrite").parquet(f"{folder}/rows")
+            self._note(folder, [run])
+        return self.spark.read.schema(df.schema).parquet(f"{folder}/rows")
 
     # -- daily slices ----------------------------------------------------------
-    def read_slice(self, t: TableLayout, day: dt.date) -> DataFrame:
-        """Rows of one daily slice, reading only the partition that holds it."""
-        return self.read_partition(t, t.slice_partition(day)).where(t.in_slice(day))
+    def _partitions_of(self, t: TableLayout, days: tuple[dt.date, ...]) -> tuple[list, DataFrame]:
+        """The partitions that hold the daily slices of ``days``, and their rows."""
+        parts = sorted({t.slice_partition(day) for day in days})
+        return parts, self.read_partition(t, parts[0]) if len(parts) == 1 else self.read_partitions(t, parts)
 
-    def replace_slice(self, df: DataFrame, t: TableLayout, day: dt.date) -> None:
-        """Replace the daily slice of ``day`` with ``df``; an empty ``df``
-        clears it and other slices are untouched.
+    def read_slice(self, t: TableLayout, *days: dt.date) -> DataFrame:
+        """Rows of daily slices, reading only the partitions that hold them."""
+        return self._partitions_of(t, days)[1].where(t.in_slice(*days))
+
+    def replace_slice(self, df: DataFrame, t: TableLayout, *days: dt.date) -> None:
+        """Replace the daily slices of ``days`` with ``df``; a day without rows
+        is cleared and other slices are untouched.
 
         When a partition holds a month of slices, the month's other rows are
-        carried over through a stage. A load that finds a stage left by a
-        stopped one completes it first, and then always writes its own rows.
-        """
-        part = t.slice_partition(day)
-        self._finish_rewrite(t, part)
-        if not t.month_grain:
-            self.replace_partition(df, t, part)
-            return
-        others = self.read_partition(t, part).where(~t.in_slice(day))
-        self._rewrite(others.unionByName(df.select(t.columns)), t, part)
-
-    def upsert_slice(self, source: DataFrame, t: TableLayout, key: str, day: dt.date) -> None:
-        """Merge ``source`` into the daily slice of ``day`` on ``key``.
-
-        A target row of that slice whose key equals a source key is replaced
-        by the source row; other source rows are added; nothing is deleted,
-        and no other partition is read or written.  Keys match NULL-safely,
-        so rerunning the same merge changes nothing.  If two source rows
-        would replace one target row the merge fails before any write.  The
-        merged partition is staged first, and the next write to it completes
-        a rewrite that was stopped after staging.
+        carried over, so the new partition is written aside first.
         """
-        part = t.slice_partition(day)
-        self._finish_rewrite(t, part)
-        src = source.select(t.columns)
-        if self.exists(t):
-            rows = self.read_partition(t, part)
+        self.settle(t)
+        parts, rows = self._partitions_of(t, days)
+        if t.month_grain:
+            self._rewrite(rows.where(~t.in_slice(*days)).unionByName(df.select(t.columns)), t, parts)
+        elif len(parts) == 1:
+            self._overwrite_partition(df, t, parts[0])
         else:
-            rows = self.spark.createDataFrame([], StructType([f for f in t.stored_schema.fields if f.name in t.columns]))
-        target, others = rows.where(t.in_slice(day)), rows.where(~t.in_slice(day))
-        repeated = src.groupBy(key).count().where(F.col("count") > 1).select(F.col(key).alias("_k"))
-        clash = target.join(repeated, target[key].eqNullSafe(repeated["_k"]), "left_semi").limit(1).collect()
+            self._overwrite_partitions(df, t, parts)
+
+    def upsert_slice(self, source: DataFrame, t: TableLayout, key: str, *days: dt.date) -> None:
+        """Merge ``source`` into the daily slices of ``days`` on slice day and ``key``.
+
+        A target row whose day and key equal a source row's is replaced by the
+        source row; other source rows are added; nothing is deleted, and no
+        other partition is read or written.  Keys match NULL-safely, so
+        rerunning the same merge changes nothing.  If two source rows would
+        replace one target row the merge fails before any write.
+        """
+        self.settle(t)
+        parts, rows = self._partitions_of(t, days)
+        src, day = source.select(t.columns), t.slice_column
+        target, others = rows.where(t.in_slice(*days)), rows.where(~t.in_slice(*days))
+        keys = src.groupBy(F.col(day).alias("_day"), F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+        same = target[day].eqNullSafe(keys["_day"]) & target[key].eqNullSafe(keys["_key"])
+        clash = target.join(keys.where("_rows > 1"), same, "left_semi").limit(1).collect()
         if clash:
             raise ValueError(
                 f"merge into {t.layer}.{t.name}: several source rows match the target row with {key}={clash[0][key]}"
             )
-        src_keys = src.select(F.col(key).alias("_k")).distinct()
-        kept = target.join(src_keys, target[key].eqNullSafe(src_keys["_k"]), "left_anti")
-        self._rewrite(others.unionByName(kept).unionByName(src), t, part)
+        kept = target.join(keys, same, "left_anti")
+        self._rewrite(others.unionByName(kept).unionByName(src), t, parts)
