@@ -252,10 +252,11 @@ class Lakehouse:
             return
         self._write(rows, t, "dynamic")
         # At most one row per requested partition comes back to the driver.
-        filled = {partition_text(r[0]) for r in rows.select(t.partition).distinct().collect()}
-        for value in values:
-            if partition_text(value) not in filled:
-                self._overwrite_partition(df.limit(0), t, value)
+        wanted = one_of(t.partition, [None if value == NULL_PARTITION else value for value in values])
+        held = {r[0] for r in self._stored(t).where(wanted).select(t.partition).distinct().collect()}
+        filled = {r[0] for r in rows.select(t.partition).distinct().collect()}
+        for value in held - filled:
+            self._overwrite_partition(df.limit(0), t, value)
 
     # -- pending rewrites ------------------------------------------------------
     def _noted(self, folder: str) -> list[str]:

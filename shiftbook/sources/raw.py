@@ -7,6 +7,7 @@ also what a CSV reader makes of an empty field.
 from __future__ import annotations
 
 import csv
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ def header_lines(spark: SparkSession, path: str) -> dict[str, list[str]]:
     first = lines.where(F.trim("value") != "").groupBy("file").agg(F.min_by("value", "place").alias("header"))
     found: dict[str, list[str]] = {}
     for file, header in first.collect():
-        found.setdefault(header.lstrip("\ufeff"), []).append(file)
+        found.setdefault(header.lstrip("\ufeff"), []).append(unquote(file))
     return found
 
 

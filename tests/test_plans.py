@@ -54,3 +54,11 @@ def test_slice_write_from_a_parallel_scan(spark):
     lake = Lakehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     lake.replace_slice(rf.land_day(raw, TIMESHEETS, "2020-02-29"), L.BRONZE_TIMESHEETS, dt.date(2020, 2, 29))
     assert lake.read_slice(L.BRONZE_TIMESHEETS, dt.date(2020, 2, 29)).count() == rf.land_day(raw, TIMESHEETS, "2020-02-29").count()
+
+
+def test_a_daily_load_filters_its_day_in_the_scan(spark):
+    from shiftbook.operators.specs import TIMESHEETS
+    from shiftbook.plans import refresh as rf
+
+    day = rf.land_day(jobs.raw_timesheets(spark, data_dir("sf0.001")), TIMESHEETS, "2020-02-29")
+    assert "EqualTo(date,2020-02-29)" in plan_of(day).split("PushedFilters")[1]

@@ -152,42 +152,60 @@ def test_strict_refresh_failure_leaves_silver_unchanged(spark):
     assert rows(lk.read(L.SILVER_EMPLOYEES)) == before
 
 
-@pytest.mark.parametrize("stop", ["replace_partition", "_finish_rewrite"])
-def test_a_stopped_day_load_neither_loses_nor_keeps_stale_rows(spark, monkeypatch, stop):
-    lk, table = lake(spark), L.BRONZE_EMPLOYEES
-    row = ("1", "1", "1000", "2020-02-10", None)
-
-    def load(values, day):
-        lk.replace_slice(spark.createDataFrame(values, E_SCHEMA), table, dt.date(2020, 2, day))
-
-    load([row], 10)
-    real, calls = getattr(Lakehouse, stop), []
+def stopped(spark, monkeypatch, method, job, calls=0):
+    """Run ``job`` until ``method`` of the tables is called after ``calls`` earlier calls."""
+    real, seen = getattr(Lakehouse, method), []
 
-    def stopped(self, *args):
-        calls.append(args)
-        if stop == "replace_partition" or len(calls) > 1:  # the first call looks for older stages
-            raise RuntimeError("stopped")
-        return real(self, *args)
+    def stop(self, *args, **options):
+        seen.append(args)
+        if len(seen) > calls:
+            raise InterruptedError(method)
+        return real(self, *args, **options)
 
     with monkeypatch.context() as patch:
-        patch.setattr(Lakehouse, stop, stopped)
-        with pytest.raises(RuntimeError):
-            load([("2", "1", "1000", "2020-02-10", None)], 10)
-    other = ("3", "1", "1000", "2020-02-20", None)
-    load([other], 20)
-    new = ("4", "1", "1000", "2020-02-10", None)
-    load([new], 10)
-    assert rows(lk.read(table)) == sorted([other, new], key=repr)
-
-
-def test_a_full_replace_discards_a_stopped_day_load(spark, monkeypatch):
+        patch.setattr(Lakehouse, method, stop)
+        with pytest.raises(InterruptedError):
+            job()
+
+
+@pytest.mark.parametrize("writer", ["slice", "merge", "partitions", "partition", "strict"])
+def test_every_writer_first_applies_a_pending_rewrite(spark, monkeypatch, writer):
+    lk, table, day = lake(spark), L.SILVER_EMPLOYEES, dt.date(2020, 2, 10)
+
+    def people(*ids, day=day):
+        return spark.createDataFrame([(i, 1, 1000, day, None) for i in ids], table.schema)
+
+    lk.replace(people(1), table)
+    stopped(spark, monkeypatch, "_overwrite_partitions", lambda: lk.upsert_slice(people(2), table, "employee_id", day))
+    later = dt.date(2020, 2, 20)
+    if writer == "slice":
+        lk.replace_slice(people(3, day=later), table, later)
+    elif writer == "merge":
+        lk.upsert_slice(people(3, day=later), table, "employee_id", later, dt.date(2020, 3, 1))
+    elif writer == "partitions":
+        lk.replace_partitions(people(3, day=dt.date(2020, 4, 1)), table, ["2020-04"])
+    elif writer == "partition":
+        lk.replace_partition(people(3, day=dt.date(2020, 4, 1)).withColumn("join_month", F.lit("2020-04")), table, "2020-04")
+    else:
+        lk.replace_staged(people(1, 2, 3), table)
+    assert rows(lk.read(table).select("employee_id")) == [(1,), (2,), (3,)]
+    # Nothing old comes back with the next write.
+    lk.replace_slice(people(), table, day)
+    assert (2,) not in rows(lk.read(table).select("employee_id"))
+
+
+def test_a_full_replace_discards_a_pending_rewrite(spark, monkeypatch):
     lk, table = lake(spark), L.BRONZE_EMPLOYEES
     day = spark.createDataFrame([("1", "1", "1000", "2020-02-10", None)], E_SCHEMA)
-    with monkeypatch.context() as patch:
-        patch.setattr(Lakehouse, "replace_partition", lambda *args: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
-            lk.replace_slice(day, table, dt.date(2020, 2, 10))
+    stopped(spark, monkeypatch, "_overwrite_partitions", lambda: lk.replace_slice(day, table, dt.date(2020, 2, 10)))
     whole = [("5", "1", "1000", "2020-02-11", None)]
     lk.replace(spark.createDataFrame(whole, E_SCHEMA), table)
     lk.replace_slice(day.limit(0), table, dt.date(2020, 2, 12))
     assert rows(lk.read(table)) == whole
+
+
+def test_a_column_of_another_type_is_refused(spark):
+    lk = lake(spark)
+    with pytest.raises(TypeError, match="salary is bigint, not string"):
+        lk.replace(employees(spark).withColumn("salary", F.lit(1).cast("long")), L.BRONZE_EMPLOYEES)
+    assert not lk.exists(L.BRONZE_EMPLOYEES)
