@@ -33,6 +33,10 @@ DATE_PATTERNS = (
 )
 TIME_PATTERN = r"(0?[0-9]|1[0-9]|2[0-4]):(0?[0-9]|[1-5][0-9]):(0?[0-9]|[1-5][0-9])"
 DIGIT_PATTERN = r"[0-9]+"
+# Whole texts that are a date in another known format, and the month names in them.
+YEAR_FIRST_TEXT = r"^[0-9]{4}[-\\][0-9]{1,2}[-\\][0-9]{1,2}\z"
+DAY_FIRST_TEXT = r"^[0-9]{1,2}[-\\]([0-9]{1,2}|[A-Z][a-z]{2})[-\\][0-9]{4}\z"
+MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 # A trimmed amount below zero: a minus sign, then digits that are not all 0.
 NEGATIVE_AMOUNT_TEXT = r"^-[0-9]*[1-9][0-9]*\z"
 
@@ -67,6 +71,18 @@ def try_iso_date(c: Column | str) -> Column:
     return F.when(c.rlike(ISO_DATE_TEXT), c.try_cast("date"))
 
 
+def rewritten_date(c: Column | str) -> Column:
+    """A real date written year-month-day, day-month-year or day-monthname-year,
+    joined by '-' or a backslash, as YYYY-MM-DD; any other text unchanged."""
+    c = _col(c)
+    text = F.translate(c, "\\", "-")
+    day, month, year = (F.split_part(text, F.lit("-"), F.lit(n)) for n in (1, 2, 3))
+    named = F.array_position(F.array(*map(F.lit, MONTHS)), month)
+    month = F.when(named > 0, named.cast("string")).otherwise(month)
+    year_first = F.when(c.rlike(YEAR_FIRST_TEXT), text).when(c.rlike(DAY_FIRST_TEXT), F.concat_ws("-", year, month, day))
+    return F.coalesce(try_iso_date(year_first).cast("string"), c)
+
+
 def _clock_parts(c: Column) -> tuple[Column, Column, Column]:
     # Only called behind the CLOCK_TEXT shape check, so each part is 1-2 digits;
     # plain substring cuts are much cheaper than regex group extraction.

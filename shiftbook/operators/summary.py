@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.functions.shifts import (
@@ -129,6 +129,18 @@ def summarize(per_employee_month: DataFrame, employees: DataFrame, *, approximat
     return _aggregate_approximate(rows) if approximate else _aggregate_exact(rows)
 
 
+def joined_by_month_end() -> Column:
+    """Whether the employee joined before the month of the shifts ended."""
+    return F.col("employee_join_date") < F.add_months("month", 1)
+
+
+def summarize_known(per_employee_month: DataFrame, employees: DataFrame, known: Column) -> DataFrame:
+    """Gold rows where a month counts only the employee records it knows:
+    ``known`` is a condition on a month's totals and an employee record."""
+    joined = per_employee_month.join(employees, "employee_id").where(known)
+    return _aggregate_exact(_measure_rows(joined))
+
+
 def branch_monthly(timesheets: DataFrame, employees: DataFrame, *, approximate: bool = False) -> DataFrame:
     """The branch-month summary from silver timesheets (timestamps, overnight
     check-outs on the next day) and silver employees."""
@@ -180,14 +192,7 @@ def branch_months_as_monthly_loads(timesheets: DataFrame, employees: DataFrame)
     per = shifts_per_employee_month(
         timesheets, shift_seconds("timesheet_checkin_datetime", "timesheet_checkout_datetime")
     ).where(F.col("month").isNotNull())
-    emp = employees.select("employee_id", *EMPLOYEE_ATTRIBUTES)
-    joined = per.join(
-        emp,
-        (per["employee_id"] == emp["employee_id"])
-        & (emp["employee_join_date"] < F.add_months(per["month"], 1)),
-        "inner",
-    ).select(per["employee_id"], "month", "seconds", "shifts", *EMPLOYEE_ATTRIBUTES)
-    return _aggregate_exact(_measure_rows(joined))
+    return summarize_known(per, employees, joined_by_month_end())
 
 
 def _finish(grouped: DataFrame) -> DataFrame:

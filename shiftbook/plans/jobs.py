@@ -19,11 +19,14 @@ from shiftbook.operators import conform as cf
 from shiftbook.operators import payroll
 from shiftbook.operators import quarantine as q
 from shiftbook.operators import reports as rp
+from shiftbook.operators import staffing
 from shiftbook.operators import summary as sm
 from shiftbook.operators.specs import EMPLOYEES, TIMESHEETS
 from shiftbook.plans import deliveries
 from shiftbook.plans import layers as L
 from shiftbook.plans import refresh as rf
+from shiftbook.plans import repairs
+from shiftbook.plans import replay
 from shiftbook.plans import runs
 from shiftbook.sources.lakehouse import Lakehouse
 from shiftbook.sources.raw import read_raw_table, read_table_file
@@ -296,6 +299,13 @@ def catch_up_deliveries(spark, folder, since=MISSED_SINCE) -> DataFrame:
     return deliveries.append_timesheets(lake, rows.where(late), f"since-{since}")
 
 
+def repair_rejects(spark, folder) -> DataFrame:
+    """A full refresh, then a repair of what it quarantined: which branch-months that corrects."""
+    lake = Lakehouse.fresh(spark, "repair")
+    rf.full_refresh(lake, raw_employees(spark, folder), raw_timesheets(spark, folder))
+    return repairs.repair_rejects(lake, "repair")
+
+
 class StopRun(Exception):
     """Raised by a progress hook to stop a run part-way."""
 
@@ -332,6 +342,14 @@ def branch_turnover(spark, folder) -> DataFrame:
     return payroll.branch_turnover(silver_employees(spark, folder))
 
 
+def hourly_staffing(spark, folder) -> DataFrame:
+    return staffing.hourly_staffing(silver_timesheets(spark, folder), silver_employees(spark, folder))
+
+
+def idle_payroll(spark, folder) -> DataFrame:
+    return staffing.idle_payroll(silver_timesheets(spark, folder), silver_employees(spark, folder))
+
+
 # -- quality views -----------------------------------------------------------
 def duplicate_keys(spark, folder) -> DataFrame:
     return q.duplicate_key_summary(raw_employees(spark, folder), EMPLOYEES).unionByName(
@@ -398,3 +416,8 @@ def resolve_run_dates(spark, folder) -> DataFrame:
 
 def missed_loads(spark, folder) -> DataFrame:
     return runs.missed_loads(read_table_file(spark, folder, "ingest_runs"))
+
+
+def replay_runs(spark, folder) -> DataFrame:
+    log = read_table_file(spark, folder, "ingest_runs")
+    return replay.replay_runs(log, raw_employees(spark, folder), raw_timesheets(spark, folder))

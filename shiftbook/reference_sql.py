@@ -367,6 +367,45 @@ SELECT run_id,
     ('silver_layer', 'timesheets'), ('gold_layer', 'sum_branch_monthly')), FALSE) AS known
 FROM ingest_runs"""
 
+
+def _changes_sql(earlier: str, later: str = _with(_GOLD, _GOLD_ALL)) -> str:
+    """Branch-months whose figures differ between two gold tables."""
+    return f"""
+WITH earlier AS ({earlier}),
+later AS ({later})
+SELECT COALESCE(b.year, a.year) AS year, COALESCE(b.month, a.month) AS month, COALESCE(b.branch_id, a.branch_id) AS branch_id,
+  b.total_work_duration_hour AS hours_before, a.total_work_duration_hour AS hours_after,
+  b.total_monthly_salary_amount AS salary_before, a.total_monthly_salary_amount AS salary_after,
+  b.total_employee_count AS employees_before, a.total_employee_count AS employees_after
+FROM (SELECT *, TRUE AS present FROM earlier) b FULL OUTER JOIN (SELECT *, TRUE AS present FROM later) a
+  ON b.month IS NOT DISTINCT FROM a.month AND b.branch_id IS NOT DISTINCT FROM a.branch_id
+WHERE b.present IS NULL OR a.present IS NULL
+  OR b.total_work_duration_hour IS DISTINCT FROM a.total_work_duration_hour
+  OR b.total_monthly_salary_amount IS DISTINCT FROM a.total_monthly_salary_amount
+  OR b.total_employee_count IS DISTINCT FROM a.total_employee_count
+  OR b.total_recruited_employee_count IS DISTINCT FROM a.total_recruited_employee_count
+  OR b.total_resigned_employee_count IS DISTINCT FROM a.total_resigned_employee_count"""
+
+
+def _rewritten(c: str) -> str:
+    # Real dates in another known format, as YYYY-MM-DD.
+    formats = {
+        r"[0-9]{4}[-\\][0-9]{1,2}[-\\][0-9]{1,2}": "%Y-%m-%d",
+        r"[0-9]{1,2}[-\\][0-9]{1,2}[-\\][0-9]{4}": "%d-%m-%Y",
+        r"[0-9]{1,2}[-\\](Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[-\\][0-9]{4}": "%d-%b-%Y",
+    }
+    cases = " ".join(
+        f"WHEN regexp_full_match({c}, '{shape}') THEN strftime(try_strptime(replace({c}, '\\', '-'), '{form}'), '%Y-%m-%d')"
+        for shape, form in formats.items()
+    )
+    return f"COALESCE(CASE {cases} END, {c}) AS {c}"
+
+
+_REPAIRED_RAW = _RAW.replace("e_raw AS", "e_all AS").replace("t_raw AS", "t_all AS") + f""",
+e_raw AS (SELECT DISTINCT employe_id, branch_id, salary, {_rewritten("join_date")}, {_rewritten("resign_date")} FROM e_all),
+t_raw AS (SELECT DISTINCT timesheet_id, employee_id, {_rewritten('"date"')}, checkin, checkout FROM t_all)"""
+
+
 QUERIES: dict[str, str] = {
     "land_employees": _with(_RAW, f"SELECT {_E_COLS} FROM e_raw"),
     "land_timesheets": _with(_RAW, f"SELECT {_T_COLS} FROM t_raw"),
@@ -483,21 +522,10 @@ FROM expected x WHERE NOT EXISTS (
         "OR g.total_work_duration_hour IS DISTINCT FROM s.total_work_duration_hour "
 "OR g.salary_per_hour_amount IS DISTINCT FROM s.salary_per_hour_amount",
     ),
-    "catch_up_deliveries": f"""
-WITH earlier AS ({_with(_GOLD, _GOLD_ALL).replace("FROM raw_timesheets", "FROM raw_timesheets WHERE landed_at < TIMESTAMPTZ '2020-10-01 00:00:00+00'")}),
-later AS ({_with(_GOLD, _GOLD_ALL)})
-SELECT COALESCE(b.year, a.year) AS year, COALESCE(b.month, a.month) AS month, COALESCE(b.branch_id, a.branch_id) AS branch_id,
-  b.total_work_duration_hour AS hours_before, a.total_work_duration_hour AS hours_after,
-  b.total_monthly_salary_amount AS salary_before, a.total_monthly_salary_amount AS salary_after,
-  b.total_employee_count AS employees_before, a.total_employee_count AS employees_after
-FROM (SELECT *, TRUE AS present FROM earlier) b FULL OUTER JOIN (SELECT *, TRUE AS present FROM later) a
-  ON b.month IS NOT DISTINCT FROM a.month AND b.branch_id IS NOT DISTINCT FROM a.branch_id
-WHERE b.present IS NULL OR a.present IS NULL
-  OR b.total_work_duration_hour IS DISTINCT FROM a.total_work_duration_hour
-  OR b.total_monthly_salary_amount IS DISTINCT FROM a.total_monthly_salary_amount
-  OR b.total_employee_count IS DISTINCT FROM a.total_employee_count
-  OR b.total_recruited_employee_count IS DISTINCT FROM a.total_recruited_employee_count
-  OR b.total_resigned_employee_count IS DISTINCT FROM a.total_resigned_employee_count""",
+    "catch_up_deliveries": _changes_sql(
+        _with(_GOLD, _GOLD_ALL).replace("FROM raw_timesheets", "FROM raw_timesheets WHERE landed_at < TIMESTAMPTZ '2020-10-01 00:00:00+00'")
+    ),
+    "repair_rejects": _changes_sql(_with(_GOLD, _GOLD_ALL), _with(_GOLD.replace(_RAW, _REPAIRED_RAW), _GOLD_ALL)),
     "payroll_exceptions": _with(_CONV + """,
 numbered AS (SELECT *, row_number() OVER () AS n FROM silver_t),
 overlapping AS (
@@ -547,4 +575,23 @@ counted AS (
   FROM months m JOIN people p ON p.branch_id IS NOT DISTINCT FROM m.branch_id GROUP BY m.branch_id, m.month)""",
         "SELECT *, opening_count + hired_count - resigned_count AS closing_count FROM counted",
     ),
+    "hourly_staffing": _with(
+        _ENRICH + """,
+hours AS (
+  SELECT *, unnest(generate_series(date_trunc('hour', timesheet_checkin_datetime), timesheet_checkout_datetime, INTERVAL 1 HOUR)) AS work_hour
+  FROM enriched WHERE timesheet_checkin_datetime < timesheet_checkout_datetime)""",
+        "SELECT branch_id, work_hour, COUNT(DISTINCT employee_id) AS employee_count, "
+        "CAST(SUM(date_diff('second', GREATEST(work_hour, timesheet_checkin_datetime), "
+        "LEAST(work_hour + INTERVAL 1 HOUR, timesheet_checkout_datetime))) AS BIGINT) AS worked_seconds "
+        "FROM hours WHERE work_hour < timesheet_checkout_datetime GROUP BY branch_id, work_hour",
+    ),
+    "idle_payroll": _with(
+        _CONV + """,
+months AS (SELECT DISTINCT CAST(date_trunc('month', timesheet_date) AS DATE) AS month FROM silver_t WHERE timesheet_date IS NOT NULL)""",
+        "SELECT m.month, e.employee_id, e.branch_id, e.employee_monthly_salary_amount FROM months m JOIN silver_e e "
+        "ON date_trunc('month', e.employee_join_date) <= m.month "
+        "AND COALESCE(date_trunc('month', e.employee_resignation_date) >= m.month, TRUE) "
+        "WHERE COALESCE(e.employee_resignation_date >= e.employee_join_date, TRUE) AND NOT EXISTS (SELECT 1 FROM silver_t t "
+        "WHERE t.employee_id = e.employee_id AND date_trunc('month', t.timesheet_date) = m.month)",
+    ),
 }

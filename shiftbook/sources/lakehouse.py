@@ -307,6 +307,12 @@ class Lakehouse:
             self._note(folder, [run])
         return self.spark.read.schema(df.schema).parquet(f"{folder}/rows")
 
+    def forget(self, *steps: str) -> None:
+        """End a run: the next one computes these steps anew, whatever its name."""
+        for step in steps:
+            if self._noted(f"{self.root}/_steps/{step}"):
+                self._note(f"{self.root}/_steps/{step}", [])
+
     # -- daily slices ----------------------------------------------------------
     def _partitions_of(self, t: TableLayout, days: tuple[dt.date, ...]) -> tuple[list, DataFrame]:
         """The partitions that hold the daily slices of ``days``, and their rows."""
