@@ -9,73 +9,94 @@ from shiftbook.functions.shifts import month_start, shift_seconds
 
 CHECKIN, CHECKOUT = "timesheet_checkin_datetime", "timesheet_checkout_datetime"
 JOINED, RESIGNED, SALARY = "employee_join_date", "employee_resignation_date", "employee_monthly_salary_amount"
+#: What happens to a shift at a moment of a day, in the order of equal instants.
+CARRIED, CUT, END, EMPTY, BEGIN, IDLE = range(6)
+
+
+def shift_pieces(shifts: DataFrame) -> DataFrame:
+    """``shifts`` cut at midnight, each piece with its opening and closing moment.
+
+    ``order`` sorts the moments of a day: at the same instant, shifts carried
+    over from the day before come first, then ends, shifts without length, and
+    begins.  Shifts without an employee or a time have one idle moment, dealt
+    to many tasks by hash.
+    """
+    begin, end = F.unix_date(F.to_date(CHECKIN)), F.unix_date(F.to_date(CHECKOUT))
+    whole = F.col("employee_id").isNotNull() & (F.col(CHECKIN) <= F.col(CHECKOUT))
+    instant = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("at"))
+
+    def moment(cell, at, kind, weight):
+        return F.struct(cell.cast("long").alias("cell"), at.alias("at"), F.lit(kind).alias("kind"), weight.alias("first"))
+
+    def pieces(day):
+        midnight = F.date_from_unix_date(day).cast("timestamp_ntz")
+        following = F.date_from_unix_date(day + 1).cast("timestamp_ntz")
+        first, last = day == begin, day == end
+        opening = F.when(first, moment(day, F.col(CHECKIN), BEGIN, first)).otherwise(moment(day, midnight, CARRIED, first))
+        closing = F.when(last, moment(day, F.col(CHECKOUT), END, first)).otherwise(moment(day, following, CUT, first))
+        return F.array(opening, closing)
+
+    no_length = F.array(moment(begin, F.col(CHECKIN), EMPTY, F.lit(True)))
+    idle = F.array(moment(F.xxhash64(*shifts.columns), F.lit(None).cast("timestamp_ntz"), IDLE, F.lit(True)))
+    moments = (
+        F.when(~F.coalesce(whole, F.lit(False)), idle)
+        .when(F.col(CHECKIN) == F.col(CHECKOUT), no_length)
+        .otherwise(F.flatten(F.transform(F.sequence(begin, end), pieces)))
+    )
+    cut = shifts.select("*", F.inline(moments))
+    return cut.select(*shifts.columns, "cell", "kind", "first", (instant * 8 + F.col("kind")).alias("order"))
 
 
 def overlap_counts(shifts: DataFrame) -> DataFrame:
     """``shifts`` with ``overlap_count``: how many other shifts of the employee
     start before it ends and end after it starts.
 
-    A sweep along each employee's time line counts the shifts begun before one
-    moment and ended by another; their difference is the overlap, so no shifts
-    are paired.  The moments are swept hour by hour, on top of hourly totals,
-    so a badge that many people share is dealt to many tasks.  Shifts without
-    an employee or a time overlap nothing.
+    A sweep along each employee's day counts the shifts begun before one moment
+    and ended by another; their difference is the overlap, so no shifts are
+    paired.  Each day is swept by itself, so a badge that many people share is
+    dealt to many tasks.  Shifts without an employee or a time overlap nothing.
     """
-    whole = shifts.where(F.col("employee_id").isNotNull() & F.col(CHECKIN).isNotNull() & F.col(CHECKOUT).isNotNull())
-    empty = (F.col(CHECKIN) == F.col(CHECKOUT)).cast("long")
-    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
-    moments = (
-        whole.select("employee_id", F.inline(F.array(
-            F.struct(F.col(CHECKIN).alias("at"), one.alias("begun"), none.alias("ended"), empty.alias("empty")),
-            F.struct(F.col(CHECKOUT).alias("at"), none.alias("begun"), one.alias("ended"), none.alias("empty")),
-        )))
-        .groupBy("employee_id", "at")
-        .agg(F.sum("begun").alias("begun"), F.sum("ended").alias("ended"), F.sum("empty").alias("empty"))
-        .withColumn("hour", F.date_trunc("hour", "at"))
+    kind = F.col("kind")
+    earlier = Window.partitionBy("employee_id", "cell").orderBy("order").rangeBetween(Window.unboundedPreceding, -1)
+
+    def before(*kinds):
+        return F.coalesce(F.sum(kind.isin(*kinds).cast("long")).over(earlier), F.lit(0))
+
+    swept = shift_pieces(shifts).select(
+        *shifts.columns, "kind", "first",
+        before(BEGIN, EMPTY).alias("begun"), before(CARRIED).alias("carried"), before(END, EMPTY).alias("ended"),
     )
-    earlier = Window.partitionBy("employee_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = (
-        moments.groupBy("employee_id", "hour")
-        .agg(F.sum("begun").alias("begun"), F.sum("ended").alias("ended"))
-        .select("employee_id", "hour", F.sum("begun").over(earlier).alias("begun_earlier"), F.sum("ended").over(earlier).alias("ended_earlier"))
+    # A shift counts itself as begun before its end, unless it has no length.
+    part = (
+        F.when(kind == BEGIN, -F.col("ended") - 1)
+        .when(kind == EMPTY, F.col("begun") + F.col("carried") - F.col("ended"))
+        .when(kind.isin(END, CUT), F.col("begun") + F.when(F.col("first"), F.col("carried")).otherwise(0))
+        .otherwise(0)
     )
-    hour = Window.partitionBy("employee_id", "hour").orderBy("at")
-    before, until = hour.rowsBetween(Window.unboundedPreceding, -1), hour.rowsBetween(Window.unboundedPreceding, 0)
-    counts = moments.join(hours, ["employee_id", "hour"]).select(
-        "employee_id",
-        "at",
-        "empty",
-        (F.coalesce("begun_earlier", none) + F.coalesce(F.sum("begun").over(before), none)).alias("begun_before"),
-        (F.coalesce("ended_earlier", none) + F.sum("ended").over(until)).alias("ended_by"),
+    # Equal shifts have equal counts, so they are added up together and dealt out again.
+    totals = swept.groupBy(*shifts.columns).agg(
+        F.sum(part).alias("total"), F.count_if(kind.isin(BEGIN, EMPTY, IDLE)).cast("int").alias("copies")
     )
-    at_end = counts.select("employee_id", F.col("at").alias(CHECKOUT), "begun_before")
-    at_start = counts.select("employee_id", F.col("at").alias(CHECKIN), "ended_by", "empty")
-    # A shift counts itself as begun before its end, unless it has no length;
-    # then those without length at the same moment have ended, but never began before.
-    own = F.when(F.col(CHECKIN) == F.col(CHECKOUT), -F.col("empty")).otherwise(one)
-    found = shifts.join(at_end, ["employee_id", CHECKOUT], "left").join(at_start, ["employee_id", CHECKIN], "left")
-    overlap = F.coalesce(F.col("begun_before") - F.col("ended_by") - own, none)
-    return found.select(*shifts.columns, overlap.alias("overlap_count"))
+    overlap = F.expr("total div copies")
+    return totals.select(*shifts.columns, F.explode(F.array_repeat(overlap, F.col("copies"))).alias("overlap_count"))
 
 
-def days_outside_employment(shifts: DataFrame, employees: DataFrame) -> DataFrame:
-    """Each known employee's shift days that none of their records covers.
-
-    A missing date on either side excludes nothing.
-    """
-    days = shifts.select("employee_id", "timesheet_date").distinct()
-    day = F.col("timesheet_date")
-    outside = F.coalesce((day < F.col(JOINED)) | (day > F.col(RESIGNED)), F.lit(False))
-    judged = days.join(employees.select("employee_id", JOINED, RESIGNED), "employee_id")
-    return judged.groupBy("employee_id", "timesheet_date").agg(F.min(outside).alias("outside")).where("outside")
+def employments(employees: DataFrame) -> DataFrame:
+    """The different joining and resignation dates of each employee."""
+    return employees.where("employee_id IS NOT NULL").groupBy("employee_id").agg(F.collect_set(F.struct(JOINED, RESIGNED)).alias("employments"))
 
 
 def payroll_exceptions(shifts: DataFrame, employees: DataFrame) -> DataFrame:
     """Shifts to check before paying: a time is missing, the day lies outside
-    the employment, or other shifts of the same employee overlap it."""
-    missing = F.col(CHECKIN).isNull() | F.col(CHECKOUT).isNull()
-    judged = overlap_counts(shifts).join(days_outside_employment(shifts, employees), ["employee_id", "timesheet_date"], "left")
-    flags = {"missing_time": missing, "outside_employment": F.coalesce("outside", F.lit(False))}
+    the employment, or other shifts of the same employee overlap it.
+
+    A day is outside if none of the employee's records covers it; a missing
+    date on either side excludes nothing.
+    """
+    missing, day = F.col(CHECKIN).isNull() | F.col(CHECKOUT).isNull(), F.col("timesheet_date")
+    outside = F.forall("employments", lambda e: F.coalesce((day < e[JOINED]) | (day > e[RESIGNED]), F.lit(False)))
+    judged = overlap_counts(shifts).join(employments(employees), "employee_id", "left")
+    flags = {"missing_time": missing, "outside_employment": F.coalesce(outside, F.lit(False))}
     judged = judged.select(*shifts.columns, *[flag.alias(name) for name, flag in flags.items()], "overlap_count")
     return judged.where("missing_time OR outside_employment OR overlap_count > 0")
 

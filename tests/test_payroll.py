@@ -5,8 +5,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from shiftbook.operators.payroll import overlap_counts
-from shiftbook.operators.specs import SILVER_TIMESHEETS_SCHEMA
+from shiftbook.operators.payroll import overlap_counts, payroll_exceptions
+from shiftbook.operators.specs import SILVER_EMPLOYEES_SCHEMA, SILVER_TIMESHEETS_SCHEMA
 
 
 def test_overlaps_equal_a_comparison_of_all_pairs(spark):
@@ -24,3 +24,10 @@ def test_overlaps_equal_a_comparison_of_all_pairs(spark):
     found = overlap_counts(spark.createDataFrame(shifts, SILVER_TIMESHEETS_SCHEMA))
     assert sorted((r[0], r.overlap_count) for r in found.collect()) == sorted((s[0], n) for s, n in zip(shifts, expected, strict=True))
     assert max(expected) > 20 and overlap_counts(found.drop("overlap_count").where(F.lit(False))).count() == 0
+
+
+def test_exceptions_read_the_shifts_once(spark, tmp_path):
+    spark.createDataFrame([], SILVER_TIMESHEETS_SCHEMA).write.parquet(f"{tmp_path}/shifts")
+    employees = spark.createDataFrame([], SILVER_EMPLOYEES_SCHEMA)
+    found = payroll_exceptions(spark.read.parquet(f"{tmp_path}/shifts"), employees)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
