@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbook.functions.shifts import month_start
@@ -12,41 +12,48 @@ JOINED, RESIGNED, SALARY = "employee_join_date", "employee_resignation_date", "e
 HOUR = 60 * 60
 
 
-def hours_worked(shifts: DataFrame) -> DataFrame:
-    """Seconds each employee was at work in each clock hour, all shifts together.
+def day_pieces(shifts: DataFrame) -> DataFrame:
+    """Shifts cut at midnight: employee, day, and the seconds of the day between
+    which they were at work.  ``reached`` is the last hour of that day that
+    the employee's earlier pieces touch, so later hours are new.
 
-    A shift spans a day at most, so it gives up to 25 rows; they are added up
-    before the shuffle, which keeps a badge that many people share small.
     Shifts without an employee or a time, or without length, give none.
     """
-    midnight = F.to_date(CHECKIN).cast("timestamp_ntz")
-    timed = shifts.where(F.col("employee_id").isNotNull() & (F.col(CHECKIN) < F.col(CHECKOUT))).select(
+    begin, end = F.to_date(CHECKIN), F.to_date(F.col(CHECKOUT) - F.expr("INTERVAL 1 MICROSECOND"))
+    timed = shifts.where(F.col("employee_id").isNotNull() & (F.col(CHECKIN) < F.col(CHECKOUT)))
+    midnight = F.col("day").cast("timestamp_ntz")
+    pieces = timed.select("employee_id", CHECKIN, CHECKOUT, F.explode(F.sequence(begin, end)).alias("day")).select(
         "employee_id",
-        midnight.alias("midnight"),
-        F.timestamp_diff("SECOND", midnight, CHECKIN).alias("begin"),
-        F.timestamp_diff("SECOND", midnight, CHECKOUT).alias("end"),
-    )
-    touched = F.sequence(F.floor(F.col("begin") / HOUR), F.floor((F.col("end") - 1) / HOUR))
-    seconds = F.least("end", (F.col("hour") + 1) * HOUR) - F.greatest("begin", F.col("hour") * HOUR)
-    return (
-        timed.withColumn("hour", F.explode(touched))
-        .groupBy("employee_id", F.timestamp_add("HOUR", "hour", "midnight").alias("work_hour"))
-        .agg(F.sum(seconds).alias("seconds"))
+        "day",
+        F.greatest(F.timestamp_diff("SECOND", midnight, CHECKIN), F.lit(0)).cast("int").alias("begin"),
+        F.least(F.timestamp_diff("SECOND", midnight, CHECKOUT), F.lit(24 * HOUR)).cast("int").alias("end"),
     )
+    earlier = Window.partitionBy("employee_id", "day").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
+    return pieces.withColumn("reached", F.coalesce(F.max(last_hour()).over(earlier), F.lit(-1)))
+
+
+def last_hour() -> Column:
+    """The last hour of the day that a piece touches."""
+    return F.floor((F.col("end") - 1) / HOUR).cast("int")
 
 
 def hourly_staffing(shifts: DataFrame, employees: DataFrame) -> DataFrame:
     """People at work and seconds worked per branch and clock hour.
 
     Each person counts once per branch and hour.  Shifts of an id with several
-    employee records count for each record, as in the branch summary.
+    employee records count for each record, as in the branch summary.  Shifts
+    travel whole and are only spread over their hours where these are added up.
     """
     records = employees.groupBy("employee_id", "branch_id").agg(F.count(F.lit(1)).alias("records"))
+    hours = F.sequence(F.floor(F.col("begin") / HOUR).cast("int"), last_hour())
+    seconds = F.least("end", (F.col("hour") + 1) * HOUR) - F.greatest("begin", F.col("hour") * HOUR)
     return (
-        hours_worked(shifts)
+        day_pieces(shifts)
         .join(records, "employee_id")
-        .groupBy("branch_id", "work_hour")
-        .agg(F.count(F.lit(1)).alias("employee_count"), F.sum(F.col("seconds") * F.col("records")).alias("worked_seconds"))
+        .withColumn("hour", F.explode(hours))
+        .groupBy("branch_id", "day", "hour")
+        .agg(F.count_if(F.col("hour") > F.col("reached")).alias("employee_count"), F.sum(seconds * F.col("records")).alias("worked_seconds"))
+        .select("branch_id", F.timestamp_add("HOUR", "hour", F.col("day").cast("timestamp_ntz")).alias("work_hour"), "employee_count", "worked_seconds")
     )
 
 
