@@ -1,8 +1,11 @@
 """The branch-month summary on small literal rows."""
 
 import datetime as dt
+import re
 
 from shiftbook.operators import summary as sm
+from shiftbook.plans import jobs
+from tests.conftest import data_dir
 
 TS = "timesheet_id int, employee_id int, timesheet_date date, timesheet_checkin_datetime timestamp_ntz, timesheet_checkout_datetime timestamp_ntz"
 EMP = "employee_id int, branch_id int, employee_monthly_salary_amount bigint, employee_join_date date, employee_resignation_date date"
@@ -105,3 +108,15 @@ def test_salary_totals_beyond_64_bits_leave_the_average_right(spark):
     row = sm.branch_monthly(shifts, emp).first()
     assert (row.average_monthly_salary_amount, row.total_monthly_salary_amount) == (5e18, None)
     assert row.salary_per_hour_amount == 1e19 / 16
+
+
+def test_strict_conversion_is_short_enough_to_be_compiled(spark, capsys):
+    # The JVM interprets methods of more than 8000 bytes, several times slower.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        jobs.branch_monthly_signed(spark, data_dir("sf0.001")).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
