@@ -16,34 +16,33 @@ CARRIED, CUT, END, EMPTY, BEGIN, IDLE = range(6)
 def shift_pieces(shifts: DataFrame) -> DataFrame:
     """``shifts`` cut at midnight, each piece with its opening and closing moment.
 
-    ``order`` sorts the moments of a day: at the same instant, shifts carried
-    over from the day before come first, then ends, shifts without length, and
-    begins.  Shifts without an employee or a time have one idle moment, dealt
-    to many tasks by hash.
+    Pieces are dealt out by employee and day (``cell``) before they get their
+    moments.  ``order`` sorts the moments of a day: at the same instant, shifts
+    carried over from the day before come first, then ends, shifts without
+    length, and begins.  Shifts without an employee or a time have one idle
+    moment, dealt to many tasks by hash.
     """
     begin, end = F.unix_date(F.to_date(CHECKIN)), F.unix_date(F.to_date(CHECKOUT))
-    whole = F.col("employee_id").isNotNull() & (F.col(CHECKIN) <= F.col(CHECKOUT))
-    instant = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("at"))
+    whole = F.coalesce(F.col("employee_id").isNotNull() & (F.col(CHECKIN) <= F.col(CHECKOUT)), F.lit(False))
+    cells = F.when(whole, F.sequence(begin.cast("long"), end.cast("long"))).otherwise(F.array(F.xxhash64(*shifts.columns)))
+    dealt = shifts.select("*", F.explode(cells).alias("cell")).repartition("employee_id", "cell")
 
-    def moment(cell, at, kind, weight):
-        return F.struct(cell.cast("long").alias("cell"), at.alias("at"), F.lit(kind).alias("kind"), weight.alias("first"))
+    day = F.col("cell").try_cast("int")
+    midnight, following = (F.date_from_unix_date(d).cast("timestamp_ntz") for d in (day, day + 1))
+    first, last = day == begin, day == end
 
-    def pieces(day):
-        midnight = F.date_from_unix_date(day).cast("timestamp_ntz")
-        following = F.date_from_unix_date(day + 1).cast("timestamp_ntz")
-        first, last = day == begin, day == end
-        opening = F.when(first, moment(day, F.col(CHECKIN), BEGIN, first)).otherwise(moment(day, midnight, CARRIED, first))
-        closing = F.when(last, moment(day, F.col(CHECKOUT), END, first)).otherwise(moment(day, following, CUT, first))
-        return F.array(opening, closing)
+    def moment(at, kind):
+        return F.struct(at.alias("at"), F.lit(kind).alias("kind"), F.coalesce(first, F.lit(True)).alias("first"))
 
-    no_length = F.array(moment(begin, F.col(CHECKIN), EMPTY, F.lit(True)))
-    idle = F.array(moment(F.xxhash64(*shifts.columns), F.lit(None).cast("timestamp_ntz"), IDLE, F.lit(True)))
+    opening = F.when(first, moment(F.col(CHECKIN), BEGIN)).otherwise(moment(midnight, CARRIED))
+    closing = F.when(last, moment(F.col(CHECKOUT), END)).otherwise(moment(following, CUT))
     moments = (
-        F.when(~F.coalesce(whole, F.lit(False)), idle)
-        .when(F.col(CHECKIN) == F.col(CHECKOUT), no_length)
-        .otherwise(F.flatten(F.transform(F.sequence(begin, end), pieces)))
+        F.when(~whole, F.array(moment(F.lit(None).cast("timestamp_ntz"), IDLE)))
+        .when(F.col(CHECKIN) == F.col(CHECKOUT), F.array(moment(F.col(CHECKIN), EMPTY)))
+        .otherwise(F.array(opening, closing))
     )
-    cut = shifts.select("*", F.inline(moments))
+    instant = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("at"))
+    cut = dealt.select("*", F.inline(moments))
     return cut.select(*shifts.columns, "cell", "kind", "first", (instant * 8 + F.col("kind")).alias("order"))
 
 
@@ -63,7 +62,7 @@ def overlap_counts(shifts: DataFrame) -> DataFrame:
         return F.coalesce(F.sum(kind.isin(*kinds).cast("long")).over(earlier), F.lit(0))
 
     swept = shift_pieces(shifts).select(
-        *shifts.columns, "kind", "first",
+        *shifts.columns, "cell", "kind", "first",
         before(BEGIN, EMPTY).alias("begun"), before(CARRIED).alias("carried"), before(END, EMPTY).alias("ended"),
     )
     # A shift counts itself as begun before its end, unless it has no length.
@@ -74,11 +73,16 @@ def overlap_counts(shifts: DataFrame) -> DataFrame:
         .otherwise(0)
     )
     # Equal shifts have equal counts, so they are added up together and dealt out again.
-    totals = swept.groupBy(*shifts.columns).agg(
-        F.sum(part).alias("total"), F.count_if(kind.isin(BEGIN, EMPTY, IDLE)).cast("int").alias("copies")
+    pieces = swept.groupBy(*shifts.columns, "cell").agg(
+        F.sum(part).alias("total"),
+        F.count_if(kind.isin(BEGIN, EMPTY, IDLE)).alias("copies"),
+        F.max((kind == CUT) | (kind == CARRIED)).alias("cut"),
     )
-    overlap = F.expr("total div copies")
-    return totals.select(*shifts.columns, F.explode(F.array_repeat(overlap, F.col("copies"))).alias("overlap_count"))
+    # Only shifts across midnight have pieces elsewhere to be added.
+    joined = pieces.where("cut").groupBy(*shifts.columns).agg(F.sum("total").alias("total"), F.sum("copies").alias("copies"))
+    totals = pieces.where("NOT cut").select(joined.columns).unionByName(joined)
+    overlap = F.array_repeat(F.expr("total div copies"), F.col("copies").cast("int"))
+    return totals.select(*shifts.columns, F.explode(overlap).alias("overlap_count"))
 
 
 def employments(employees: DataFrame) -> DataFrame:

@@ -29,5 +29,10 @@ def test_overlaps_equal_a_comparison_of_all_pairs(spark):
 def test_exceptions_read_the_shifts_once(spark, tmp_path):
     spark.createDataFrame([], SILVER_TIMESHEETS_SCHEMA).write.parquet(f"{tmp_path}/shifts")
     employees = spark.createDataFrame([], SILVER_EMPLOYEES_SCHEMA)
-    found = payroll_exceptions(spark.read.parquet(f"{tmp_path}/shifts"), employees)
-    assert found._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = payroll_exceptions(spark.read.parquet(f"{tmp_path}/shifts"), employees)
+        assert found._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
