@@ -209,3 +209,20 @@ def test_a_column_of_another_type_is_refused(spark):
     with pytest.raises(TypeError, match="salary is bigint, not string"):
         lk.replace(employees(spark).withColumn("salary", F.lit(1).cast("long")), L.BRONZE_EMPLOYEES)
     assert not lk.exists(L.BRONZE_EMPLOYEES)
+
+
+def test_partitions_are_replaced_by_rows_computed_once(spark):
+    lk, seen = lake(spark), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        seen.add(1)
+        return text
+
+    lk.replace(rf.land(employees(spark), EMPLOYEES), L.BRONZE_EMPLOYEES)
+    new = employees(spark).where("employe_id = '2'").withColumn("salary", counted("salary"))
+    for _ in range(2):
+        lk.replace_partitions(new, L.BRONZE_EMPLOYEES, ["2020-01", "2020-02", "2020-03"])
+        # January got no rows and is cleared; rows without a proper day stay.
+        assert rows(lk.read(L.BRONZE_EMPLOYEES).select("employe_id")) == [("2",), ("3",)]
+    assert seen.value == 2
