@@ -226,3 +226,12 @@ def test_hot_keys_are_classified_whole(spark):
     assert counts == {("DUPLICATE KEY DETECTED", 1200), (None, 600)}
     daily = q.classify_by_cast(raw, TIMESHEETS, per_slice=True)
     assert daily.where(F.col("rejected_reason").isNotNull()).count() == 1200
+
+
+def test_clock_texts_are_judged_without_converting_them(spark):
+    texts = ["0:0:0", "23:59:59", "24:00:00", "12:60:00", "12:00:60", "8:00", " 08:00:00", None]
+    rows_in = [("1", "1", "2020-01-01", text, None) for text in texts]
+    flag = q.cast_failure_flags(TIMESHEETS)["checkin"]
+    judged = spark.createDataFrame(rows_in, T_SCHEMA).select("checkin", flag.alias("bad"))
+    assert [r.bad for r in judged.collect()] == [False, False, True, True, True, True, True, False]
+    assert "timestamp" not in judged._jdf.queryExecution().optimizedPlan().toString()
