@@ -57,6 +57,23 @@ def merging_runs(daily: DataFrame, model: str) -> DataFrame:
 def silver_history(raw: DataFrame, spec: TableSpec, merges: DataFrame) -> DataFrame:
     """Every silver row since the rebuild, with the runs that brought and replaced it.
 
+    A merge can only replace the row of a key by itself, unless other rows have
+    that key, too.  So the merges are followed for rows that share a key alone,
+    where texts such as ``7`` and ``007`` are one key.
+    """
+    conform = cf.conform_employees if spec is EMPLOYEES else cf.conform_timesheets
+    number = F.coalesce(q.converted(spec)[spec.key].cast("string"), F.col(spec.key))
+    flagged = q.flag_repeated_keys(q.normalize_raw(raw, spec).withColumn("_number", number), "_number")
+    convertible = ~q.any_of(q.cast_failure_flags(spec).values())
+    single = conform(flagged.where(~F.col(q.REPEATED) & convertible))
+    single = single.select("*", F.lit(0).cast("long").alias(SINCE), F.lit(NEVER).alias(UNTIL))
+    shared = flagged.where(F.col(q.REPEATED)).select(spec.columns).persist()  # read several times below
+    return single.unionByName(shared_key_history(shared, spec, merges))
+
+
+def shared_key_history(raw: DataFrame, spec: TableSpec, merges: DataFrame) -> DataFrame:
+    """:func:`silver_history` of all rows of some keys, by following every merge.
+
     A merge that would replace one row by several fails and changes nothing.
     """
     conform = cf.conform_employees if spec is EMPLOYEES else cf.conform_timesheets
@@ -88,11 +105,13 @@ def replay_runs(log: DataFrame, raw_employees: DataFrame, raw_timesheets: DataFr
     months = daily.where("layer = 'gold_layer'").groupBy(month_start("run_date").alias("month")).agg(F.max("run_id").alias(AT))
     shifts = silver_history(raw_timesheets, TIMESHEETS, merging_runs(daily, "timesheets"))
     people = silver_history(raw_employees, EMPLOYEES, merging_runs(daily, "employees"))
-    present = (F.col(SINCE) < F.col(AT)) & (F.col(AT) < F.col(UNTIL))
+    # A month that no later run summed up is as the rebuild left it.
+    refreshed = F.col(AT).isNotNull()
+    present = F.when(refreshed, (F.col(SINCE) < F.col(AT)) & (F.col(AT) < F.col(UNTIL))).otherwise(F.col(SINCE) == 0)
+    months = F.broadcast(months)  # at most one row per calendar month
 
-    seen = shifts.join(months, month_start("timesheet_date") == months["month"]).where(present).drop("month", AT, SINCE, UNTIL)
+    dated = shifts.withColumn("month", month_start("timesheet_date"))
+    seen = dated.join(months, "month", "left").where(present).drop("month", AT, SINCE, UNTIL)
     seconds = shift_seconds("timesheet_checkin_datetime", "timesheet_checkout_datetime")
-    per_month = sm.shifts_per_employee_month(seen, seconds).join(months, "month")
-    refreshed = sm.summarize_known(per_month, people, present & sm.joined_by_month_end())
-    rebuilt = (rows.where(F.col(SINCE) == 0) for rows in (shifts, people))
-    return refreshed.unionByName(sm.branch_monthly(*rebuilt).join(months, "month", "left_anti").select(refreshed.columns))
+    per_month = sm.shifts_per_employee_month(seen, seconds).join(months, "month", "left")
+    return sm.summarize_known(per_month, people, present & (~refreshed | sm.joined_by_month_end()))

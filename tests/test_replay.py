@@ -10,7 +10,7 @@ from shiftbook.operators.specs import EMPLOYEES, TIMESHEETS
 from shiftbook.plans import layers as L
 from shiftbook.plans import refresh as rf
 from shiftbook.plans import repairs
-from shiftbook.plans.replay import replay_runs
+from shiftbook.plans.replay import NEVER, SINCE, UNTIL, replay_runs, silver_history
 from shiftbook.plans.runs import KNOWN_MODELS
 from tests.test_tables import E_SCHEMA, T_SCHEMA, employees, lake, rows, stopped
 
@@ -81,6 +81,13 @@ def test_replay_equals_the_runs_one_by_one(spark):
         replay_runs(spark.createDataFrame(log[:8], LOG), raws["employees"], raws["timesheets"])
 
 
+def test_merges_are_followed_for_shared_keys_only(spark):
+    """A key of one row keeps its one silver row; the merge brings back a row of a repeated key."""
+    merges = spark.createDataFrame([(dt.date(2020, 2, 29), 7)], f"run_date date, {SINCE} long")
+    history = silver_history(spark.createDataFrame(SHIFTS, T_SCHEMA), TIMESHEETS, merges).where("timesheet_id IN (1, 2)")
+    assert rows(history.select("timesheet_id", SINCE, UNTIL)) == [(1, 7, NEVER), (2, 0, NEVER)]
+
+
 def test_stopped_repair_ends_like_a_whole_one(spark, monkeypatch):
     """Made-up faults: rows delivered twice and dates in other formats."""
     people = spark.createDataFrame(
