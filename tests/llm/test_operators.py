@@ -102,6 +102,29 @@ def test_equal_vectors_are_spread_and_all_find_their_neighbours(spark, monkeypat
     assert hits >= 0.95 * 180 * 4
 
 
+def test_leaves_return_only_rows_that_can_be_among_the_nearest(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF_ROWS", 100)
+    returned, in_leaf = spark.sparkContext.accumulator(0), neighbours._best_in_leaf
+
+    def counted(k, width):
+        best = in_leaf(k, width)
+
+        def best_and_count(queries, rows):
+            found = best(queries, rows)
+            returned.add(len(found))
+            return found
+
+        return best_and_count
+
+    monkeypatch.setattr(neighbours, "_best_in_leaf", counted)
+    vectors = np.random.default_rng(5).normal(size=(1600, 8)).astype(np.float32)
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(rows, F.col("vec_id") % 20 == 0, k=4, target=1.0).collect()
+    assert len(found) == 80 * 4
+    # Each of a query's five best rows, itself included, comes at most once from each tree.
+    assert 80 * 5 <= returned.value <= 80 * 5 * neighbours.TREES
+
+
 def test_language_of_unseen_texts(spark):
     syllables = {"aa": ["ban", "dor", "kil"], "bb": ["sche", "pfu", "grö"]}
     made = [(k, " ".join("".join(RANDOM.choice(syllables[lang], 3)) for _ in range(30)), lang) for k in range(200) for lang in ("aa", "bb")]
