@@ -2,6 +2,7 @@
 
 import datetime as dt
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -226,3 +227,19 @@ def test_partitions_are_replaced_by_rows_computed_once(spark):
         # January got no rows and is cleared; rows without a proper day stay.
         assert rows(lk.read(L.BRONZE_EMPLOYEES).select("employe_id")) == [("2",), ("3",)]
     assert seen.value == 2
+
+
+def test_partitions_without_rows_are_cleared_at_the_same_time(spark, monkeypatch):
+    store = lake(spark)
+    days = [dt.date(2020, 2, day) for day in range(1, 7)]
+    shifts = spark.createDataFrame([(k, 1, day, None, None) for k, day in enumerate(days)], L.SILVER_TIMESHEETS.schema)
+    store.replace(shifts, L.SILVER_TIMESHEETS)
+    other, clear = threading.Barrier(2, timeout=30), Lakehouse._overwrite_partition
+
+    def clear_with_another(*args):
+        other.wait()
+        clear(*args)
+
+    monkeypatch.setattr(Lakehouse, "_overwrite_partition", clear_with_another)
+    store.replace_partitions(shifts.where("timesheet_id = 0"), L.SILVER_TIMESHEETS, days[:5])
+    assert {r.timesheet_id for r in store.read(L.SILVER_TIMESHEETS).collect()} == {0, 5}
